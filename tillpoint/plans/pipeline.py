@@ -161,3 +161,92 @@ def cleaning_audit(raw: DataFrame, run: CleaningRun) -> DataFrame:
         "raw_rows bigint, duplicate_rows_removed bigint, outlier_rows_removed bigint, cleaned_rows bigint, "
         "q1 double, q3 double, low_fence double, high_fence double",
     )
+
+
+# Reference SQL (DuckDB) for the typed table, over a view named sales_data.
+# Percentiles are taken over DECIMAL(18,6) so interpolation stays exact.
+TYPE_SALES_SQL_CTES = r"""
+raw_stats AS (
+  SELECT sum(CAST(CustomerAge AS DECIMAL(38,10))) AS age_sum,
+         count(CustomerAge) AS age_n,
+         min(Region) FILTER (WHERE City IS NOT NULL) AS donor
+  FROM sales_data
+),
+type_sales AS (
+  SELECT TransactionID, CustomerID,
+    CAST(CASE
+      WHEN regexp_full_match(TransactionDate, '\d{4}-\d{2}-\d{2}') THEN try_strptime(TransactionDate, '%Y-%m-%d')
+      WHEN regexp_full_match(TransactionDate, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(TransactionDate, '%Y-%m-%d %H:%M:%S')
+      WHEN regexp_full_match(TransactionDate, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}') THEN try_strptime(TransactionDate, '%Y-%m-%dT%H:%M:%S')
+      WHEN regexp_full_match(TransactionDate, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}') THEN try_strptime(TransactionDate, '%-m/%-d/%Y %-H:%M')
+    END AS DATE) AS TransactionDate,
+    TRY_CAST(TransactionAmount AS DECIMAL(10,2)) AS TransactionAmount,
+    COALESCE(PaymentMethod, 'Unknown') AS PaymentMethod,
+    Quantity,
+    TRY_CAST(DiscountPercent AS DECIMAL(5,2)) AS DiscountPercent,
+    COALESCE(City, 'Unknown') AS City,
+    COALESCE(StoreType, 'Unknown') AS StoreType,
+    TRY_CAST(trunc(CustomerAge) AS INTEGER) AS CustomerAge,
+    CASE WHEN CustomerAge IS NULL
+         THEN CAST(floor((SELECT age_sum / age_n FROM raw_stats) + 0.5) AS INTEGER)
+         ELSE TRY_CAST(trunc(CustomerAge) AS INTEGER) END AS ImputedCustomerAge,
+    COALESCE(CustomerGender, 'Unknown') AS CustomerGender,
+    COALESCE(LoyaltyPoints, 0) AS LoyaltyPoints,
+    COALESCE(ProductName, 'Unknown') AS ProductName,
+    COALESCE(Region, (SELECT donor FROM raw_stats)) AS Region,
+    CASE WHEN Returned = 'Yes' THEN 1 ELSE 0 END AS ReturnFlag,
+    COALESCE(FeedbackScore, 0) AS FeedbackScore,
+    TRY_CAST(ShippingCost AS DECIMAL(10,2)) AS ShippingCost,
+    DeliveryTimeDays,
+    CAST(IsPromotional AS INTEGER) AS IsPromotional
+  FROM sales_data
+)"""
+
+TRIM_SALES_SQL_CTES = TYPE_SALES_SQL_CTES + r""",
+repeats AS (
+  SELECT TransactionID FROM type_sales WHERE TransactionID IS NOT NULL
+  GROUP BY TransactionID HAVING count(*) > 1
+),
+deduplicated AS (
+  SELECT * FROM type_sales WHERE TransactionID IS NULL OR TransactionID NOT IN (SELECT TransactionID FROM repeats)
+),
+quartiles AS (
+  SELECT quantile_cont(CAST(TransactionAmount AS DECIMAL(18,6)), 0.25) AS q1,
+         quantile_cont(CAST(TransactionAmount AS DECIMAL(18,6)), 0.75) AS q3
+  FROM deduplicated
+),
+trim_sales AS (
+  SELECT d.* FROM deduplicated d, quartiles q
+  WHERE d.TransactionAmount IS NULL OR q.q1 IS NULL
+     OR d.TransactionAmount BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)
+)"""
+
+CLEAN_SALES_SQL_CTES = TRIM_SALES_SQL_CTES + r""",
+p90 AS (SELECT quantile_cont(CAST(TransactionAmount AS DECIMAL(18,6)), 0.9) AS t FROM trim_sales),
+customer_totals AS (
+  SELECT CustomerID, count(TransactionID) AS n, CAST(sum(TransactionAmount) AS DECIMAL(20,2)) AS clv
+  FROM trim_sales WHERE CustomerID IS NOT NULL GROUP BY CustomerID
+),
+clean_sales AS (
+  SELECT s.TransactionID, s.CustomerID, s.TransactionDate, s.TransactionAmount, s.PaymentMethod, s.Quantity,
+    s.DiscountPercent, s.City, s.StoreType, s.CustomerAge, s.ImputedCustomerAge, s.CustomerGender,
+    s.LoyaltyPoints, s.ProductName, s.Region, s.ReturnFlag, s.FeedbackScore,
+    COALESCE(s.ShippingCost, CAST(0 AS DECIMAL(10,2))) AS ShippingCost,
+    COALESCE(s.DeliveryTimeDays, 0) AS DeliveryTimeDays,
+    s.IsPromotional,
+    TRY_CAST(round(s.TransactionAmount * (100 - s.DiscountPercent) * 0.01, 2) AS DECIMAL(10,2)) AS NetRevenue,
+    CASE WHEN s.TransactionAmount >= (SELECT t FROM p90) THEN 1 ELSE 0 END AS HighValueOrder,
+    CASE WHEN c.n >= 10 THEN 'Loyal' WHEN c.n BETWEEN 3 AND 9 THEN 'Regular' ELSE 'One-Time' END AS CustomerSegment,
+    c.clv AS CustomerLifetimeValue,
+    CASE WHEN s.DiscountPercent >= 20 THEN 1 ELSE 0 END AS HighDiscountFlag
+  FROM trim_sales s LEFT JOIN customer_totals c ON s.CustomerID = c.CustomerID
+)"""
+
+TYPE_SALES_SQL = "WITH" + TYPE_SALES_SQL_CTES + "\nSELECT * FROM type_sales"
+TRIM_SALES_SQL = "WITH" + TRIM_SALES_SQL_CTES + "\nSELECT * FROM trim_sales"
+CLEAN_SALES_SQL = "WITH" + CLEAN_SALES_SQL_CTES + "\nSELECT * FROM clean_sales"
+
+
+def with_clean_sales(select_sql: str) -> str:
+    """Reference SQL for a report: the cleaning CTEs followed by ``select_sql`` over clean_sales."""
+    return "WITH" + CLEAN_SALES_SQL_CTES + "\n" + select_sql

@@ -6,30 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillpoint.functions.text import (
-    blank_to_null,
-    parse_boolean_text,
-    parse_decimal_text,
-    parse_double_text,
-    parse_integer_text,
-)
+from tillpoint.functions.text import DECIMAL_SHAPE, INTEGER_SHAPE, blank_to_null, parse_boolean_text
 from tillpoint.schema import RAW_SCHEMA
 
 
-def _parse(text: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.LongType):
-        return parse_integer_text(text, "bigint")
-    if isinstance(dtype, T.IntegerType):
-        return parse_integer_text(text, "int")
-    if isinstance(dtype, T.DecimalType):
-        return parse_decimal_text(text, dtype.simpleString())
-    if isinstance(dtype, T.DoubleType):
-        return parse_double_text(text)
-    if isinstance(dtype, T.BooleanType):
-        return parse_boolean_text(text)
-    raise TypeError(dtype)
-
-
 def type_text_fields(df: DataFrame, require_id: bool) -> DataFrame:
     """Replace the 19 text columns of ``df`` by typed ones and add ``_problems``.
 
@@ -37,21 +17,40 @@ def type_text_fields(df: DataFrame, require_id: bool) -> DataFrame:
     Number and boolean columns lose surrounding spaces and must parse;
     ``_problems`` lists the columns whose non-empty text did not (and
     ``TransactionID`` when ``require_id`` and it is missing).
+
+    The work is staged in three projections (trim, parse, judge) so each
+    field's text is trimmed and parsed once per row.
     """
-    typed = {}
+    numeric = [f for f in RAW_SCHEMA.fields if not isinstance(f.dataType, T.StringType)]
+    text = [f.name for f in RAW_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+    trimmed = df.withColumns(
+        {**{f"_t_{f.name}": blank_to_null(F.col(f.name)) for f in numeric},
+         **{name: F.when(F.col(name) != "", F.col(name)) for name in text}}
+    )
+    parsed = trimmed.withColumns({f.name: _parse_trimmed(F.col(f"_t_{f.name}"), f.dataType) for f in numeric})
     problems = []
-    for field in RAW_SCHEMA.fields:
-        source = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            typed[field.name] = F.when(source != "", source)
-            continue
-        value = _parse(source, field.dataType)
-        typed[field.name] = value
-        failed = blank_to_null(source).isNotNull() & value.isNull()
-        if require_id and field.name == "TransactionID":
-            failed = value.isNull()
-        problems.append(F.when(failed, F.lit(field.name)))
-    return df.withColumns(typed).withColumn("_problems", F.array_compact(F.array(*problems)))
+    for f in numeric:
+        failed = F.col(f"_t_{f.name}").isNotNull() & F.col(f.name).isNull()
+        if require_id and f.name == "TransactionID":
+            failed = F.col(f.name).isNull()
+        problems.append(F.when(failed, F.lit(f.name)))
+    judged = parsed.withColumn("_problems", F.array_compact(F.array(*problems)))
+    return judged.drop(*[f"_t_{f.name}" for f in numeric])
+
+
+def _parse_trimmed(value: Column, dtype: T.DataType) -> Column:
+    """Parse text that is already trimmed (and NULL when it was empty)."""
+    if isinstance(dtype, T.LongType):
+        return F.when(value.rlike(INTEGER_SHAPE), value.try_cast("bigint"))
+    if isinstance(dtype, T.IntegerType):
+        return F.when(value.rlike(INTEGER_SHAPE), value.try_cast("int"))
+    if isinstance(dtype, T.DecimalType):
+        return F.when(value.rlike(DECIMAL_SHAPE), value.try_cast(dtype.simpleString()))
+    if isinstance(dtype, T.DoubleType):
+        return F.when(value.rlike(DECIMAL_SHAPE), value.try_cast("double"))
+    if isinstance(dtype, T.BooleanType):
+        return parse_boolean_text(value)
+    raise TypeError(dtype)
 
 
 def problem_reason(problems: Column) -> Column:
