@@ -12,6 +12,8 @@ from tillpoint.plans.reports.common import (
     plain_mean,
     revenue,
     rows,
+    sql_plain_mean,
+    sql_revenue,
 )
 
 
@@ -79,3 +81,39 @@ def revenue_by_region_store_product(df: DataFrame) -> DataFrame:
         desc_nulls_last("TotalRevenue"),
         asc_nulls_last("ProductName"),
     )
+
+
+# ---- Reference SQL (DuckDB) over the clean_sales CTE.
+
+def _revenue_by(keys: str, order: str) -> str:
+    return f"SELECT {keys}, {sql_revenue()} AS TotalRevenue FROM clean_sales GROUP BY {keys} ORDER BY {order}"
+
+
+REVENUE_BY_PRODUCT_SQL = _revenue_by("ProductName", "TotalRevenue DESC NULLS LAST")
+REVENUE_BY_REGION_SQL = _revenue_by("Region", "TotalRevenue DESC NULLS LAST")
+REVENUE_BY_CITY_SQL = _revenue_by("City", "TotalRevenue DESC NULLS LAST")
+REVENUE_BY_PAYMENT_METHOD_SQL = _revenue_by("PaymentMethod", "TotalRevenue DESC NULLS LAST")
+REVENUE_BY_STORE_TYPE_SQL = _revenue_by("StoreType", "StoreType")
+REVENUE_BY_REGION_PRODUCT_SQL = _revenue_by("Region, ProductName", "Region NULLS LAST, TotalRevenue DESC NULLS LAST")
+REVENUE_BY_REGION_STORE_PRODUCT_SQL = _revenue_by(
+    "Region, StoreType, ProductName", "Region NULLS LAST, StoreType NULLS LAST, TotalRevenue DESC NULLS LAST"
+)
+
+QUANTITY_BY_PRODUCT_SQL = """
+SELECT ProductName, CAST(sum(Quantity) AS BIGINT) AS TotalQuantity FROM clean_sales GROUP BY ProductName
+ORDER BY TotalQuantity DESC NULLS LAST"""
+
+DISCOUNT_BY_PRODUCT_SQL = f"""
+SELECT ProductName, {sql_plain_mean('DiscountPercent')} AS AvgDiscount FROM clean_sales GROUP BY ProductName
+ORDER BY AvgDiscount DESC NULLS LAST"""
+
+CUSTOMER_DEMOGRAPHICS_SQL = """
+SELECT CustomerAge, CustomerGender, count(*) AS CustomerCount FROM clean_sales GROUP BY CustomerAge, CustomerGender
+ORDER BY CustomerAge NULLS LAST, CustomerGender NULLS LAST"""
+
+LOYALTY_DISTRIBUTION_SQL = """
+SELECT LoyaltyPoints, count(*) AS CustomerCount FROM clean_sales GROUP BY LoyaltyPoints ORDER BY LoyaltyPoints"""
+
+PURCHASE_BEHAVIOR_SQL = f"""
+SELECT CustomerID, count(*) AS PurchaseFrequency, {sql_plain_mean('TransactionAmount')} AS AvgSpend
+FROM clean_sales GROUP BY CustomerID ORDER BY PurchaseFrequency DESC, AvgSpend DESC NULLS LAST"""

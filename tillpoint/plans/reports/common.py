@@ -58,3 +58,20 @@ def grouped(df: DataFrame, keys, measures: dict[str, Column], order=None, limit:
     if limit is not None:
         out = out.limit(limit)
     return out
+
+
+# ---- Reference SQL (DuckDB) pieces, used by the reports' reference queries.
+
+def sql_money_mean(column: str) -> str:
+    """Mean of a money column, half-up to cents, computed in integer cents."""
+    cents = f"CAST(sum({column}) * 100 AS HUGEINT)"
+    n = f"NULLIF(count({column}), 0)"
+    return f"CAST(sign({cents}) * ((2 * abs({cents}) + {n}) // (2 * {n})) / 100 AS DECIMAL(20,2))"
+
+
+def sql_plain_mean(column: str) -> str:
+    return f"CAST(sum({column}) AS DOUBLE) / NULLIF(count({column}), 0)"
+
+
+def sql_revenue(column: str = "TransactionAmount") -> str:
+    return f"CAST(sum({column}) AS DECIMAL(20,2))"

@@ -14,7 +14,18 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.plans.reports.common import asc_nulls_last, desc_nulls_last, money_mean, orders, plain_mean, revenue, rows
+from tillpoint.plans.reports.common import (
+    asc_nulls_last,
+    desc_nulls_last,
+    money_mean,
+    orders,
+    plain_mean,
+    revenue,
+    rows,
+    sql_money_mean,
+    sql_plain_mean,
+    sql_revenue,
+)
 
 DEFAULT_CHURN_AS_OF = dt.date(2025, 1, 1)
 
@@ -235,3 +246,101 @@ def customer_profile(df: DataFrame) -> DataFrame:
         )
     )
 
+
+
+# ---- Reference SQL (DuckDB) over the clean_sales CTE.
+
+_SPEND_PROFILE_SQL = f"""CustomerID, {sql_revenue()} AS Total_Spent, count(TransactionID) AS Purchase_Count,
+  {sql_money_mean('TransactionAmount')} AS Avg_Order_Value"""
+
+_TOP_CUT_SQL = "(SELECT count(DISTINCT CustomerID) * 5 // 100 FROM clean_sales)"
+
+TOP_CUSTOMERS_SQL = f"""
+SELECT CustomerID, Total_Spent, Purchase_Count, Avg_Order_Value, Preferred_StoreType, Preferred_PaymentMethod FROM (
+  SELECT *, row_number() OVER (ORDER BY Total_Spent DESC NULLS LAST, CustomerID ASC NULLS LAST) AS rn FROM (
+    SELECT {_SPEND_PROFILE_SQL}, max(StoreType) AS Preferred_StoreType, max(PaymentMethod) AS Preferred_PaymentMethod
+    FROM clean_sales GROUP BY CustomerID))
+WHERE rn <= {_TOP_CUT_SQL} ORDER BY rn"""
+
+TOP_CUSTOMERS_MODAL_PREFERENCES_SQL = f"""
+SELECT p.CustomerID, Total_Spent, Purchase_Count, Avg_Order_Value, s.v AS Preferred_StoreType, m.v AS Preferred_PaymentMethod
+FROM (
+  SELECT *, row_number() OVER (ORDER BY Total_Spent DESC NULLS LAST, CustomerID ASC NULLS LAST) AS rn FROM (
+    SELECT {_SPEND_PROFILE_SQL} FROM clean_sales GROUP BY CustomerID)) p
+LEFT JOIN (SELECT CustomerID, first(StoreType ORDER BY n DESC, StoreType ASC) AS v FROM (
+    SELECT CustomerID, StoreType, count(*) AS n FROM clean_sales GROUP BY ALL) GROUP BY CustomerID) s
+  ON p.CustomerID IS NOT DISTINCT FROM s.CustomerID
+LEFT JOIN (SELECT CustomerID, first(PaymentMethod ORDER BY n DESC, PaymentMethod ASC) AS v FROM (
+    SELECT CustomerID, PaymentMethod, count(*) AS n FROM clean_sales GROUP BY ALL) GROUP BY CustomerID) m
+  ON p.CustomerID IS NOT DISTINCT FROM m.CustomerID
+WHERE rn <= {_TOP_CUT_SQL} ORDER BY rn"""
+
+CHURNED_CUSTOMERS_SQL = f"""
+SELECT CustomerID, max(TransactionDate) AS Last_Purchase_Date, {sql_revenue()} AS Total_Spent,
+  count(TransactionID) AS Total_Orders, max(DiscountPercent) AS Last_Discount_Used
+FROM clean_sales GROUP BY CustomerID
+HAVING max(TransactionDate) < CAST(DATE '2025-01-01' - INTERVAL 6 MONTH AS DATE)"""
+
+CHURNED_CUSTOMERS_LATEST_DISCOUNT_SQL = f"""
+SELECT CustomerID, max(TransactionDate) AS Last_Purchase_Date, {sql_revenue()} AS Total_Spent,
+  count(TransactionID) AS Total_Orders,
+  first(DiscountPercent ORDER BY TransactionDate DESC NULLS LAST, TransactionID DESC NULLS LAST,
+        DiscountPercent DESC NULLS LAST) AS Last_Discount_Used
+FROM clean_sales GROUP BY CustomerID
+HAVING max(TransactionDate) < CAST(DATE '2025-01-01' - INTERVAL 6 MONTH AS DATE)"""
+
+LOYALTY_IMPACT_SQL = f"""
+SELECT CASE WHEN CAST(LoyaltyPoints AS HUGEINT) * (SELECT count(LoyaltyPoints) FROM clean_sales)
+                 >= (SELECT sum(LoyaltyPoints) FROM clean_sales) THEN 'High Loyalty' ELSE 'Low Loyalty' END
+         AS Loyalty_Category,
+  count(TransactionID) AS Total_Transactions, {sql_money_mean('TransactionAmount')} AS Avg_Order_Value
+FROM clean_sales GROUP BY 1"""
+
+CUSTOMER_LIFESPAN_SQL = f"""
+SELECT CustomerID, count(TransactionID) AS Total_Orders, {sql_revenue()} AS Total_Revenue,
+  {sql_money_mean('TransactionAmount')} AS Avg_Order_Value,
+  CAST(max(TransactionDate) - min(TransactionDate) AS BIGINT) AS Customer_Lifespan_Days
+FROM clean_sales GROUP BY CustomerID"""
+
+SUSPICIOUS_CUSTOMERS_SQL = f"""
+SELECT CustomerID, count(TransactionID) AS Total_Transactions, {sql_revenue()} AS Total_Spent,
+  count(*) FILTER (WHERE ReturnFlag = 1) AS Total_Returns,
+  count(*) FILTER (WHERE DiscountPercent > 50) AS High_Discount_Orders
+FROM clean_sales GROUP BY CustomerID
+HAVING count(*) FILTER (WHERE ReturnFlag = 1) > 5 OR count(*) FILTER (WHERE DiscountPercent > 50) > 3
+ORDER BY Total_Spent DESC NULLS LAST"""
+
+_VALUE_SEGMENTS_SQL = """
+SELECT g.CustomerID, g.TotalSpend, g.PurchaseFrequency,
+  CASE WHEN g.TotalSpend * {spend_n} > t.s AND g.PurchaseFrequency * t.groups > t.rows_all THEN 'High Value'
+       WHEN g.TotalSpend * {spend_n} > t.s THEN 'High Spender'
+       WHEN g.PurchaseFrequency * t.groups > t.rows_all THEN 'Frequent Buyer'
+       ELSE 'Low Value' END AS CustomerSegment
+FROM (SELECT CustomerID, CAST(sum(TransactionAmount) AS DECIMAL(20,2)) AS TotalSpend, count(*) AS PurchaseFrequency,
+             count(TransactionAmount) AS amounts
+      FROM clean_sales GROUP BY CustomerID) g,
+     (SELECT sum(TotalSpend) AS s, sum(amounts) AS n_rows, count(TotalSpend) AS n_groups, count(*) AS groups,
+             sum(PurchaseFrequency) AS rows_all
+      FROM (SELECT CustomerID, sum(TransactionAmount) AS TotalSpend, count(*) AS PurchaseFrequency,
+                   count(TransactionAmount) AS amounts FROM clean_sales GROUP BY CustomerID)) t
+WHERE g.CustomerID IS NOT NULL
+ORDER BY g.TotalSpend DESC NULLS LAST"""
+
+CUSTOMER_VALUE_SEGMENTS_SQL = _VALUE_SEGMENTS_SQL.format(spend_n="t.n_rows")
+CUSTOMER_VALUE_SEGMENTS_GROUP_BASELINE_SQL = _VALUE_SEGMENTS_SQL.format(spend_n="t.n_groups")
+
+CUSTOMER_VALUE_SCORE_SQL = f"""
+SELECT CustomerID, {sql_revenue()} AS TotalSpend, count(*) AS PurchaseFrequency,
+  {sql_plain_mean('LoyaltyPoints')} AS AvgLoyaltyPoints,
+  CAST(sum(TransactionAmount) AS DOUBLE) * count(*) * (1 + ({sql_plain_mean('LoyaltyPoints')}) / 1000) AS DailyCustomerValue
+FROM clean_sales WHERE CustomerID IS NOT NULL GROUP BY CustomerID ORDER BY DailyCustomerValue DESC NULLS LAST"""
+
+CUSTOMER_PROFILE_SQL = f"""
+SELECT CustomerID, count(TransactionID) AS Total_Orders, {sql_revenue()} AS Total_Revenue,
+  {sql_money_mean('TransactionAmount')} AS Avg_Order_Value,
+  min(TransactionDate) AS First_Purchase_Date, max(TransactionDate) AS Last_Purchase_Date,
+  CAST(max(TransactionDate) - min(TransactionDate) AS BIGINT) AS Customer_Lifespan_Days,
+  count(*) FILTER (WHERE ReturnFlag = 1) AS Total_Returns,
+  count(*) FILTER (WHERE DiscountPercent > 50) AS High_Discount_Orders,
+  max(CustomerSegment) AS CustomerSegment, max(CustomerLifetimeValue) AS CustomerLifetimeValue
+FROM clean_sales WHERE CustomerID IS NOT NULL GROUP BY CustomerID"""

@@ -9,6 +9,8 @@ from tillpoint.functions.bands import age_band, discount_split, shipping_band
 from tillpoint.functions.numeric import cents_mean_half_up, percent_half_up
 from tillpoint.plans.reports.common import (
     AMOUNT,
+    sql_money_mean,
+    sql_revenue,
     asc_nulls_last,
     desc_nulls_last,
     grouped,
@@ -106,3 +108,68 @@ def order_value_by_shipping_band(df: DataFrame) -> DataFrame:
     return grouped(
         df, shipping_band(F.col("ShippingCost")).alias("Shipping_Cost_Category"), {"Avg_Order_Value": money_mean()}
     )
+
+
+# ---- Reference SQL (DuckDB) over the clean_sales CTE.
+
+SALES_KPIS_SQL = f"""
+SELECT {sql_revenue()} AS Total_Revenue, count(TransactionID) AS Total_cleaned_sales_data,
+  CAST(sign(sum(TransactionAmount)) * ((2 * abs(CAST(sum(TransactionAmount) * 100 AS HUGEINT)) + NULLIF(count(TransactionID), 0))
+       // (2 * NULLIF(count(TransactionID), 0))) / 100 AS DECIMAL(20,2)) AS Avg_Order_Value,
+  {sql_money_mean('DiscountPercent')} AS Avg_Discount_Applied
+FROM clean_sales"""
+
+TOP_PAYMENT_METHOD_SQL = """
+SELECT PaymentMethod, count(*) AS Payment_Count FROM clean_sales GROUP BY PaymentMethod
+ORDER BY Payment_Count DESC, PaymentMethod ASC NULLS LAST LIMIT 1"""
+
+TOP_STORE_TYPE_SQL = """
+SELECT StoreType, count(*) AS Store_Count FROM clean_sales GROUP BY StoreType
+ORDER BY Store_Count DESC, StoreType ASC NULLS LAST LIMIT 1"""
+
+TOP_CITIES_SQL = f"""
+SELECT City, {sql_revenue()} AS Total_Sales FROM clean_sales GROUP BY City
+ORDER BY Total_Sales DESC NULLS LAST, City ASC NULLS LAST LIMIT 5"""
+
+TOP_PRODUCTS_SQL = """
+SELECT ProductName, CAST(sum(Quantity) AS BIGINT) AS Total_Units_Sold FROM clean_sales GROUP BY ProductName
+ORDER BY Total_Units_Sold DESC NULLS LAST, ProductName ASC NULLS LAST LIMIT 5"""
+
+DAILY_SALES_SQL = f"""
+SELECT TransactionDate, {sql_revenue()} AS Daily_Sales FROM clean_sales GROUP BY TransactionDate
+ORDER BY TransactionDate ASC NULLS LAST"""
+
+RETURN_RATE_SQL = """
+SELECT count(*) FILTER (WHERE ReturnFlag = 1) AS Total_Returns, count(*) AS Total_Orders,
+  CAST(((2 * 10000 * count(*) FILTER (WHERE ReturnFlag = 1) + NULLIF(count(*), 0)) // (2 * NULLIF(count(*), 0))) / 100
+       AS DECIMAL(20,2)) AS Return_Percentage
+FROM clean_sales"""
+
+DISCOUNT_IMPACT_SQL = f"""
+SELECT CASE WHEN DiscountPercent > 0 THEN 'With Discount' ELSE 'Without Discount' END AS Discount_Category,
+  {sql_revenue()} AS Total_Sales
+FROM clean_sales GROUP BY 1"""
+
+SALES_BY_GENDER_SQL = f"""
+SELECT CustomerGender, count(TransactionID) AS Total_cleaned_sales_data, {sql_revenue()} AS Total_Sales
+FROM clean_sales GROUP BY CustomerGender"""
+
+_AGE_BAND_SQL = """CASE WHEN {c} BETWEEN 18 AND 25 THEN '18-25' WHEN {c} BETWEEN 26 AND 35 THEN '26-35'
+  WHEN {c} BETWEEN 36 AND 45 THEN '36-45' WHEN {c} BETWEEN 46 AND 60 THEN '46-60' ELSE '60+' END"""
+
+SALES_BY_AGE_GROUP_SQL = f"""
+SELECT {_AGE_BAND_SQL.format(c='CustomerAge')} AS Age_Group, count(TransactionID) AS Total_cleaned_sales_data,
+  {sql_revenue()} AS Total_Sales
+FROM clean_sales GROUP BY 1 ORDER BY 1"""
+
+SALES_BY_IMPUTED_AGE_GROUP_SQL = f"""
+SELECT {_AGE_BAND_SQL.format(c='ImputedCustomerAge')} AS Age_Group, count(TransactionID) AS Total_cleaned_sales_data,
+  {sql_revenue()} AS Total_Sales
+FROM clean_sales GROUP BY 1 ORDER BY 1"""
+
+_SHIPPING_BAND_SQL = """CASE WHEN ShippingCost < 50 THEN 'Low Shipping Cost'
+  WHEN ShippingCost BETWEEN 50 AND 100 THEN 'Medium Shipping Cost' ELSE 'High Shipping Cost' END"""
+
+ORDER_VALUE_BY_SHIPPING_BAND_SQL = f"""
+SELECT {_SHIPPING_BAND_SQL} AS Shipping_Cost_Category, {sql_money_mean('TransactionAmount')} AS Avg_Order_Value
+FROM clean_sales GROUP BY 1"""

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.numeric import percent_half_up
 from tillpoint.operators.baskets import association_rules, pair_line_counts
-from tillpoint.plans.reports.common import asc_nulls_last, desc_nulls_last, orders, plain_mean, revenue, rows
+from tillpoint.plans.reports.common import (
+    asc_nulls_last,
+    desc_nulls_last,
+    orders,
+    plain_mean,
+    revenue,
+    rows,
+    sql_plain_mean,
+    sql_revenue,
+)
 
 
 def product_pairs(df: DataFrame, basket: str = "TransactionID", k: int = 10) -> DataFrame:
@@ -68,3 +77,52 @@ def product_profile(df: DataFrame) -> DataFrame:
         F.count_if(F.col("ReturnFlag") == 1).alias("Returns"),
     )
     return profile.withColumn("Return_Percentage", percent_half_up(F.col("Returns"), F.col("Transactions")))
+
+
+# ---- Reference SQL (DuckDB) over the cleaning CTEs.
+
+_PAIRS_SQL = """
+SELECT a.ProductName AS Product_A, b.ProductName AS Product_B, count(*) AS Frequency
+FROM {t} a JOIN {t} b ON a.TransactionID = b.TransactionID AND a.ProductName <> b.ProductName
+GROUP BY 1, 2 ORDER BY Frequency DESC, Product_A, Product_B LIMIT 10"""
+
+PRODUCT_PAIRS_SQL = _PAIRS_SQL.format(t="clean_sales")
+PRODUCT_PAIRS_RAW_BASKETS_SQL = _PAIRS_SQL.format(t="type_sales")
+
+BASKET_ASSOCIATION_RULES_SQL = """
+SELECT a.ProductName AS Product_A, b.ProductName AS Product_B, count(*) AS Pair_Baskets,
+  count(*) / max(n.baskets) AS Support,
+  count(*) / max(pa.k) AS Confidence,
+  (count(*) / max(pa.k)) / (max(pb.k) / max(n.baskets)) AS Lift
+FROM (SELECT DISTINCT TransactionID, ProductName FROM type_sales WHERE TransactionID IS NOT NULL AND ProductName IS NOT NULL) a
+JOIN (SELECT DISTINCT TransactionID, ProductName FROM type_sales WHERE TransactionID IS NOT NULL AND ProductName IS NOT NULL) b
+  ON a.TransactionID = b.TransactionID AND a.ProductName <> b.ProductName
+JOIN (SELECT ProductName, count(DISTINCT TransactionID) AS k FROM type_sales WHERE TransactionID IS NOT NULL GROUP BY 1) pa
+  ON pa.ProductName = a.ProductName
+JOIN (SELECT ProductName, count(DISTINCT TransactionID) AS k FROM type_sales WHERE TransactionID IS NOT NULL GROUP BY 1) pb
+  ON pb.ProductName = b.ProductName,
+  (SELECT count(DISTINCT TransactionID) AS baskets FROM type_sales) n
+GROUP BY 1, 2"""
+
+_SLOW_SQL = """
+SELECT ProductName, Total_Sold, Total_Transactions FROM (
+  SELECT ProductName, CAST(sum(Quantity) AS BIGINT) AS Total_Sold, count(TransactionID) AS Total_Transactions
+  FROM clean_sales GROUP BY ProductName) p
+WHERE CAST(Total_Sold AS HUGEINT) * ({n}) < ({s})
+ORDER BY Total_Sold, ProductName LIMIT 10"""
+
+SLOW_MOVING_PRODUCTS_SQL = _SLOW_SQL.format(
+    n="SELECT count(Quantity) FROM clean_sales", s="SELECT sum(Quantity) FROM clean_sales"
+)
+SLOW_MOVING_PRODUCTS_GROUP_BASELINE_SQL = _SLOW_SQL.format(
+    n="SELECT count(t) FROM (SELECT sum(Quantity) AS t FROM clean_sales GROUP BY ProductName)",
+    s="SELECT sum(t) FROM (SELECT sum(Quantity) AS t FROM clean_sales GROUP BY ProductName)",
+)
+
+PRODUCT_PROFILE_SQL = f"""
+SELECT ProductName, {sql_revenue()} AS TotalRevenue, {sql_revenue('NetRevenue')} AS TotalNetRevenue,
+  CAST(sum(Quantity) AS BIGINT) AS TotalQuantity, {sql_plain_mean('DiscountPercent')} AS AvgDiscount,
+  count(*) AS Transactions, count(*) FILTER (WHERE ReturnFlag = 1) AS Returns,
+  CAST(((2 * 10000 * count(*) FILTER (WHERE ReturnFlag = 1) + count(*)) // (2 * count(*))) / 100 AS DECIMAL(20,2))
+    AS Return_Percentage
+FROM clean_sales GROUP BY ProductName"""
