@@ -218,3 +218,10 @@ def sales_report_run(spark, data_dir):
         raise RuntimeError("spark.checkpoint.dir is not set")
     output = f"{base}/tillpoint/reports/{os.path.basename(os.path.abspath(data_dir))}"
     return run_reports(raw_sales(spark, data_dir), output, cleaned=cleaned(spark, data_dir))
+
+
+def churn_propensity_model(spark, data_dir):
+    """Churn probabilities for every known customer as of the first day after the snapshot."""
+    from tillpoint.operators.churn_model import churn_propensity
+
+    return churn_propensity(cleaned(spark, data_dir), customers.DEFAULT_CHURN_AS_OF)
