@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tillpoint.schema import RAW_COLUMNS
 from tillpoint.sources.text_fields import problem_reason, type_text_fields
 
-# One CSV field after the start of the line or a comma: a quoted run (with "" for a
-# quote inside) or any text up to the next comma.  Matching is linear in the line.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a quoted run (with "" for a quote inside) or any text
+# up to the next comma.  Lines get a leading comma, so every field has one and no
+# match is empty.  Matching is linear in the line.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 @dataclass
@@ -36,10 +37,10 @@ def unquote(field):
 def load_sales_csv(lines: DataFrame) -> LoadResult:
     """Type the data lines of ``lines`` (``file_name, line_no, line``) into the raw schema."""
     data = lines.filter((F.col("line_no") != 1) & (F.col("line") != ""))
-    split = data.withColumn("_fields", F.regexp_extract_all(F.col("line"), F.lit(CSV_FIELD), 1))
+    split = data.withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(CSV_FIELD), 1))
     # Pull each field out once, then unquote it, so the tokenizer runs once per line.
     pulled = split.withColumns(
-        {**{f"_r{i}": F.col("_fields").getItem(i) for i in range(len(RAW_COLUMNS))}, "_field_count": F.size("_fields")}
+        {**{f"_r{i}": F.get(F.col("_fields"), i) for i in range(len(RAW_COLUMNS))}, "_field_count": F.size("_fields")}
     )
     fielded = pulled.withColumns({name: unquote(F.col(f"_r{i}")) for i, name in enumerate(RAW_COLUMNS)})
     typed = type_text_fields(fielded, require_id=False)
