@@ -177,6 +177,17 @@ def _nulls_last_key(column: str) -> list[Column]:
     return [F.col(column).isNull().alias(f"_{column}_null"), F.col(column).alias(f"_{column}_value")]
 
 
+def repeated_keys(df: DataFrame, key: str = "TransactionID") -> DataFrame:
+    """Non-NULL keys found on two or more rows."""
+    return (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") > 1)
+        .select(key)
+    )
+
+
 def remove_duplicates(df: DataFrame, key: str = "TransactionID", mode: str = "drop_all") -> DataFrame:
     """Remove rows whose non-NULL ``key`` repeats; NULL keys are never touched.
 
@@ -184,20 +195,18 @@ def remove_duplicates(df: DataFrame, key: str = "TransactionID", mode: str = "dr
     one row per key: the earliest TransactionDate (NULL last), then the row
     smallest in the other columns in table order, NULLs last.
 
-    Both are one aggregation per key, so a key that repeats on a third of
-    the table is reduced map-side before anything is shuffled.
+    ``drop_all`` counts rows per key (a narrow, map-side combined
+    aggregate) and anti-joins the repeated keys away; Spark picks a
+    broadcast or a shuffle join from the measured size of that key set,
+    and splits a key that holds a large share of the rows.  ``keep_first``
+    is one aggregation per key, reduced map-side before the shuffle.
     """
     columns = df.columns
+    if mode == "drop_all":
+        return df.join(repeated_keys(df, key), key, "left_anti").select(columns)
     keyed = df.filter(F.col(key).isNotNull())
     unkeyed = df.filter(F.col(key).isNull())
-    if mode == "drop_all":
-        kept = (
-            keyed.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_copies"), F.any_value(_row_struct(df, columns)).alias("_row"))
-            .filter(F.col("_copies") == 1)
-            .select("_row.*")
-        )
-    elif mode == "keep_first":
+    if mode == "keep_first":
         order = ["TransactionDate"] + [c for c in columns if c not in (key, "TransactionDate")]
         parts = [p for c in order for p in _nulls_last_key(c)]
         ranked = F.struct(*parts, _row_struct(df, columns))

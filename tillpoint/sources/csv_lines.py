@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.schema import RAW_COLUMNS
-from tillpoint.sources.text_fields import problem_reason, type_text_fields
+from tillpoint.sources.text_fields import problem_reason, split_on_problems, type_text_fields
 
 # One CSV field after its comma: a quoted run (with "" for a quote inside) or any text
 # up to the next comma.  Lines get a leading comma, so every field has one and no
@@ -48,9 +48,9 @@ def load_sales_csv(lines: DataFrame) -> LoadResult:
         F.col("_field_count") != len(RAW_COLUMNS),
         F.array(F.concat(F.lit("expected 19 fields, found "), F.col("_field_count").cast("string"))),
     ).otherwise(F.col("_problems"))
-    checked = typed.withColumn("_problems", problems)
-    good = checked.filter(F.size("_problems") == 0).select("file_name", "line_no", *RAW_COLUMNS)
-    bad = checked.filter(F.size("_problems") > 0).select(
+    good, bad = split_on_problems(typed.withColumn("_problems", problems))
+    good = good.select("file_name", "line_no", *RAW_COLUMNS)
+    bad = bad.select(
         "file_name", "line_no", "line", problem_reason(F.col("_problems")).alias("reason")
     )
     return LoadResult(good, bad)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.schema import FEED_KEY_COLUMNS, RAW_COLUMNS
-from tillpoint.sources.text_fields import problem_reason, type_text_fields
+from tillpoint.sources.text_fields import problem_reason, split_on_problems, type_text_fields
 
 
 @dataclass
@@ -24,9 +24,9 @@ def parse_feed(feed: DataFrame) -> FeedParse:
     other non-empty number or boolean parses.  Re-sent and repeated lines
     are all kept; the feed's own key columns come along.
     """
-    typed = type_text_fields(feed, require_id=True)
-    good = typed.filter(F.size("_problems") == 0).select(*FEED_KEY_COLUMNS, *RAW_COLUMNS)
-    bad = typed.filter(F.size("_problems") > 0).select(
+    good, bad = split_on_problems(type_text_fields(feed, require_id=True))
+    good = good.select(*FEED_KEY_COLUMNS, *RAW_COLUMNS)
+    bad = bad.select(
         *FEED_KEY_COLUMNS, problem_reason(F.col("_problems")).alias("reason")
     )
     return FeedParse(good, bad)

@@ -53,5 +53,18 @@ def _parse_trimmed(value: Column, dtype: T.DataType) -> Column:
     raise TypeError(dtype)
 
 
+def split_on_problems(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows without and with ``_problems``, from one parse of each line.
+
+    Catalyst would push a filter on ``_problems`` below the projections
+    that compute it, re-running every field's parse inside the filter.
+    Passing the rows through a one-row ``inline`` generator keeps the
+    filter above the parse, so each line is parsed once.
+    """
+    parsed = df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    empty = F.size("_problems") == 0
+    return parsed.filter(empty), parsed.filter(~empty)
+
+
 def problem_reason(problems: Column) -> Column:
     return F.concat(F.lit("unparsable: "), F.array_join(problems, ", "))
