@@ -75,5 +75,8 @@ def test_feed_parser_matches_python(spark, sf001):
         parsed = [parse_value(row[f.name], f.dataType) for f in RAW_SCHEMA.fields]
         if all(ok for ok, _ in parsed) and parsed[0][1] is not None:
             expected[(row["file_name"], row["line_no"])] = tuple(normalise(v) for _, v in parsed)
-    got = {(r[0], r[1]): tuple(normalise(v) for v in r[3:]) for r in parse_feed(read_table(spark, sf001, "sales_feed")).rows.collect()}
+    result = parse_feed(read_table(spark, sf001, "sales_feed"))
+    got = {(r[0], r[1]): tuple(normalise(v) for v in r[3:]) for r in result.rows.collect()}
     assert got == expected
+    quarantined = {(r.file_name, r.line_no) for r in result.quarantine.collect()}
+    assert quarantined == {(r["file_name"], r["line_no"]) for r in table} - set(expected)

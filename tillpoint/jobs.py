@@ -20,7 +20,7 @@ from tillpoint.operators.merge import latest_versions, upsert_feed
 from tillpoint.operators.profiling import duplicate_transaction_ids as _duplicate_ids
 from tillpoint.operators.profiling import raw_quality_profile as _raw_profile
 from tillpoint.plans import pipeline
-from tillpoint.plans.reports import breakdowns, customers, logistics, overview, pricing, products
+from tillpoint.plans.reports import breakdowns, customers, logistics, overview, pricing, products, trends
 from tillpoint.sources.csv_lines import load_sales_csv as _load_csv
 from tillpoint.sources.feed import parse_feed as _parse_feed
 from tillpoint.sources.tables import read_table
@@ -112,6 +112,16 @@ def parse_feed(spark, data_dir):
     return _parse_feed(read_table(spark, data_dir, "sales_feed")).rows
 
 
+def feed_quarantine(spark, data_dir):
+    """Feed lines that failed typing, with the fields that failed."""
+    return _parse_feed(read_table(spark, data_dir, "sales_feed")).quarantine
+
+
+def csv_quarantine(spark, data_dir):
+    """Non-empty CSV lines that are not valid data lines, with their text and the reason."""
+    return _load_csv(read_table(spark, data_dir, "sales_csv_lines")).quarantine
+
+
 def upsert_feed_into_snapshot(spark, data_dir):
     feed = _parse_feed(read_table(spark, data_dir, "sales_feed")).rows
     return upsert_feed(raw_sales(spark, data_dir), feed)
@@ -189,6 +199,8 @@ product_pairs = _report(products.product_pairs)
 slow_moving_products = _report(products.slow_moving_products)
 slow_moving_products_group_baseline = _report(products.slow_moving_products_group_baseline)
 product_profile = _report(products.product_profile)
+monthly_sales = _report(trends.monthly_sales)
+customer_cohort_retention = _report(trends.customer_cohort_retention)
 
 
 def product_pairs_raw_baskets(spark, data_dir):

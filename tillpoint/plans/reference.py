@@ -9,9 +9,9 @@ run both sides on the same tables and compare the results.
 from __future__ import annotations
 
 from tillpoint.plans import pipeline
-from tillpoint.plans.reports import breakdowns, customers, logistics, overview, pricing, products
+from tillpoint.plans.reports import breakdowns, customers, logistics, overview, pricing, products, trends
 
-REPORT_MODULES = [overview, breakdowns, logistics, pricing, customers, products]
+REPORT_MODULES = [overview, breakdowns, logistics, pricing, customers, products, trends]
 
 
 def _constants(module) -> dict[str, str]:
