@@ -37,3 +37,21 @@ def upsert_feed(snapshot: DataFrame, feed_rows: DataFrame, key: str = "Transacti
     untouched = snapshot.join(current.select(key), key, "left_anti").select(*RAW_COLUMNS)
     # left_anti keeps NULL keys, since a NULL never matches.
     return untouched.unionByName(current)
+
+
+# ---- Reference SQL (DuckDB): the merged raw table as a CTE named current_sales.
+
+_RAW_LIST = ", ".join(RAW_COLUMNS)
+
+UPSERT_FEED_SQL_CTES = f"""
+latest_feed AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY TransactionID ORDER BY arrived_at DESC, file_name DESC, line_no DESC) AS rn
+    FROM feed_rows) WHERE rn = 1
+),
+current_sales AS (
+  SELECT {_RAW_LIST} FROM sales_data
+  WHERE TransactionID IS NULL OR TransactionID NOT IN (SELECT TransactionID FROM latest_feed)
+  UNION ALL
+  SELECT {_RAW_LIST} FROM latest_feed
+)"""

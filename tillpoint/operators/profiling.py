@@ -50,3 +50,25 @@ def duplicate_transaction_ids(raw: DataFrame, key: str = "TransactionID") -> Dat
         .filter(F.col("copies") >= 2)
         .select(key, F.col("copies").cast("bigint"), "distinct_rows", "products", "customers")
     )
+
+
+# ---- Reference SQL (DuckDB) over a view named sales_data.
+
+RAW_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+    f"count(DISTINCT {c}) AS distinct_count FROM sales_data"
+    for c in RAW_COLUMNS
+)
+
+DUPLICATE_TRANSACTION_IDS_SQL = """
+WITH repeated AS (
+  SELECT TransactionID, count(*) AS copies, count(DISTINCT ProductName) AS products,
+         count(DISTINCT CustomerID) AS customers
+  FROM sales_data WHERE TransactionID IS NOT NULL GROUP BY TransactionID HAVING count(*) >= 2
+),
+distinct_rows AS (
+  SELECT TransactionID, count(*) AS distinct_rows
+  FROM (SELECT DISTINCT * FROM sales_data WHERE TransactionID IS NOT NULL) GROUP BY TransactionID
+)
+SELECT r.TransactionID, r.copies, d.distinct_rows, r.products, r.customers
+FROM repeated r JOIN distinct_rows d ON r.TransactionID = d.TransactionID"""

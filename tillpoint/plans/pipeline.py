@@ -46,7 +46,9 @@ from tillpoint.operators.features import (
     flag_high_value,
     high_value_threshold,
 )
+from tillpoint.operators.merge import UPSERT_FEED_SQL_CTES
 from tillpoint.schema import CLEAN_COLUMNS, TYPED_COLUMNS
+from tillpoint.sources.feed import PARSE_FEED_SQL_CTES
 from tillpoint.sources.sinks import materialize
 
 
@@ -163,22 +165,38 @@ def cleaning_audit(raw: DataFrame, run: CleaningRun) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the typed table, over a view named sales_data.
+# Reference SQL (DuckDB), over views named after the raw tables.  The typed,
+# trimmed and cleaned tables are CTE chains; the variants swap one piece.
 # Percentiles are taken over DECIMAL(18,6) so interpolation stays exact.
-TYPE_SALES_SQL_CTES = r"""
+
+_AGE_FILL_MEAN = "CAST(floor((SELECT age_sum / age_n FROM raw_stats) + 0.5) AS INTEGER)"
+_AGE_FILL_MEDIAN = "CAST(floor((SELECT quantile_cont(CustomerAge, 0.5) FROM {source}) + 0.5) AS INTEGER)"
+_REGION_DONOR = "COALESCE(Region, (SELECT donor FROM raw_stats))"
+_REGION_BY_CITY = (
+    "COALESCE(Region, (SELECT first(cr.Region ORDER BY cr.n DESC, cr.Region) FROM city_regions cr "
+    "WHERE cr.City = src.City), (SELECT donor FROM raw_stats))"
+)
+
+
+def _type_ctes(source: str = "sales_data", age_fill: str = _AGE_FILL_MEAN, region: str = _REGION_DONOR) -> str:
+    return rf"""
 raw_stats AS (
   SELECT sum(CAST(CustomerAge AS DECIMAL(38,10))) AS age_sum,
          count(CustomerAge) AS age_n,
          min(Region) FILTER (WHERE City IS NOT NULL) AS donor
-  FROM sales_data
+  FROM {source}
+),
+city_regions AS (
+  SELECT City, Region, count(*) AS n FROM {source}
+  WHERE City IS NOT NULL AND Region IS NOT NULL GROUP BY City, Region
 ),
 type_sales AS (
   SELECT TransactionID, CustomerID,
     CAST(CASE
-      WHEN regexp_full_match(TransactionDate, '\d{4}-\d{2}-\d{2}') THEN try_strptime(TransactionDate, '%Y-%m-%d')
-      WHEN regexp_full_match(TransactionDate, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(TransactionDate, '%Y-%m-%d %H:%M:%S')
-      WHEN regexp_full_match(TransactionDate, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}') THEN try_strptime(TransactionDate, '%Y-%m-%dT%H:%M:%S')
-      WHEN regexp_full_match(TransactionDate, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}') THEN try_strptime(TransactionDate, '%-m/%-d/%Y %-H:%M')
+      WHEN regexp_full_match(TransactionDate, '\d{{4}}-\d{{2}}-\d{{2}}') THEN try_strptime(TransactionDate, '%Y-%m-%d')
+      WHEN regexp_full_match(TransactionDate, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}') THEN try_strptime(TransactionDate, '%Y-%m-%d %H:%M:%S')
+      WHEN regexp_full_match(TransactionDate, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}') THEN try_strptime(TransactionDate, '%Y-%m-%dT%H:%M:%S')
+      WHEN regexp_full_match(TransactionDate, '\d{{1,2}}/\d{{1,2}}/\d{{4}} \d{{1,2}}:\d{{2}}') THEN try_strptime(TransactionDate, '%-m/%-d/%Y %-H:%M')
     END AS DATE) AS TransactionDate,
     TRY_CAST(TransactionAmount AS DECIMAL(10,2)) AS TransactionAmount,
     COALESCE(PaymentMethod, 'Unknown') AS PaymentMethod,
@@ -187,29 +205,41 @@ type_sales AS (
     COALESCE(City, 'Unknown') AS City,
     COALESCE(StoreType, 'Unknown') AS StoreType,
     TRY_CAST(trunc(CustomerAge) AS INTEGER) AS CustomerAge,
-    CASE WHEN CustomerAge IS NULL
-         THEN CAST(floor((SELECT age_sum / age_n FROM raw_stats) + 0.5) AS INTEGER)
+    CASE WHEN CustomerAge IS NULL THEN {age_fill.format(source=source)}
          ELSE TRY_CAST(trunc(CustomerAge) AS INTEGER) END AS ImputedCustomerAge,
     COALESCE(CustomerGender, 'Unknown') AS CustomerGender,
     COALESCE(LoyaltyPoints, 0) AS LoyaltyPoints,
     COALESCE(ProductName, 'Unknown') AS ProductName,
-    COALESCE(Region, (SELECT donor FROM raw_stats)) AS Region,
+    {region} AS Region,
     CASE WHEN Returned = 'Yes' THEN 1 ELSE 0 END AS ReturnFlag,
     COALESCE(FeedbackScore, 0) AS FeedbackScore,
     TRY_CAST(ShippingCost AS DECIMAL(10,2)) AS ShippingCost,
     DeliveryTimeDays,
     CAST(IsPromotional AS INTEGER) AS IsPromotional
-  FROM sales_data
+  FROM {source} src
 )"""
 
-TRIM_SALES_SQL_CTES = TYPE_SALES_SQL_CTES + r""",
-repeats AS (
-  SELECT TransactionID FROM type_sales WHERE TransactionID IS NOT NULL
-  GROUP BY TransactionID HAVING count(*) > 1
-),
+
+_DEDUP_DROP_ALL = """
 deduplicated AS (
-  SELECT * FROM type_sales WHERE TransactionID IS NULL OR TransactionID NOT IN (SELECT TransactionID FROM repeats)
-),
+  SELECT * FROM type_sales WHERE TransactionID IS NULL OR TransactionID IN (
+    SELECT TransactionID FROM type_sales WHERE TransactionID IS NOT NULL GROUP BY TransactionID HAVING count(*) = 1)
+)"""
+
+_DEDUP_KEEP_FIRST = """
+deduplicated AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY TransactionID ORDER BY TransactionDate NULLS LAST, CustomerID NULLS LAST,
+      TransactionAmount NULLS LAST, PaymentMethod NULLS LAST, Quantity NULLS LAST, DiscountPercent NULLS LAST,
+      City NULLS LAST, StoreType NULLS LAST, CustomerAge NULLS LAST, ImputedCustomerAge NULLS LAST,
+      CustomerGender NULLS LAST, LoyaltyPoints NULLS LAST, ProductName NULLS LAST, Region NULLS LAST,
+      ReturnFlag NULLS LAST, FeedbackScore NULLS LAST, ShippingCost NULLS LAST, DeliveryTimeDays NULLS LAST,
+      IsPromotional NULLS LAST) AS rn
+    FROM type_sales)
+  WHERE TransactionID IS NULL OR rn = 1
+)"""
+
+_TRIM = """
 quartiles AS (
   SELECT quantile_cont(CAST(TransactionAmount AS DECIMAL(18,6)), 0.25) AS q1,
          quantile_cont(CAST(TransactionAmount AS DECIMAL(18,6)), 0.75) AS q3
@@ -221,7 +251,7 @@ trim_sales AS (
      OR d.TransactionAmount BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)
 )"""
 
-CLEAN_SALES_SQL_CTES = TRIM_SALES_SQL_CTES + r""",
+_FEATURES = """
 p90 AS (SELECT quantile_cont(CAST(TransactionAmount AS DECIMAL(18,6)), 0.9) AS t FROM trim_sales),
 customer_totals AS (
   SELECT CustomerID, count(TransactionID) AS n, CAST(sum(TransactionAmount) AS DECIMAL(20,2)) AS clv
@@ -242,9 +272,33 @@ clean_sales AS (
   FROM trim_sales s LEFT JOIN customer_totals c ON s.CustomerID = c.CustomerID
 )"""
 
+TYPE_SALES_SQL_CTES = _type_ctes()
+TRIM_SALES_SQL_CTES = TYPE_SALES_SQL_CTES + "," + _DEDUP_DROP_ALL + "," + _TRIM
+CLEAN_SALES_SQL_CTES = TRIM_SALES_SQL_CTES + "," + _FEATURES
+
 TYPE_SALES_SQL = "WITH" + TYPE_SALES_SQL_CTES + "\nSELECT * FROM type_sales"
 TRIM_SALES_SQL = "WITH" + TRIM_SALES_SQL_CTES + "\nSELECT * FROM trim_sales"
 CLEAN_SALES_SQL = "WITH" + CLEAN_SALES_SQL_CTES + "\nSELECT * FROM clean_sales"
+IMPUTE_AGE_MEDIAN_SQL = "WITH" + _type_ctes(age_fill=_AGE_FILL_MEDIAN) + "\nSELECT * FROM type_sales"
+IMPUTE_REGION_BY_CITY_SQL = "WITH" + _type_ctes(region=_REGION_BY_CITY) + "\nSELECT * FROM type_sales"
+CLEAN_SALES_KEEP_FIRST_SQL = (
+    "WITH" + TYPE_SALES_SQL_CTES + "," + _DEDUP_KEEP_FIRST + "," + _TRIM + "," + _FEATURES + "\nSELECT * FROM clean_sales"
+)
+
+CLEANING_AUDIT_SQL = "WITH" + CLEAN_SALES_SQL_CTES + """
+SELECT (SELECT count(*) FROM sales_data) AS raw_rows,
+  (SELECT count(*) FROM type_sales) - (SELECT count(*) FROM deduplicated) AS duplicate_rows_removed,
+  (SELECT count(*) FROM deduplicated) - (SELECT count(*) FROM trim_sales) AS outlier_rows_removed,
+  (SELECT count(*) FROM clean_sales) AS cleaned_rows,
+  CAST(q1 AS DOUBLE) AS q1, CAST(q3 AS DOUBLE) AS q3,
+  CAST(q1 - 1.5 * (q3 - q1) AS DOUBLE) AS low_fence, CAST(q3 + 1.5 * (q3 - q1) AS DOUBLE) AS high_fence
+FROM quartiles"""
+
+UPSERT_FEED_INTO_SNAPSHOT_SQL = "WITH" + PARSE_FEED_SQL_CTES + "," + UPSERT_FEED_SQL_CTES + "\nSELECT * FROM current_sales"
+CLEAN_CURRENT_SALES_SQL = (
+    "WITH" + PARSE_FEED_SQL_CTES + "," + UPSERT_FEED_SQL_CTES + "," + _type_ctes(source="current_sales")
+    + "," + _DEDUP_DROP_ALL + "," + _TRIM + "," + _FEATURES + "\nSELECT * FROM clean_sales"
+)
 
 
 def with_clean_sales(select_sql: str) -> str:

@@ -8,7 +8,9 @@ run both sides on the same tables and compare the results.
 
 from __future__ import annotations
 
+from tillpoint.operators import profiling
 from tillpoint.plans import pipeline
+from tillpoint.sources import feed
 from tillpoint.plans.reports import breakdowns, customers, logistics, overview, pricing, products, trends
 
 REPORT_MODULES = [overview, breakdowns, logistics, pricing, customers, products, trends]
@@ -28,6 +30,15 @@ def reference_sql() -> dict[str, str]:
         "type_sales": pipeline.TYPE_SALES_SQL,
         "trim_sales": pipeline.TRIM_SALES_SQL,
         "clean_sales": pipeline.CLEAN_SALES_SQL,
+        "impute_age_median": pipeline.IMPUTE_AGE_MEDIAN_SQL,
+        "impute_region_by_city": pipeline.IMPUTE_REGION_BY_CITY_SQL,
+        "clean_sales_keep_first": pipeline.CLEAN_SALES_KEEP_FIRST_SQL,
+        "cleaning_audit": pipeline.CLEANING_AUDIT_SQL,
+        "upsert_feed_into_snapshot": pipeline.UPSERT_FEED_INTO_SNAPSHOT_SQL,
+        "clean_current_sales": pipeline.CLEAN_CURRENT_SALES_SQL,
+        "parse_feed": feed.PARSE_FEED_SQL,
+        "raw_quality_profile": profiling.RAW_QUALITY_PROFILE_SQL,
+        "duplicate_transaction_ids": profiling.DUPLICATE_TRANSACTION_IDS_SQL,
     }
     for module in REPORT_MODULES:
         for name, select_sql in _constants(module).items():
