@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from helpers import raw_rows
 from tillpoint.functions.bands import age_band, discount_range_upper_closed, discount_tier_lower_closed, shipping_band
 from tillpoint.plans import pipeline
@@ -129,3 +131,15 @@ def test_loyalty_split_is_exact(spark):
     rows = [{"LoyaltyPoints": p} for p in [1, 2, 2]]
     out = {r.Loyalty_Category: r.Total_Transactions for r in customers.loyalty_impact(clean(spark, rows)).collect()}
     assert out == {"High Loyalty": 2, "Low Loyalty": 1}
+
+
+def test_large_top_k_path_matches_sort_and_limit(spark):
+    from tillpoint.operators.topk import top_k_desc
+
+    values = [(i, Decimal(v) if v is not None else None) for i, v in enumerate(
+        ["5", "7", "7", "7", None, "1", "9", "7", "3", None, "9", "0"])] + [(None, Decimal("7")), (None, None)]
+    df = spark.createDataFrame(values, "id long, spent decimal(20,2)")
+    for k in range(0, len(values) + 2):
+        expected = [tuple(r) for r in df.orderBy(F.col("spent").desc_nulls_last(), F.col("id").asc_nulls_last()).limit(k).collect()]
+        got = [tuple(r) for r in top_k_desc(df, "spent", "id", k, direct_limit=0).collect()]
+        assert got == expected, k

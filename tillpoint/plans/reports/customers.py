@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.operators.topk import top_k_desc
 from tillpoint.plans.reports.common import (
     asc_nulls_last,
     desc_nulls_last,
@@ -54,7 +55,7 @@ def _spend_profile(df: DataFrame, preferred: str) -> DataFrame:
     return df.groupBy("CustomerID").agg(*measures)
 
 
-def top_customers(df: DataFrame, fraction_percent: int = 5, preferred: str = "max") -> DataFrame:
+def top_customers(df: DataFrame, fraction_percent: int = 5, preferred: str = "max", direct_limit: int = 100_000) -> DataFrame:
     """The top ``fraction_percent``% of customers by spend.
 
     The cut k counts distinct known customers, but the anonymous group
@@ -62,8 +63,7 @@ def top_customers(df: DataFrame, fraction_percent: int = 5, preferred: str = "ma
     and payment names; ``'mode'`` the most frequent, ties to the smallest.
     """
     k = top_customer_count(df, fraction_percent)
-    profile = _spend_profile(df, preferred)
-    return profile.orderBy(desc_nulls_last("Total_Spent"), asc_nulls_last("CustomerID")).limit(k)
+    return top_k_desc(_spend_profile(df, preferred), "Total_Spent", "CustomerID", k, direct_limit)
 
 
 def top_customers_modal_preferences(df: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ every later query prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,18 +39,31 @@ def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def export_reports(reports: dict[str, DataFrame], path: str, format: str = "parquet") -> DataFrame:
+def export_reports(reports: dict[str, DataFrame], path: str, format: str = "parquet", parallel: int = 4) -> DataFrame:
     """Write each report to ``<path>/<name>`` (replacing earlier output) and return a
     manifest with one row per report: its name and row count, counted from the
-    written files."""
-    spark: SparkSession | None = None
-    rows = []
-    for name, report in reports.items():
-        spark = report.sparkSession
-        target = f"{path.rstrip('/')}/{name}"
-        report.write.mode("overwrite").format(format).save(target)
-        written = spark.read.format(format).load(target) if format != "csv" else spark.read.csv(target)
-        rows.append((name, written.count()))
-    if spark is None:
+    written files.
+
+    Reports are small and independent, so up to ``parallel`` of them are
+    written at once; Spark runs jobs from several threads side by side.
+    """
+    if not reports:
         raise ValueError("no reports to export")
+    spark: SparkSession = next(iter(reports.values())).sparkSession
+    base = path.rstrip("/")
+
+    def export(item):
+        name, report = item
+        target = f"{base}/{name}"
+        writer = report.write.mode("overwrite").format(format)
+        if format == "csv":
+            writer = writer.option("header", True)
+        writer.save(target)
+        reader = spark.read.format(format)
+        if format == "csv":
+            reader = reader.option("header", True)
+        return name, reader.load(target).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(export, reports.items()))
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
