@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def basket_items(df: DataFrame, basket: str, product: str = "ProductName") -> DataFrame:
@@ -33,8 +34,9 @@ def ordered_pairs(items: DataFrame, hot_products: int = 64, salts: int = 16) ->
     Output: ``basket, product_a, product_b, lines_a, lines_b``.  Baskets
     holding more than ``hot_products`` distinct products are salted.
     """
-    sizes = items.groupBy("basket").agg(F.count(F.lit(1)).alias("_size"))
-    sized = items.join(sizes, "basket").withColumn("_hot", F.col("_size") > hot_products)
+    # A basket's window holds one row per distinct product it contains, however
+    # many lines it has, and both sides of the self-join share this one plan.
+    sized = items.withColumn("_hot", F.count(F.lit(1)).over(Window.partitionBy("basket")) > hot_products)
     left = sized.select(
         "basket",
         F.col("product").alias("product_a"),
