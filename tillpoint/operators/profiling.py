@@ -11,44 +11,72 @@ from tillpoint.schema import RAW_COLUMNS
 def raw_quality_profile(raw: DataFrame) -> DataFrame:
     """Per raw column: all rows, NULLs and distinct non-NULL values.
 
-    Text compares exactly and numbers by value.  All 19 columns are
-    profiled in one aggregate; Spark expands the distinct counts so each
-    is still a partial aggregation over the whole table.
+    Text compares exactly and numbers by value.  Row and NULL counts are
+    one global aggregate.  For the distinct counts every row is unpivoted
+    into narrow (column, value-as-text) pairs, which are deduplicated with
+    a map-side combined aggregate and counted per column; this keeps the
+    shuffled rows two fields wide instead of repeating all 19 columns once
+    per distinct count.
     """
-    stats = raw.agg(
+    counts = raw.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(RAW_COLUMNS)],
-        *[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(RAW_COLUMNS)],
     )
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col("_rows").alias("row_count"),
-                F.col(f"_n{i}").cast("bigint").alias("null_count"),
-                F.col(f"_d{i}").cast("bigint").alias("distinct_count"),
+    per_column = counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_i"),
+                        F.lit(c).alias("column_name"),
+                        F.col("_rows").alias("row_count"),
+                        F.col(f"_n{i}").cast("bigint").alias("null_count"),
+                    )
+                    for i, c in enumerate(RAW_COLUMNS)
+                ]
             )
-            for i, c in enumerate(RAW_COLUMNS)
-        ]
+        )
+    )
+    types = dict(raw.dtypes)
+
+    def as_text(column: str):
+        value = F.col(column)
+        if types[column] in ("double", "float"):
+            value = F.when(value == 0, F.lit(0.0)).otherwise(value)
+        return value.cast("string")
+
+    pairs = raw.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("_i"), as_text(c).alias("_v")) for i, c in enumerate(RAW_COLUMNS)])).alias("_p")
+    ).select("_p._i", "_p._v")
+    distinct = pairs.filter(F.col("_v").isNotNull()).distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return (
+        per_column.join(distinct, "_i", "left")
+        .orderBy("_i")
+        .select("column_name", "row_count", "null_count", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"))
     )
-    return stats.select(F.inline(per_column))
 
 
 def duplicate_transaction_ids(raw: DataFrame, key: str = "TransactionID") -> DataFrame:
     """Transaction IDs on two or more raw rows: copies, distinct rows (NULL equal to NULL),
-    distinct products and distinct customers among them."""
-    keyed = raw.filter(F.col(key).isNotNull())
+    distinct products and distinct customers among them.
+
+    The repeated IDs are found first with a narrow count per ID; only
+    their rows are then grouped on all 19 columns.
+    """
+    repeated = (
+        raw.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") > 1)
+        .select(key)
+    )
+    keyed = raw.join(repeated, key, "left_semi")
     per_row = keyed.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_row.groupBy(key)
-        .agg(
-            F.sum("_n").alias("copies"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.count_distinct("ProductName").alias("products"),
-            F.count_distinct("CustomerID").alias("customers"),
-        )
-        .filter(F.col("copies") >= 2)
-        .select(key, F.col("copies").cast("bigint"), "distinct_rows", "products", "customers")
+    return per_row.groupBy(key).agg(
+        F.sum("_n").cast("bigint").alias("copies"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_distinct("ProductName").alias("products"),
+        F.count_distinct("CustomerID").alias("customers"),
     )
 
 
