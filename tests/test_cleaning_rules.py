@@ -143,3 +143,14 @@ def test_zero_fills_keep_types(spark):
     row = clean.table.collect()[0]
     assert (row.ShippingCost, row.DeliveryTimeDays, row.FeedbackScore, row.LoyaltyPoints) == (Decimal("0.00"), 0, 0, 0)
     assert dict(clean.table.dtypes)["ShippingCost"] == "decimal(10,2)"
+
+
+def test_wider_fences_and_no_zero_fill(spark):
+    rows = [{"TransactionAmount": a, "ShippingCost": None} for a in [10, 20, 30, 40, 100]]
+    df = typed(spark, rows)
+    from tillpoint.operators.cleaning import amount_fences, remove_outliers
+
+    assert remove_outliers(df, amount_fences(df)).count() == 4
+    assert remove_outliers(df, amount_fences(df, k="3")).count() == 5
+    run = pipeline.clean_sales(raw_rows(spark, rows), zero_fill=False)
+    assert {r.ShippingCost for r in run.table.collect()} == {None}

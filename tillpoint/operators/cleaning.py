@@ -220,15 +220,18 @@ def remove_duplicates(df: DataFrame, key: str = "TransactionID", mode: str = "dr
 
 @dataclass(frozen=True)
 class Fences:
+    """Quartiles and the fences ``q1 - k * IQR`` and ``q3 + k * IQR``."""
+
     q1: Decimal | float | None
     q3: Decimal | float | None
+    k: str = "1.5"
 
     @property
     def spread(self):
-        """1.5 times the interquartile range, in the quartiles' own number type."""
+        """k times the interquartile range, in the quartiles' own number type."""
         if self.q1 is None:
             return None
-        factor = Decimal("1.5") if isinstance(self.q1, Decimal) else 1.5
+        factor = Decimal(self.k) if isinstance(self.q1, Decimal) else float(self.k)
         return factor * (self.q3 - self.q1)
 
     @property
@@ -240,13 +243,14 @@ class Fences:
         return None if self.q3 is None else self.q3 + self.spread
 
 
-def amount_fences(df: DataFrame, column: str = "TransactionAmount", exact: bool = True) -> Fences:
-    """Quartiles of the non-NULL amounts: exact and interpolated, or from Spark's sketch."""
+def amount_fences(df: DataFrame, column: str = "TransactionAmount", exact: bool = True, k: str = "1.5") -> Fences:
+    """Quartiles of the non-NULL amounts, exact and interpolated or from Spark's sketch,
+    with fences ``k`` interquartile ranges beyond them (``k`` as decimal text)."""
     if exact:
         q, _ = exact_percentiles(df, column, [0.25, 0.75])
     else:
         q, _ = approx_percentiles(df, column, [0.25, 0.75])
-    return Fences(q[0.25], q[0.75])
+    return Fences(q[0.25], q[0.75], k)
 
 
 def remove_outliers(df: DataFrame, fences: Fences, column: str = "TransactionAmount") -> DataFrame:

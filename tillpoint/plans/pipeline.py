@@ -106,13 +106,16 @@ class CleaningRun:
     high_value_threshold: object
 
 
-def add_features(trimmed: DataFrame, threshold) -> DataFrame:
-    """Net revenue, high-value flag, segment, lifetime value, discount flag, zero fills."""
+def add_features(trimmed: DataFrame, threshold, zero_fill: bool = True) -> DataFrame:
+    """Net revenue, high-value flag, segment, lifetime value, discount flag and, unless
+    ``zero_fill`` is off, zeros for missing loyalty, rating, shipping and delivery values
+    (leaving them NULL keeps them out of means and correlations)."""
     df = add_net_revenue(trimmed)
     df = flag_high_value(df, threshold)
     df = add_customer_features(df)
     df = flag_high_discount(df)
-    df = fill_zero_columns(df)
+    if zero_fill:
+        df = fill_zero_columns(df)
     return df.select(CLEAN_COLUMNS)
 
 
@@ -124,6 +127,7 @@ def clean_sales(
     age_strategy: str = "mean",
     region_strategy: str = "constant",
     path: str | None = None,
+    zero_fill: bool = True,
 ) -> CleaningRun:
     """Run the whole cleaning job and store the 25-column cleaned table once.
 
@@ -133,7 +137,7 @@ def clean_sales(
     typed = type_sales(raw, age_strategy, region_strategy)
     trimmed = trim_sales(typed, repeat_mode, exact_fences)
     threshold = high_value_threshold(trimmed.rows, exact=exact_high_value)
-    table = materialize(add_features(trimmed.rows, threshold), "clean_sales", path)
+    table = materialize(add_features(trimmed.rows, threshold, zero_fill), "clean_sales", path)
     return CleaningRun(table, trimmed, threshold)
 
 
