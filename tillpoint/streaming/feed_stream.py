@@ -1,37 +1,44 @@
 """Continuous ingestion of the daily drop files with Structured Streaming.
 
-Drop files land in a folder; the stream reads them as they arrive
-(oldest first, ``files_per_batch`` at a time) and a ``foreachBatch``
-processor maintains five tables under one output folder:
-
-``ingested``      valid lines, minus exact re-sends of an earlier line
-``quarantine``    invalid lines with the reason
-``latest``        change log of the newest version of each TransactionID
-``daily_delta``   per-day revenue and count changes caused by those versions
-``customer_delta``  per-customer return and deep-discount count changes
-
-Every table is written as one folder per micro-batch
-(``batch_id=N``), replaced whole when a batch is replayed, and each batch
-only reads what batches before it wrote.  A stream stopped at any point
-and restarted from its checkpoint therefore ends with exactly the tables
-of an uninterrupted run.  The ``read_*`` functions give the current
-state: the newest version per transaction, day totals and flagged
-customers are sums and maxima over the logs, so they are partial
-aggregations however long the logs grow.
+Drop files land in a folder and are read as they arrive, oldest first.
+Three streaming queries share that source, each with its own checkpoint:
+
+``quarantine``  invalid lines with the reason, appended by the file sink.
+``ingested``    valid lines, except exact re-sends of an earlier line.  The
+                stream is keyed by the line's 19 values; a checkpointed
+                state per key remembers that the values were seen, so each
+                batch only touches its own keys and keeps, per new key, the
+                earliest line.  Appended by the file sink (exactly once).
+``latest``      keyed by TransactionID; the state holds the current
+                version, and a line later by (arrived_at, file_name,
+                line_no) replaces it.  Each replacement is emitted as the
+                new version (+1) and the version it replaces (-1); a
+                ``foreachBatch`` writer turns those into the change log of
+                latest versions and into per-day and per-customer deltas.
+
+Every batch of the third query writes its outputs into ``batch_id=N``
+folders, replaced whole when a batch is replayed, and the stateful steps
+replay from the state of the batch before, so a stream stopped at any
+point and restarted from its checkpoints ends with exactly the tables of
+an uninterrupted run.  The ``read_*`` functions give the current state as
+sums and maxima over those tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillpoint.functions.dates import parse_transaction_date
-from tillpoint.operators.merge import ARRIVAL_ORDER, latest_versions
-from tillpoint.schema import FEED_KEY_COLUMNS, MONEY, RAW_COLUMNS, TOTAL
+from tillpoint.operators.merge import latest_versions
+from tillpoint.schema import FEED_KEY_COLUMNS, MONEY, RAW_COLUMNS, RAW_SCHEMA, TOTAL
 from tillpoint.sources.feed import parse_feed
 
 FEED_TEXT_SCHEMA = T.StructType(
@@ -43,12 +50,53 @@ FEED_TEXT_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
 )
 
-TABLES = ("ingested", "quarantine", "latest", "daily_delta", "customer_delta")
+VERSION_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+        *RAW_SCHEMA.fields,
+    ]
+)
+
+# Lines as the stateful steps see them: an arrival key that sorts as text,
+# and the line's values (or whole version) as JSON.
+_JSON = {"ignoreNullFields": "false"}
+
+
+def _arrival():
+    return F.date_format(F.col("arrived_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+_FIRST_SEEN_SCHEMA = T.StructType(
+    [
+        T.StructField("values", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("arrival", T.StringType()),
+    ]
+)
+_SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
+
+_CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("TransactionID", T.LongType()),
+        T.StructField("sign", T.IntegerType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
+_VERSION_STATE = T.StructType(
+    [
+        T.StructField("arrival", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
 
 
 @dataclass(frozen=True)
 class FeedTables:
-    """Where the stream keeps its tables and its checkpoint."""
+    """Where the stream keeps its tables and checkpoints."""
 
     base: str
 
@@ -58,118 +106,83 @@ class FeedTables:
     def batch_path(self, table: str, batch_id: int) -> str:
         return f"{self.path(table)}/batch_id={batch_id}"
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.base.rstrip('/')}/_checkpoint"
+    def checkpoint(self, query: str) -> str:
+        return f"{self.base.rstrip('/')}/_checkpoints/{query}"
 
 
-def _log(spark: SparkSession, tables: FeedTables, table: str, before: int | None = None) -> DataFrame | None:
-    """All batches of a log table (or those before ``before``); None if nothing was written yet."""
-    try:
-        df = spark.read.parquet(tables.path(table))
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
-    if before is not None:
-        df = df.filter(F.col("batch_id") < before)
-    return df
+def _arrival_sorted(lines: pd.DataFrame) -> pd.DataFrame:
+    return lines.sort_values(["arrival", "file_name", "line_no"], kind="mergesort")
 
 
-def _same_values(left: DataFrame, right: DataFrame) -> Column:
-    """All 19 values equal, NULL equal to NULL."""
-    condition = left[RAW_COLUMNS[0]].eqNullSafe(right[RAW_COLUMNS[0]])
-    for c in RAW_COLUMNS[1:]:
-        condition = condition & left[c].eqNullSafe(right[c])
-    return condition
+def first_unseen_line(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For one distinct set of values: the earliest line, unless an earlier batch had them."""
+    lines = pd.concat(list(batches), ignore_index=True)
+    if state.exists or lines.empty:
+        return
+    state.update((True,))
+    first = _arrival_sorted(lines).iloc[[0]]
+    yield first[["values", "file_name", "line_no", "arrival"]]
 
 
-def _signed(df: DataFrame, sign: int) -> DataFrame:
-    return df.withColumn("_sign", F.lit(sign))
+def version_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For one TransactionID: when this batch holds a later line than the current
+    version, emit the new version (+1) and the replaced one (-1)."""
+    lines = pd.concat(list(batches), ignore_index=True)
+    if lines.empty:
+        return
+    newest = _arrival_sorted(lines).iloc[-1]
+    candidate = (newest["arrival"], newest["file_name"], int(newest["line_no"]))
+    out = [(key[0], 1, newest["version"])]
+    if state.exists:
+        arrival, file_name, line_no, version = state.get
+        if candidate <= (arrival, file_name, int(line_no)):
+            return
+        out.append((key[0], -1, version))
+    state.update((candidate[0], candidate[1], candidate[2], newest["version"]))
+    yield pd.DataFrame(out, columns=["TransactionID", "sign", "version"])
 
 
-class FeedBatchProcessor:
-    """The ``foreachBatch`` function that folds one micro-batch of feed lines into the tables."""
+class ChangeWriter:
+    """``foreachBatch`` writer for the version changes of one micro-batch."""
 
     def __init__(self, tables: FeedTables):
         self.tables = tables
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_feed(batch)
-        parsed.quarantine.write.mode("overwrite").parquet(self.tables.batch_path("quarantine", batch_id))
-        valid = parsed.rows.persist()
+    def __call__(self, changes: DataFrame, batch_id: int) -> None:
+        versions = changes.select("sign", F.from_json("version", VERSION_SCHEMA).alias("v")).select("sign", "v.*")
+        versions = versions.persist()
         try:
-            self._ingest(spark, valid, batch_id)
-            changed_new, changed_old = self._latest(spark, valid, batch_id)
-            self._deltas(changed_new, changed_old, batch_id)
+            versions.filter(F.col("sign") == 1).select(*FEED_KEY_COLUMNS, *RAW_COLUMNS).write.mode("overwrite").parquet(
+                self.tables.batch_path("latest", batch_id)
+            )
+            days = versions.select(
+                "sign",
+                parse_transaction_date(F.col("TransactionDate")).alias("TransactionDate"),
+                F.col("TransactionAmount").try_cast(MONEY).alias("amount"),
+            )
+            days.groupBy("TransactionDate").agg(
+                F.sum(F.col("amount") * F.col("sign")).cast(TOTAL).alias("amount_delta"),
+                F.sum(F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)).alias("amounts_delta"),
+                F.sum("sign").alias("rows_delta"),
+            ).write.mode("overwrite").parquet(self.tables.batch_path("daily_delta", batch_id))
+            flags = versions.filter(F.col("CustomerID").isNotNull()).select(
+                "CustomerID",
+                (F.when(F.col("Returned") == "Yes", 1).otherwise(0) * F.col("sign")).alias("returns"),
+                (F.when(F.col("DiscountPercent") > 50, 1).otherwise(0) * F.col("sign")).alias("deep_discounts"),
+            )
+            flags.groupBy("CustomerID").agg(
+                F.sum("returns").alias("returns_delta"), F.sum("deep_discounts").alias("deep_discounts_delta")
+            ).write.mode("overwrite").parquet(self.tables.batch_path("customer_delta", batch_id))
         finally:
-            valid.unpersist()
-
-    def _ingest(self, spark: SparkSession, valid: DataFrame, batch_id: int) -> None:
-        """Keep the earliest line of each distinct value tuple not seen in an earlier batch."""
-        first = valid.groupBy(*RAW_COLUMNS).agg(
-            F.min(F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("_first")
-        ).select(*RAW_COLUMNS, *[F.col(f"_first.{c}").alias(c) for c in ARRIVAL_ORDER])
-        earlier = _log(spark, self.tables, "ingested", before=batch_id)
-        if earlier is not None:
-            seen = earlier.select(*RAW_COLUMNS).distinct()
-            first = first.join(seen, _same_values(first, seen), "left_anti")
-        first.select(*FEED_KEY_COLUMNS, *RAW_COLUMNS).write.mode("overwrite").parquet(
-            self.tables.batch_path("ingested", batch_id)
-        )
+            versions.unpersist()
 
-    def _latest(self, spark: SparkSession, valid: DataFrame, batch_id: int):
-        """Write the versions of this batch that supersede the current ones; return them
-        with the versions they replace."""
-        incoming = latest_versions(valid)
-        log = _log(spark, self.tables, "latest", before=batch_id)
-        if log is None:
-            previous = incoming.limit(0)
-        else:
-            touched = incoming.select("TransactionID")
-            previous = latest_versions(log.join(touched, "TransactionID", "left_semi").drop("batch_id"))
-        incoming_order = F.struct(*[F.col(f"n.{c}") for c in ARRIVAL_ORDER])
-        previous_order = F.struct(*[F.col(f"p.{c}") for c in ARRIVAL_ORDER])
-        newer = (
-            incoming.alias("n")
-            .join(previous.alias("p"), "TransactionID", "left")
-            .filter(F.col("p.arrived_at").isNull() | (incoming_order > previous_order))
-            .select(
-                "TransactionID",
-                *[F.col(f"n.{c}").alias(c) for c in FEED_KEY_COLUMNS + RAW_COLUMNS if c != "TransactionID"],
-            )
-            .select(*FEED_KEY_COLUMNS, *RAW_COLUMNS)
-        )
-        target = self.tables.batch_path("latest", batch_id)
-        newer.write.mode("overwrite").parquet(target)
-        changed_new = spark.read.parquet(target)
-        changed_old = previous.join(changed_new.select("TransactionID"), "TransactionID", "left_semi")
-        return changed_new, changed_old
-
-    def _deltas(self, changed_new: DataFrame, changed_old: DataFrame, batch_id: int) -> None:
-        """Day and customer changes: add the new versions, take away the ones they replace."""
-        versions = _signed(changed_new, 1).unionByName(_signed(changed_old, -1))
-        days = versions.select(
-            "_sign",
-            parse_transaction_date(F.col("TransactionDate")).alias("TransactionDate"),
-            F.col("TransactionAmount").try_cast(MONEY).alias("amount"),
-        )
-        day_delta = days.groupBy("TransactionDate").agg(
-            F.sum(F.col("amount") * F.col("_sign")).cast(TOTAL).alias("amount_delta"),
-            F.sum(F.when(F.col("amount").isNotNull(), F.col("_sign")).otherwise(0)).alias("amounts_delta"),
-            F.sum("_sign").alias("rows_delta"),
-        )
-        day_delta.write.mode("overwrite").parquet(self.tables.batch_path("daily_delta", batch_id))
-        flags = versions.filter(F.col("CustomerID").isNotNull()).select(
-            "CustomerID",
-            (F.when(F.col("Returned") == "Yes", 1).otherwise(0) * F.col("_sign")).alias("returns"),
-            (F.when(F.col("DiscountPercent") > 50, 1).otherwise(0) * F.col("_sign")).alias("deep_discounts"),
-        )
-        customer_delta = flags.groupBy("CustomerID").agg(
-            F.sum("returns").alias("returns_delta"), F.sum("deep_discounts").alias("deep_discounts_delta")
-        )
-        customer_delta.write.mode("overwrite").parquet(self.tables.batch_path("customer_delta", batch_id))
+
+def _source(spark: SparkSession, landing_path: str, files_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(FEED_TEXT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_path)
+
+
+def _trigger(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
 def start_feed_stream(
@@ -178,53 +191,83 @@ def start_feed_stream(
     output_path: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Start reading drop files (Parquet, text columns) from ``landing_path``.
+) -> list[StreamingQuery]:
+    """Start the three queries over the drop files (Parquet, text columns) in ``landing_path``.
 
     ``available_now`` processes what has landed and stops; otherwise the
-    stream keeps watching the folder.  The checkpoint lives beside the
-    tables in ``output_path``.
+    queries keep watching the folder.  Checkpoints live in ``output_path``.
     """
     tables = FeedTables(output_path)
-    source = (
-        spark.readStream.schema(FEED_TEXT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_path)
+    parsed = parse_feed(_source(spark, landing_path, files_per_batch))
+
+    quarantine = (
+        parsed.quarantine.writeStream.format("parquet")
+        .option("path", tables.path("quarantine"))
+        .option("checkpointLocation", tables.checkpoint("quarantine"))
+        .outputMode("append")
     )
-    writer = source.writeStream.foreachBatch(FeedBatchProcessor(tables)).option("checkpointLocation", tables.checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+
+    values = F.to_json(F.struct(*[F.col(c) for c in RAW_COLUMNS]), _JSON)
+    first_lines = (
+        parsed.rows.select(values.alias("values"), "file_name", "line_no", _arrival().alias("arrival"))
+        .groupBy("values")
+        .applyInPandasWithState(first_unseen_line, _FIRST_SEEN_SCHEMA, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+        .select(
+            "file_name",
+            "line_no",
+            F.to_timestamp_ntz(F.col("arrival")).alias("arrived_at"),
+            F.from_json("values", RAW_SCHEMA).alias("v"),
+        )
+        .select(*FEED_KEY_COLUMNS, *[F.col(f"v.{c}").alias(c) for c in RAW_COLUMNS])
+    )
+    ingest = (
+        first_lines.writeStream.format("parquet")
+        .option("path", tables.path("ingested"))
+        .option("checkpointLocation", tables.checkpoint("ingested"))
+        .outputMode("append")
+    )
+
+    version = F.to_json(F.struct(*[F.col(c) for c in FEED_KEY_COLUMNS + RAW_COLUMNS]), _JSON)
+    changes = (
+        parsed.rows.select("TransactionID", "file_name", "line_no", _arrival().alias("arrival"), version.alias("version"))
+        .groupBy("TransactionID")
+        .applyInPandasWithState(version_changes, _CHANGE_SCHEMA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    )
+    latest = (
+        changes.writeStream.foreachBatch(ChangeWriter(tables))
+        .option("checkpointLocation", tables.checkpoint("latest"))
+        .outputMode("append")
+    )
+    return [_trigger(w, available_now).start() for w in (quarantine, ingest, latest)]
 
 
 def run_feed_stream(spark: SparkSession, landing_path: str, output_path: str, files_per_batch: int = 1) -> FeedTables:
     """Process every drop file that has landed, then return the table locations."""
-    query = start_feed_stream(spark, landing_path, output_path, files_per_batch, available_now=True)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    queries = start_feed_stream(spark, landing_path, output_path, files_per_batch, available_now=True)
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
     return FeedTables(output_path)
 
 
 def read_ingested(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Kept lines: valid, not an exact re-send of an earlier line."""
-    log = _log(spark, tables, "ingested")
-    if log is None:
-        return spark.createDataFrame([], FEED_TEXT_SCHEMA).select(*FEED_KEY_COLUMNS)
-    return log.select(*FEED_KEY_COLUMNS, *RAW_COLUMNS)
+    return spark.read.parquet(tables.path("ingested")).select(*FEED_KEY_COLUMNS, *RAW_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    return _log(spark, tables, "quarantine")
+    return spark.read.parquet(tables.path("quarantine"))
 
 
 def read_latest(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The newest version of every transaction seen so far."""
-    return latest_versions(_log(spark, tables, "latest").drop("batch_id"))
+    return latest_versions(spark.read.parquet(tables.path("latest")).drop("batch_id"))
 
 
 def read_daily_sales(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Revenue and transactions per day over the newest versions."""
-    totals = _log(spark, tables, "daily_delta").groupBy("TransactionDate").agg(
+    totals = spark.read.parquet(tables.path("daily_delta")).groupBy("TransactionDate").agg(
         F.sum("amount_delta").alias("_amount"),
         F.sum("amounts_delta").alias("_amounts"),
         F.sum("rows_delta").alias("Transactions"),
@@ -239,9 +282,8 @@ def read_daily_sales(spark: SparkSession, tables: FeedTables) -> DataFrame:
 def read_suspicious_customers(spark: SparkSession, tables: FeedTables, returns: int = 5, discount_orders: int = 3) -> DataFrame:
     """Known customers whose newest versions hold more than ``returns`` returns or more
     than ``discount_orders`` orders discounted above 50 percent."""
-    totals = _log(spark, tables, "customer_delta").groupBy("CustomerID").agg(
+    totals = spark.read.parquet(tables.path("customer_delta")).groupBy("CustomerID").agg(
         F.sum("returns_delta").cast("bigint").alias("Total_Returns"),
         F.sum("deep_discounts_delta").cast("bigint").alias("High_Discount_Orders"),
     )
     return totals.filter((F.col("Total_Returns") > returns) | (F.col("High_Discount_Orders") > discount_orders))
-
