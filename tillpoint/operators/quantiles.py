@@ -14,15 +14,21 @@ from __future__ import annotations
 
 import math
 import struct
+import sys
 from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The Python functions below run on executors; ship them by value so the
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SIGN = -(2**63)
 
 

@@ -26,10 +26,12 @@ sums and maxima over those tables.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +43,10 @@ from tillpoint.operators.merge import latest_versions
 from tillpoint.schema import FEED_KEY_COLUMNS, MONEY, RAW_COLUMNS, RAW_SCHEMA, TOTAL
 from tillpoint.sources.feed import parse_feed
 
+# The Python functions below run on executors; ship them by value so the
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEED_TEXT_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
