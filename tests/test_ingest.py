@@ -133,3 +133,23 @@ def test_upsert_replaces_all_copies_and_is_idempotent(spark):
     assert got == sorted([(1, "corrected"), (2, "kept"), (2, "kept"), (None, "anonymous"), (3, "new")], key=str)
     again = upsert_feed(merged, feed)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, merged.collect()), key=str)
+
+
+def test_read_csv_lines_numbers_lines_per_file(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="tillpoint-lines-")
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write(HEADER + "\n" + csv_line() + "\n\n" + csv_line(TransactionID="2") + "\n")
+    with open(f"{folder}/b.csv", "w") as f:
+        f.write(HEADER + "\r\n" + csv_line(TransactionID="3") + "\r\n")
+    from tillpoint.sources.csv_lines import read_csv_lines
+
+    lines = {(r.file_name, r.line_no): r.line for r in read_csv_lines(spark, folder).collect()}
+    assert lines == {
+        ("a.csv", 1): HEADER, ("a.csv", 2): csv_line(), ("a.csv", 3): "", ("a.csv", 4): csv_line(TransactionID="2"),
+        ("b.csv", 1): HEADER, ("b.csv", 2): csv_line(TransactionID="3"),
+    }
+    loaded = load_sales_csv(read_csv_lines(spark, folder))
+    assert sorted(r.TransactionID for r in loaded.rows.collect()) == [1, 2, 3]
+    assert loaded.quarantine.count() == 0

@@ -18,6 +18,7 @@ from tillpoint.streaming.feed_stream import (
     read_daily_sales,
     read_ingested,
     read_latest,
+    read_quarantine,
     read_suspicious_customers,
     run_feed_stream,
 )
@@ -77,3 +78,7 @@ def test_stream_restart_matches_batch(spark):
     flagged = [(r.CustomerID, r.Total_Returns) for r in read_suspicious_customers(spark, tables).collect()]
     assert flagged == [(9, 6)]
     assert set(RAW_COLUMNS) <= set(latest.columns)
+
+    quarantined = {(r.file_name, r.line_no): r.reason for r in read_quarantine(spark, tables).collect()}
+    assert set(quarantined) == {("d1", 4), ("d3", 30)}
+    assert "TransactionAmount" in quarantined[("d3", 30)]

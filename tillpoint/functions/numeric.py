@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillpoint.schema import TOTAL
 
 
 def _half_up_quotient(numerator: Column, denominator: Column) -> Column:
@@ -59,9 +58,3 @@ def safe_slope(y: Column, x: Column) -> Column:
     """Least-squares slope of ``y`` on ``x``; NULL for fewer than two rows or constant ``x``."""
     xx = F.regr_sxx(y, x)
     return F.when((F.regr_count(y, x) >= 2) & (xx > 0), F.regr_sxy(y, x) / xx)
-
-
-def total(column: str | Column) -> Column:
-    """Exact sum of a money column as ``decimal(20,2)``."""
-    col = F.col(column) if isinstance(column, str) else column
-    return F.sum(col).cast(TOTAL)

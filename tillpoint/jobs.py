@@ -8,7 +8,6 @@ and folder; its stored result is shared by every report job.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import threading
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.operators.cleaning import amount_fences, remove_outliers
-from tillpoint.operators.merge import latest_versions, upsert_feed
+from tillpoint.operators.merge import upsert_feed
 from tillpoint.operators.profiling import duplicate_transaction_ids as _duplicate_ids
 from tillpoint.operators.profiling import raw_quality_profile as _raw_profile
 from tillpoint.plans import pipeline
@@ -132,10 +131,6 @@ def clean_current_sales(spark, data_dir):
     return cleaned_run(spark, data_dir, raw=merged, tag="current").table
 
 
-def latest_feed_versions(spark, data_dir):
-    return latest_versions(_parse_feed(read_table(spark, data_dir, "sales_feed")).rows)
-
-
 # ------------------------------------------------------------------ reports
 
 def _report(function, **kwargs):
@@ -213,13 +208,6 @@ def basket_association_rules(spark, data_dir):
     return products.basket_association_rules(type_sales(spark, data_dir))
 
 
-def churned_customers_as_of(as_of: dt.date):
-    def job(spark, data_dir):
-        return customers.churned_customers(cleaned(spark, data_dir), as_of)
-
-    return job
-
-
 def sales_report_run(spark, data_dir):
     """Write the cleaned table and all standard reports under the checkpoint folder; the manifest."""
     from tillpoint.plans.report_run import run_reports

@@ -38,17 +38,6 @@ class RawFillValues:
     region: str | None
 
 
-def mean_age(raw: DataFrame) -> int | None:
-    """Mean of the non-NULL raw ages, rounded half-up to a whole number."""
-    row = raw.agg(
-        F.sum(F.col("CustomerAge").cast("decimal(38,10)")).alias("s"),
-        F.count("CustomerAge").alias("n"),
-    ).first()
-    if not row["n"]:
-        return None
-    return int(half_up(Fraction(row["s"]) / row["n"]))
-
-
 def median_age(raw: DataFrame) -> int | None:
     """Median of the non-NULL raw ages (mean of the middle two), rounded half-up."""
     values, n = kth_values(raw, "CustomerAge", lambda n: {(n - 1) // 2, n // 2})
@@ -263,7 +252,6 @@ def remove_outliers(df: DataFrame, fences: Fences, column: str = "TransactionAmo
 __all__ = [
     "RawFillValues",
     "raw_fill_values",
-    "mean_age",
     "median_age",
     "region_donor",
     "cast_types",

@@ -81,10 +81,4 @@ UNKNOWN = "Unknown"
 # Columns whose missing values the cleaning job sets to zero at the end.
 ZERO_FILL_COLUMNS = ["LoyaltyPoints", "FeedbackScore", "ShippingCost", "DeliveryTimeDays"]
 
-# Columns of a feed or CSV line that must parse as numbers or booleans.
-NUMERIC_RAW_COLUMNS = [
-    f.name for f in RAW_SCHEMA.fields if not isinstance(f.dataType, T.StringType)
-]
-TEXT_RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-
 FEED_KEY_COLUMNS = ["file_name", "line_no", "arrived_at"]

@@ -62,7 +62,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole so its lines can be numbered; drop files are
     small, and different files are read by different tasks.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
         F.col("value"),
     )

@@ -18,7 +18,7 @@ def type_text_fields(df: DataFrame, require_id: bool) -> DataFrame:
     ``_problems`` lists the columns whose non-empty text did not (and
     ``TransactionID`` when ``require_id`` and it is missing).
 
-    The work is staged in three projections (trim, parse, judge) so each
+    The work is staged in three projections (trim, parse, check) so each
     field's text is trimmed and parsed once per row.
     """
     numeric = [f for f in RAW_SCHEMA.fields if not isinstance(f.dataType, T.StringType)]
@@ -34,8 +34,8 @@ def type_text_fields(df: DataFrame, require_id: bool) -> DataFrame:
         if require_id and f.name == "TransactionID":
             failed = F.col(f.name).isNull()
         problems.append(F.when(failed, F.lit(f.name)))
-    judged = parsed.withColumn("_problems", F.array_compact(F.array(*problems)))
-    return judged.drop(*[f"_t_{f.name}" for f in numeric])
+    checked = parsed.withColumn("_problems", F.array_compact(F.array(*problems)))
+    return checked.drop(*[f"_t_{f.name}" for f in numeric])
 
 
 def _parse_trimmed(value: Column, dtype: T.DataType) -> Column:
