@@ -190,6 +190,7 @@ customer_value_segments = _report(customers.customer_value_segments)
 customer_value_segments_group_baseline = _report(customers.customer_value_segments_group_baseline)
 customer_value_score = _report(customers.customer_value_score)
 customer_profile = _report(customers.customer_profile)
+customer_rfm_scores = _report(customers.customer_rfm_scores)
 product_pairs = _report(products.product_pairs)
 slow_moving_products = _report(products.slow_moving_products)
 slow_moving_products_group_baseline = _report(products.slow_moving_products_group_baseline)

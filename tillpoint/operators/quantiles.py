@@ -57,13 +57,18 @@ class _KeySpace:
     Spark reports for a full key back into the column's value.
     """
 
-    def __init__(self, dtype: T.DataType, column: Column):
+    def __init__(self, dtype: T.DataType, column: Column, value_range: tuple[int, int] | None = None):
         if isinstance(dtype, T.DecimalType) and dtype.precision <= 18:
             offset = 10**dtype.precision
             scale = dtype.scale
             self.key = (column * (10**scale)).cast("long") + F.lit(offset)
             self.bits = (2 * offset).bit_length()
             self.decode = lambda k: Decimal(k - offset).scaleb(-scale)
+        elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) and value_range is not None:
+            low, high = value_range
+            self.key = column.cast("long") - F.lit(low)
+            self.bits = max(1, (high - low).bit_length())
+            self.decode = lambda k: k + low
         elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
             self.key = column.cast("long").bitwiseXOR(F.lit(_SIGN))
             self.bits = 64
@@ -96,7 +101,16 @@ def kth_values(df: DataFrame, column: str, ranks_for, level_bits: int = 12) -> t
     ``ranks_for(n)`` names the wanted ranks once the count ``n`` is known
     (it comes from the first pass); ranks outside ``[0, n)`` are dropped.
     """
-    space = _KeySpace(df.schema[column].dataType, F.col(column))
+    dtype = df.schema[column].dataType
+    value_range = None
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        # One cheap pass for the range lets the key span only the values present.
+        low, high = df.agg(F.min(column), F.max(column)).first()
+        if low is None:
+            return {}, 0
+        if high - low < 2**62:
+            value_range = (low, high)
+    space = _KeySpace(dtype, F.col(column), value_range)
     keyed = df.select(space.key.alias("_k")).filter(F.col("_k").isNotNull())
     state: dict[int, tuple[int, int]] = {}  # rank -> (prefix, rank within prefix)
     n = None
@@ -128,6 +142,19 @@ def kth_values(df: DataFrame, column: str, ranks_for, level_bits: int = 12) -> t
     return {r: space.decode(_to_signed(p)) for r, (p, _) in state.items()}, n
 
 
+def narrow_decimal(df: DataFrame, column: str) -> tuple[DataFrame, str]:
+    """A copy of a decimal column wider than 18 digits, narrowed to 18 so it can be keyed;
+    every value must fit."""
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, T.DecimalType) and dtype.precision > 18:
+        narrow = f"_{column}_narrow"
+        out = df.withColumn(narrow, F.col(column).try_cast(T.DecimalType(18, dtype.scale)))
+        if out.filter(F.col(column).isNotNull() & F.col(narrow).isNull()).limit(1).count():
+            raise ValueError(f"{column} holds values beyond 18 digits; cannot select exactly")
+        return out, narrow
+    return df, column
+
+
 def exact_percentiles(df: DataFrame, column: str, probs: list[float]) -> tuple[dict[float, object], int]:
     """Linearly interpolated percentiles of the non-NULL values of ``column``.
 

@@ -12,23 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillpoint.operators.quantiles import kth_values
-
-
-def _selectable(df: DataFrame, column: str) -> tuple[DataFrame, str]:
-    """A column the radix selection can key on: wide decimals are narrowed to 18 digits,
-    which must hold every value."""
-    dtype = df.schema[column].dataType
-    if isinstance(dtype, T.DecimalType) and dtype.precision > 18:
-        narrow = f"_{column}_narrow"
-        out = df.withColumn(narrow, F.col(column).try_cast(T.DecimalType(18, dtype.scale)))
-        lost = out.filter(F.col(column).isNotNull() & F.col(narrow).isNull()).limit(1).count()
-        if lost:
-            raise ValueError(f"{column} holds values beyond 18 digits; cannot select exactly")
-        return out, narrow
-    return df, column
+from tillpoint.operators.quantiles import kth_values, narrow_decimal
 
 
 def top_k_desc(df: DataFrame, value: str, tie: str, k: int, direct_limit: int = 100_000) -> DataFrame:
@@ -40,7 +25,7 @@ def top_k_desc(df: DataFrame, value: str, tie: str, k: int, direct_limit: int =
         return df.limit(0)
     if k <= direct_limit:
         return df.orderBy(*order).limit(k)
-    keyed, key = _selectable(df, value)
+    keyed, key = narrow_decimal(df, value)
     counts = keyed.agg(F.count(F.lit(1)).alias("rows"), F.count(key).alias("valued")).first()
     if k >= counts["rows"]:
         return df.orderBy(*order)

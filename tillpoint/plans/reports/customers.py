@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.operators.quantiles import exact_percentiles, narrow_decimal
 from tillpoint.operators.topk import top_k_desc
 from tillpoint.plans.reports.common import (
     asc_nulls_last,
@@ -27,6 +28,7 @@ from tillpoint.plans.reports.common import (
     sql_plain_mean,
     sql_revenue,
 )
+from tillpoint.sources.sinks import materialize
 
 DEFAULT_CHURN_AS_OF = dt.date(2025, 1, 1)
 
@@ -248,6 +250,71 @@ def customer_profile(df: DataFrame) -> DataFrame:
 
 
 
+# RFM segment labels, tested in this order on the 1-5 scores.
+RFM_SEGMENTS = [
+    ("Champions", "R >= 4 and F >= 4 and M >= 4"),
+    ("Loyal Customers", "F >= 4"),
+    ("At Risk", "R <= 2 and F >= 3"),
+    ("Hibernating", "R <= 2"),
+    ("Recent Customers", "R >= 4"),
+    ("Needs Attention", "otherwise"),
+]
+RFM_CUTS = [0.2, 0.4, 0.6, 0.8]
+
+
+def customer_rfm_scores(df: DataFrame, as_of: dt.date = DEFAULT_CHURN_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary scores from 1 to 5 for every known customer
+    with a dated purchase before ``as_of``, and the segment they imply.
+
+    Scores come from the exact quintile cut points (interpolated 20th, 40th,
+    60th and 80th percentiles) of each measure over those customers: a
+    higher frequency or spend scores higher, a longer time since the last
+    purchase scores lower.  The per-customer profile is stored once and the
+    cut points are found by exact selection, so no step gathers the
+    customers in one place.
+    """
+    dated = df.filter(
+        F.col("CustomerID").isNotNull() & F.col("TransactionDate").isNotNull() & (F.col("TransactionDate") < F.lit(as_of))
+    )
+    profile = materialize(
+        dated.groupBy("CustomerID").agg(
+            F.datediff(F.lit(as_of), F.max("TransactionDate")).alias("Recency_Days"),
+            rows().alias("Frequency"),
+            revenue().alias("Monetary"),
+        ),
+        "rfm_profile",
+    )
+
+    def score(column: str, higher_is_better: bool):
+        frame, key = narrow_decimal(profile, column)
+        cuts, n = exact_percentiles(frame, key, RFM_CUTS)
+        if n == 0:
+            return F.lit(None).cast("int")
+        above = sum(F.when(F.col(column) > F.lit(cuts[p]), 1).otherwise(0) for p in RFM_CUTS)
+        value = above + 1 if higher_is_better else F.lit(5) - above
+        return F.when(F.col(column).isNotNull(), value.cast("int"))
+
+    scored = profile.select(
+        "CustomerID",
+        "Recency_Days",
+        "Frequency",
+        "Monetary",
+        score("Recency_Days", False).alias("R_Score"),
+        score("Frequency", True).alias("F_Score"),
+        score("Monetary", True).alias("M_Score"),
+    )
+    r, f, m = F.col("R_Score"), F.col("F_Score"), F.col("M_Score")
+    label = (
+        F.when((r >= 4) & (f >= 4) & (m >= 4), "Champions")
+        .when(f >= 4, "Loyal Customers")
+        .when((r <= 2) & (f >= 3), "At Risk")
+        .when(r <= 2, "Hibernating")
+        .when(r >= 4, "Recent Customers")
+        .otherwise("Needs Attention")
+    )
+    return scored.withColumn("RFM_Segment", label).orderBy("CustomerID")
+
+
 # ---- Reference SQL (DuckDB) over the clean_sales CTE.
 
 _SPEND_PROFILE_SQL = f"""CustomerID, {sql_revenue()} AS Total_Spent, count(TransactionID) AS Purchase_Count,
@@ -344,3 +411,33 @@ SELECT CustomerID, count(TransactionID) AS Total_Orders, {sql_revenue()} AS Tota
   count(*) FILTER (WHERE DiscountPercent > 50) AS High_Discount_Orders,
   max(CustomerSegment) AS CustomerSegment, max(CustomerLifetimeValue) AS CustomerLifetimeValue
 FROM clean_sales WHERE CustomerID IS NOT NULL GROUP BY CustomerID"""
+
+_RFM_PROFILE_SQL = """(SELECT CustomerID, CAST(DATE '2025-01-01' - max(TransactionDate) AS INTEGER) AS Recency_Days,
+    count(*) AS Frequency, CAST(sum(TransactionAmount) AS DECIMAL(20,2)) AS Monetary
+  FROM clean_sales WHERE CustomerID IS NOT NULL AND TransactionDate IS NOT NULL AND TransactionDate < DATE '2025-01-01'
+  GROUP BY CustomerID)"""
+
+
+def _rfm_above(column: str, cuts: str) -> str:
+    return " + ".join(f"CASE WHEN {column} > q.{cuts}[{i}] THEN 1 ELSE 0 END" for i in range(1, 5))
+
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+SELECT CustomerID, Recency_Days, Frequency, Monetary, R_Score, F_Score, M_Score,
+  CASE WHEN R_Score >= 4 AND F_Score >= 4 AND M_Score >= 4 THEN 'Champions'
+       WHEN F_Score >= 4 THEN 'Loyal Customers'
+       WHEN R_Score <= 2 AND F_Score >= 3 THEN 'At Risk'
+       WHEN R_Score <= 2 THEN 'Hibernating'
+       WHEN R_Score >= 4 THEN 'Recent Customers'
+       ELSE 'Needs Attention' END AS RFM_Segment
+FROM (
+  SELECT p.*,
+    CAST(5 - ({_rfm_above('p.Recency_Days', 'r')}) AS INTEGER) AS R_Score,
+    CAST(1 + ({_rfm_above('p.Frequency', 'f')}) AS INTEGER) AS F_Score,
+    CASE WHEN p.Monetary IS NOT NULL THEN CAST(1 + ({_rfm_above('p.Monetary', 'm')}) AS INTEGER) END AS M_Score
+  FROM {_RFM_PROFILE_SQL} p,
+    (SELECT quantile_cont(Recency_Days, [0.2, 0.4, 0.6, 0.8]) AS r,
+            quantile_cont(Frequency, [0.2, 0.4, 0.6, 0.8]) AS f,
+            quantile_cont(CAST(Monetary AS DECIMAL(18,6)), [0.2, 0.4, 0.6, 0.8]) AS m
+     FROM {_RFM_PROFILE_SQL}) q)
+ORDER BY CustomerID"""
