@@ -95,11 +95,13 @@ def _to_signed(value: int) -> int:
     return value - 2**64 if value >= 2**63 else value
 
 
-def kth_values(df: DataFrame, column: str, ranks_for, level_bits: int = 12) -> tuple[dict[int, object], int]:
+def kth_values(df: DataFrame, column: str, ranks_for, level_bits: int | None = None) -> tuple[dict[int, object], int]:
     """Values at 0-based ranks among the non-NULL values of ``column``, and their count.
 
     ``ranks_for(n)`` names the wanted ranks once the count ``n`` is known
     (it comes from the first pass); ranks outside ``[0, n)`` are dropped.
+    Each pass brings at most ``2**level_bits`` counts per wanted rank to
+    the driver.
     """
     dtype = df.schema[column].dataType
     value_range = None
@@ -111,6 +113,9 @@ def kth_values(df: DataFrame, column: str, ranks_for, level_bits: int = 12) -> t
         if high - low < 2**62:
             value_range = (low, high)
     space = _KeySpace(dtype, F.col(column), value_range)
+    if level_bits is None:
+        # Wide keys (doubles, unbounded integers) take fewer, wider passes.
+        level_bits = 16 if space.bits > 40 else 12
     keyed = df.select(space.key.alias("_k")).filter(F.col("_k").isNotNull())
     state: dict[int, tuple[int, int]] = {}  # rank -> (prefix, rank within prefix)
     n = None
