@@ -8,6 +8,7 @@ and folder; its stored result is shared by every report job.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import threading
 
@@ -217,7 +218,8 @@ def sales_report_run(spark, data_dir):
     base = checkpoint_dir(spark)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set")
-    output = f"{base}/tillpoint/reports/{os.path.basename(os.path.abspath(data_dir))}"
+    folder = os.path.abspath(data_dir)
+    output = f"{base}/tillpoint/reports/{os.path.basename(folder)}-{hashlib.sha1(folder.encode()).hexdigest()[:10]}"
     return run_reports(raw_sales(spark, data_dir), output, cleaned=cleaned(spark, data_dir))
 
 
