@@ -4,11 +4,12 @@ Drop files land in a folder and are read as they arrive, oldest first.
 Three streaming queries share that source, each with its own checkpoint:
 
 ``quarantine``  invalid lines with the reason, appended by the file sink.
-``ingested``    valid lines, except exact re-sends of an earlier line.  The
-                stream is keyed by the line's 19 values; a checkpointed
-                state per key remembers that the values were seen, so each
-                batch only touches its own keys and keeps, per new key, the
-                earliest line.  Appended by the file sink (exactly once).
+``ingested``    valid lines, except exact re-sends of an earlier line.  A
+                streaming aggregation keyed by the line's 19 values keeps,
+                in the state store, each value tuple's earliest line and
+                the batch times it was seen in, so a batch only touches its
+                own keys; lines whose values are new in the batch are
+                written to its ``batch_id=N`` folder.
 ``latest``      keyed by TransactionID; the state holds the current
                 version, and a line later by (arrived_at, file_name,
                 line_no) replaces it.  Each replacement is emitted as the
@@ -16,7 +17,7 @@ Three streaming queries share that source, each with its own checkpoint:
                 ``foreachBatch`` writer turns those into the change log of
                 latest versions and into per-day and per-customer deltas.
 
-Every batch of the third query writes its outputs into ``batch_id=N``
+The ingest and latest queries write each batch's output into ``batch_id=N``
 folders, replaced whole when a batch is replayed, and the stateful steps
 replay from the state of the batch before, so a stream stopped at any
 point and restarted from its checkpoints ends with exactly the tables of
@@ -73,16 +74,6 @@ _JSON = {"ignoreNullFields": "false"}
 def _arrival():
     return F.date_format(F.col("arrived_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
 
-_FIRST_SEEN_SCHEMA = T.StructType(
-    [
-        T.StructField("values", T.StringType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("arrival", T.StringType()),
-    ]
-)
-_SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
 _CHANGE_SCHEMA = T.StructType(
     [
         T.StructField("TransactionID", T.LongType()),
@@ -116,36 +107,52 @@ class FeedTables:
         return f"{self.base.rstrip('/')}/_checkpoints/{query}"
 
 
-def _arrival_sorted(lines: pd.DataFrame) -> pd.DataFrame:
-    return lines.sort_values(["arrival", "file_name", "line_no"], kind="mergesort")
+def _lines(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    parts = list(batches)
+    return parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
 
 
-def first_unseen_line(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one distinct set of values: the earliest line, unless an earlier batch had them."""
-    lines = pd.concat(list(batches), ignore_index=True)
-    if state.exists or lines.empty:
-        return
-    state.update((True,))
-    first = _arrival_sorted(lines).iloc[[0]]
-    yield first[["values", "file_name", "line_no", "arrival"]]
+def _arrival_order(lines: pd.DataFrame) -> list[int]:
+    """Row positions of ``lines`` by (arrival, file_name, line_no)."""
+    keys = zip(lines["arrival"].tolist(), lines["file_name"].tolist(), lines["line_no"].tolist())
+    return [i for _, i in sorted((key, i) for i, key in enumerate(keys))]
 
 
 def version_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """For one TransactionID: when this batch holds a later line than the current
     version, emit the new version (+1) and the replaced one (-1)."""
-    lines = pd.concat(list(batches), ignore_index=True)
+    lines = _lines(batches)
     if lines.empty:
         return
-    newest = _arrival_sorted(lines).iloc[-1]
-    candidate = (newest["arrival"], newest["file_name"], int(newest["line_no"]))
-    out = [(key[0], 1, newest["version"])]
+    position = 0 if len(lines) == 1 else _arrival_order(lines)[-1]
+    arrival, file_name, line_no, version = (
+        lines["arrival"].iat[position],
+        lines["file_name"].iat[position],
+        int(lines["line_no"].iat[position]),
+        lines["version"].iat[position],
+    )
+    out_signs, out_versions = [1], [version]
     if state.exists:
-        arrival, file_name, line_no, version = state.get
-        if candidate <= (arrival, file_name, int(line_no)):
+        old_arrival, old_file, old_line, old_version = state.get
+        if (arrival, file_name, line_no) <= (old_arrival, old_file, int(old_line)):
             return
-        out.append((key[0], -1, version))
-    state.update((candidate[0], candidate[1], candidate[2], newest["version"]))
-    yield pd.DataFrame(out, columns=["TransactionID", "sign", "version"])
+        out_signs.append(-1)
+        out_versions.append(old_version)
+    state.update((arrival, file_name, line_no, version))
+    yield pd.DataFrame({"TransactionID": [key[0]] * len(out_signs), "sign": out_signs, "version": out_versions})
+
+
+class IngestWriter:
+    """``foreachBatch`` writer of the lines whose values first appeared in this micro-batch."""
+
+    def __init__(self, tables: FeedTables):
+        self.tables = tables
+
+    def __call__(self, groups: DataFrame, batch_id: int) -> None:
+        new = groups.filter(F.col("_since") == F.col("_last")).select(
+            *[F.col(f"_first.{c}").alias(c) for c in ("file_name", "line_no", "arrived_at")], *RAW_COLUMNS
+        )
+        new.write.mode("overwrite").parquet(self.tables.batch_path("ingested", batch_id))
 
 
 class ChangeWriter:
@@ -213,24 +220,23 @@ def start_feed_stream(
         .outputMode("append")
     )
 
-    values = F.to_json(F.struct(*[F.col(c) for c in RAW_COLUMNS]), _JSON)
+    # Re-sends: a streaming aggregation keyed by the 19 values keeps each value
+    # tuple's earliest line and the micro-batch times it was seen in (the batch
+    # time is fixed per batch, also on replay).  A tuple is new when every sighting
+    # is from the current batch.
     first_lines = (
-        parsed.rows.select(values.alias("values"), "file_name", "line_no", _arrival().alias("arrival"))
-        .groupBy("values")
-        .applyInPandasWithState(first_unseen_line, _FIRST_SEEN_SCHEMA, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
-        .select(
-            "file_name",
-            "line_no",
-            F.to_timestamp_ntz(F.col("arrival")).alias("arrived_at"),
-            F.from_json("values", RAW_SCHEMA).alias("v"),
+        parsed.rows.withColumn("_seen_at", F.current_timestamp())
+        .groupBy(*RAW_COLUMNS)
+        .agg(
+            F.min(F.struct(*[F.col(c) for c in ("arrived_at", "file_name", "line_no")])).alias("_first"),
+            F.min("_seen_at").alias("_since"),
+            F.max("_seen_at").alias("_last"),
         )
-        .select(*FEED_KEY_COLUMNS, *[F.col(f"v.{c}").alias(c) for c in RAW_COLUMNS])
     )
     ingest = (
-        first_lines.writeStream.format("parquet")
-        .option("path", tables.path("ingested"))
+        first_lines.writeStream.foreachBatch(IngestWriter(tables))
         .option("checkpointLocation", tables.checkpoint("ingested"))
-        .outputMode("append")
+        .outputMode("update")
     )
 
     version = F.to_json(F.struct(*[F.col(c) for c in FEED_KEY_COLUMNS + RAW_COLUMNS]), _JSON)
