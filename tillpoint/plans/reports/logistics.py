@@ -100,13 +100,13 @@ SELECT Region, {sql_plain_mean('DeliveryTimeDays')} AS Avg_Delivery_Days,
 FROM clean_sales GROUP BY Region ORDER BY Avg_Delivery_Days DESC NULLS LAST, Region NULLS LAST LIMIT 10"""
 
 FEEDBACK_CORRELATIONS_SQL = """
-SELECT CASE WHEN count(*) >= 2 THEN corr(CAST(ShippingCost AS DOUBLE), CAST(FeedbackScore AS DOUBLE)) END
+SELECT CASE WHEN count(*) >= 2 THEN NULLIF(corr(CAST(ShippingCost AS DOUBLE), CAST(FeedbackScore AS DOUBLE)), 'NaN'::DOUBLE) END
          AS ShippingCostFeedbackCorrelation,
-       CASE WHEN count(*) >= 2 THEN corr(CAST(DeliveryTimeDays AS DOUBLE), CAST(FeedbackScore AS DOUBLE)) END
+       CASE WHEN count(*) >= 2 THEN NULLIF(corr(CAST(DeliveryTimeDays AS DOUBLE), CAST(FeedbackScore AS DOUBLE)), 'NaN'::DOUBLE) END
          AS DeliveryTimeFeedbackCorrelation
 FROM clean_sales"""
 
 SHIPPING_FEEDBACK_CORRELATION_SQL = """
-SELECT CASE WHEN count(*) >= 2 THEN corr(CAST(ShippingCost AS DOUBLE), CAST(FeedbackScore AS DOUBLE)) END
+SELECT CASE WHEN count(*) >= 2 THEN NULLIF(corr(CAST(ShippingCost AS DOUBLE), CAST(FeedbackScore AS DOUBLE)), 'NaN'::DOUBLE) END
          AS ShippingCostFeedbackCorrelation
 FROM clean_sales WHERE ShippingCost IS NOT NULL AND FeedbackScore IS NOT NULL"""
