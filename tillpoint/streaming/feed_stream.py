@@ -204,12 +204,28 @@ def start_feed_stream(
     output_path: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the three queries over the drop files (Parquet, text columns) in ``landing_path``.
 
     ``available_now`` processes what has landed and stops; otherwise the
     queries keep watching the folder.  Checkpoints live in ``output_path``.
+    ``state_partitions`` sets how many partitions hold the streaming state;
+    a query fixes this at its first start, so it only applies to new
+    checkpoints (by default the session's shuffle partitions).
     """
+    if state_partitions is None:
+        return _start(spark, landing_path, output_path, files_per_batch, available_now)
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return _start(spark, landing_path, output_path, files_per_batch, available_now)
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _start(spark: SparkSession, landing_path: str, output_path: str, files_per_batch: int, available_now: bool) -> list[StreamingQuery]:
     tables = FeedTables(output_path)
     parsed = parse_feed(_source(spark, landing_path, files_per_batch))
 
@@ -253,9 +269,11 @@ def start_feed_stream(
     return [_trigger(w, available_now).start() for w in (quarantine, ingest, latest)]
 
 
-def run_feed_stream(spark: SparkSession, landing_path: str, output_path: str, files_per_batch: int = 1) -> FeedTables:
+def run_feed_stream(
+    spark: SparkSession, landing_path: str, output_path: str, files_per_batch: int = 1, state_partitions: int | None = None
+) -> FeedTables:
     """Process every drop file that has landed, then return the table locations."""
-    queries = start_feed_stream(spark, landing_path, output_path, files_per_batch, available_now=True)
+    queries = start_feed_stream(spark, landing_path, output_path, files_per_batch, True, state_partitions)
     for query in queries:
         query.awaitTermination()
         if query.exception() is not None:
