@@ -148,8 +148,9 @@ def _confirmed(source: DataFrame, groups: DataFrame, classes: DataFrame, words:
             F.greatest("tile", "other").alias("second"),
         )
     )
+    # Both sides grow with the corpus, so neither is ever broadcast.
     schema = "a long, b long"
-    return source.join(placed, "id").groupBy("task", "first", "second").applyInArrow(_comparer(words, percent), schema)
+    return source.hint("merge").join(placed, "id").groupBy("task", "first", "second").applyInArrow(_comparer(words, percent), schema)
 
 
 def _comparer(words: int, percent: int):
