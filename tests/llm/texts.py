@@ -15,7 +15,7 @@ def documents(spark, rows):
 
 def prose(words: int, seed: int, vocabulary: int = 400) -> str:
     draw = random.Random(seed)
-    return " ".join(f"w{draw.randrange(vocabulary)}" for _ in range(words))
+    return " ".join("w" + "".join("abcdefghij"[int(c)] for c in str(draw.randrange(vocabulary))) for _ in range(words))
 
 
 def edited(text: str, edits: int, seed: int) -> str:
