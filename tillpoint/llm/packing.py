@@ -32,7 +32,7 @@ for _module in (sys.modules[__name__], common):
 LENGTH = 2048  # tokens in a sequence
 SWEEPS = 3  # passes of the least-squares fit over all patterns
 GROUP = 1_000_000  # pieces that are numbered together, about
-CACHED_WORDS = 1_000_000  # words whose tokens a worker remembers
+CACHED_WORDS = 1_500_000  # words whose tokens a worker remembers
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = 0, ids: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -86,19 +86,21 @@ def _encode(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray, n
     encoder, known = _CACHES[tokenizer]
     offsets, codes, vocabulary = split_words(texts)
     words = vocabulary.to_pylist()
-    stems = pc.replace_substring_regex(vocabulary, r"^(.*\p{L})[.,!?;:*#$%&|]+$", r"\1").to_pylist()
-    marks = [word[len(stem) :] for word, stem in zip(words, stems)]
-    new = list({part for part in (*stems, *marks) if part not in known})
-    if len(known) + len(new) > CACHED_WORDS:
+    by_word = list(map(known.get, words))
+    missing = [i for i, ids in enumerate(by_word) if ids is None]
+    if len(known) + 2 * len(missing) > CACHED_WORDS:
         known.clear()
-        new = list({*stems, *marks})
-    known.update(_encode_words(encoder, new))
-    by_word = [known[stem] + known[mark] for stem, mark in zip(stems, marks)]
+    stems = pc.replace_substring_regex(vocabulary.take(pa.array(missing, pa.int64())), r"^(.*\p{L})[.,!?;:*#$%&|]+$", r"\1").to_pylist()
+    marks = [words[i][len(stem) :] for i, stem in zip(missing, stems)]
+    known.update(_encode_words(encoder, [part for part in {*stems, *marks} if part not in known]))
+    for i, stem, mark in zip(missing, stems, marks):
+        by_word[i] = known[stem] + known[mark] if mark else known[stem]
+        known[words[i]] = by_word[i]
     by_word.append(np.array([end_id], np.uint32).tobytes())
     # The end token follows the last word of each text.
     codes = np.insert(codes.astype(np.int64), offsets[1:], len(words))
     offsets = offsets + np.arange(len(offsets))
-    sizes = np.array([len(w) // 4 for w in by_word])
+    sizes = np.fromiter(map(len, by_word), np.int64) // 4
     places = np.cumsum(sizes) - sizes
     ends = np.concatenate(([0], np.cumsum(sizes[codes])))
     reading = np.repeat(places[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])
