@@ -15,7 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Whole texts travel to Python in small batches so that long documents fit a worker's memory,
 # and shuffle files go as soon as the job that wrote them ends.
 SESSION_SETTINGS = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 

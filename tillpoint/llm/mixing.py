@@ -118,6 +118,25 @@ def mix_plan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     )
 
 
+def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", seed: int = 7) -> DataFrame:
+    """The mix itself: ``docs`` with a row for each use of a document.
+
+    The last use of a document may hold only its first words.  Rows that share
+    an id are told apart by size only; ids should be unique.
+    """
+    plan = mix_plan(docs, id_column, text_column, source_column, seed).where("taken > 0").select(id_column, "size", "taken").dropDuplicates([id_column, "size"])
+    used = docs.withColumn("_size", word_count(F.col(text_column))).join(
+        plan.select(F.col(id_column).alias("_id"), F.col("size").alias("_planned"), F.col("taken").alias("_taken")),
+        F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_size") == F.col("_planned")),
+    )
+    used = used.withColumn("_before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_taken") - 1, F.col("_size"))))
+    # Each part is a word with the space before it.
+    parts = F.split(F.col(text_column), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])", -1)
+    left = (F.col("_taken") - F.col("_before")).cast("int")
+    text = F.when(left < F.col("_size"), F.array_join(F.slice(parts, F.lit(1), left), "")).otherwise(F.col(text_column))
+    return used.withColumn(text_column, text).select(docs.columns)
+
+
 def source_mix(spark, data_dir):
     """How many words of each document a training mix takes, sources weighing 5, 2, 1 in turn."""
     return mix_plan(read_documents(spark, data_dir))
