@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -11,7 +12,7 @@ from texts import ODD, documents, prose
 def test_matches_direct_scoring(spark, monkeypatch, rarest):
     monkeypatch.setattr(module, "RAREST", rarest)
     rows = [(i, prose(10 + i, i, 60 if i % 2 else 4000).replace("wa", "WA")) for i in range(80)] + [r for r in ODD if r[0] != 905]
-    docs = {i: (t or "").lower().split() for i, t in rows}
+    docs = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for i, t in rows}
     often = Counter(w for words in docs.values() for w in words)
     total = sum(often.values())
     symbols = {i: [w if often[w] * rarest >= total else None for w in words] for i, words in docs.items()}
