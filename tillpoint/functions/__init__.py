@@ -15,7 +15,7 @@ from tillpoint.functions.numeric import (
     safe_corr,
     safe_slope,
 )
-from tillpoint.functions.text import parse_boolean_text, parse_decimal_text, parse_double_text, parse_integer_text
+from tillpoint.functions.text import parse_boolean_text
 
 __all__ = [
     "age_band",
@@ -30,7 +30,4 @@ __all__ = [
     "safe_corr",
     "safe_slope",
     "parse_boolean_text",
-    "parse_decimal_text",
-    "parse_double_text",
-    "parse_integer_text",
 ]

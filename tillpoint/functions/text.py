@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_SHAPE = r"^-?[0-9]+$"
-DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]{0,6})?$"
+INTEGER_SHAPE = r"\A-?[0-9]+\z"
+DECIMAL_SHAPE = r"\A-?[0-9]+(\.[0-9]{0,6})?\z"
 BOOLEAN_VALUES = {"True": True, "False": False, "1": True, "0": False}
 
 
@@ -20,24 +20,6 @@ def blank_to_null(text: Column) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
-def parse_integer_text(text: Column, type_name: str) -> Column:
-    """Optional minus and digits that fit ``type_name`` (``int`` or ``bigint``)."""
-    value = blank_to_null(text)
-    return F.when(value.rlike(INTEGER_SHAPE), value.try_cast(type_name))
-
-
-def parse_decimal_text(text: Column, type_name: str = "decimal(18,6)") -> Column:
-    """Optional minus, digits, optional point and up to six digits, fitting the type."""
-    value = blank_to_null(text)
-    return F.when(value.rlike(DECIMAL_SHAPE), value.try_cast(type_name))
-
-
-def parse_double_text(text: Column) -> Column:
-    """Same shape as a decimal, read as a double."""
-    value = blank_to_null(text)
-    return F.when(value.rlike(DECIMAL_SHAPE), value.try_cast("double"))
-
-
 def parse_boolean_text(text: Column) -> Column:
     """``True``/``1`` and ``False``/``0``; anything else is NULL."""
     value = blank_to_null(text)

@@ -3,7 +3,8 @@
 A data folder holds the raw tables as ``<name>.parquet``: ``sales_data``
 (the snapshot), ``sales_feed`` (drop-file lines) and ``sales_csv_lines``
 (lines of exported CSV files).  The cleaning job runs once per session
-and folder; its stored result is shared by every report job.
+and delivery; its stored result is shared by every report job until the
+folder's files change.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ from tillpoint.operators.cleaning import amount_fences, remove_outliers
 from tillpoint.operators.merge import upsert_feed
 from tillpoint.operators.profiling import duplicate_transaction_ids as _duplicate_ids
 from tillpoint.operators.profiling import raw_quality_profile as _raw_profile
+from tillpoint.operators.spellings import category_spellings, standardize_categories
 from tillpoint.plans import pipeline
-from tillpoint.plans.reports import breakdowns, customers, logistics, overview, pricing, products, trends
+from tillpoint.plans.reports import breakdowns, customers, logistics, overview, pricing, products, returns, trends
+from tillpoint.session import checkpoint_dir
 from tillpoint.sources.csv_lines import load_sales_csv as _load_csv
 from tillpoint.sources.feed import parse_feed as _parse_feed
+from tillpoint.sources.sinks import materialize
 from tillpoint.sources.tables import read_table
 
 _RUNS: dict[tuple, pipeline.CleaningRun] = {}
@@ -33,14 +37,34 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_data")
 
 
-def cleaned_run(spark: SparkSession, data_dir: str, raw: DataFrame | None = None, tag: str = "snapshot", **options) -> pipeline.CleaningRun:
-    """The cleaning run for a folder, computed once per session and options."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), tag, tuple(sorted(options.items())))
+def _delivery(table: DataFrame) -> tuple:
+    """What tells one delivery of a table from the next: its files' names, sizes and times."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
+def cleaned_run(spark: SparkSession, data_dir: str, current: bool = False, **options) -> pipeline.CleaningRun:
+    """The cleaning run for a folder's snapshot, or with ``current`` for the snapshot merged
+    with its drop files; computed once per session, options and delivery."""
+    key = (spark.sparkContext.applicationId, data_dir, current, tuple(sorted(options.items())))
+    tables = ["sales_data"] + ["sales_feed"] * current
+    delivery = [_delivery(read_table(spark, data_dir, name)) for name in tables]
     with _LOCK:
-        if key not in _RUNS:
-            source = raw if raw is not None else raw_sales(spark, data_dir)
-            _RUNS[key] = pipeline.clean_sales(source, **options)
-        return _RUNS[key]
+        if key not in _RUNS or _RUNS[key][0] != delivery:
+            source = upsert_feed_into_snapshot(spark, data_dir) if current else raw_sales(spark, data_dir)
+            _RUNS[key] = delivery, pipeline.clean_sales(source, **options)
+        return _RUNS[key][1]
+
+
+def _job_folder(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where a job keeps its tables for a data folder; a rerun replaces them."""
+    base = checkpoint_dir(spark)
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return base and f"{base}/tillpoint/{name}/{os.path.basename(data_dir.rstrip('/'))}-{digest}"
+
+
+def _stored(spark: SparkSession, data_dir: str, name: str, table: DataFrame) -> DataFrame:
+    return materialize(table, name, _job_folder(spark, data_dir, name))
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,31 +129,47 @@ def duplicate_transaction_ids(spark, data_dir):
 # ------------------------------------------------------------------ ingestion jobs
 
 def load_sales_csv(spark, data_dir):
-    return _load_csv(read_table(spark, data_dir, "sales_csv_lines")).rows
+    """Store the typed data lines of the CSV exports, and beside them the lines that don't fit."""
+    csv_quarantine(spark, data_dir)
+    return _stored(spark, data_dir, "csv-rows", _load_csv(read_table(spark, data_dir, "sales_csv_lines")).rows)
 
 
 def parse_feed(spark, data_dir):
-    return _parse_feed(read_table(spark, data_dir, "sales_feed")).rows
+    """Store the typed drop-file lines, and beside them the lines that fail typing."""
+    feed_quarantine(spark, data_dir)
+    return _stored(spark, data_dir, "feed-rows", _parse_feed(read_table(spark, data_dir, "sales_feed")).rows)
 
 
 def feed_quarantine(spark, data_dir):
     """Feed lines that failed typing, with the fields that failed."""
-    return _parse_feed(read_table(spark, data_dir, "sales_feed")).quarantine
+    return _stored(spark, data_dir, "feed-quarantine", _parse_feed(read_table(spark, data_dir, "sales_feed")).quarantine)
 
 
 def csv_quarantine(spark, data_dir):
     """Non-empty CSV lines that are not valid data lines, with their text and the reason."""
-    return _load_csv(read_table(spark, data_dir, "sales_csv_lines")).quarantine
+    return _stored(spark, data_dir, "csv-quarantine", _load_csv(read_table(spark, data_dir, "sales_csv_lines")).quarantine)
 
 
 def upsert_feed_into_snapshot(spark, data_dir):
+    """Store the snapshot with the latest version of every transaction in the drop files."""
     feed = _parse_feed(read_table(spark, data_dir, "sales_feed")).rows
-    return upsert_feed(raw_sales(spark, data_dir), feed)
+    return _stored(spark, data_dir, "current-sales", upsert_feed(raw_sales(spark, data_dir), feed))
 
 
 def clean_current_sales(spark, data_dir):
-    merged = upsert_feed_into_snapshot(spark, data_dir)
-    return cleaned_run(spark, data_dir, raw=merged, tag="current").table
+    return cleaned_run(spark, data_dir, current=True).table
+
+
+def clean_standardized_sales(spark, data_dir):
+    """The cleaning job over categories in one spelling each; the spellings are stored, too."""
+    raw = raw_sales(spark, data_dir)
+    spellings = _stored(spark, data_dir, "category-spellings", category_spellings(raw))
+    return pipeline.clean_sales(standardize_categories(raw, spellings)).table
+
+
+def revenue_restatement(spark, data_dir):
+    """Per month, how corrections and late lines change the revenue reported from the snapshot."""
+    return trends.revenue_restatement(cleaned(spark, data_dir), clean_current_sales(spark, data_dir))
 
 
 # ------------------------------------------------------------------ reports
@@ -180,6 +220,9 @@ discount_cannibalization = _report(pricing.discount_cannibalization)
 sales_by_discount_range = _report(pricing.sales_by_discount_range)
 net_revenue_by_discount_tier = _report(pricing.net_revenue_by_discount_tier)
 price_elasticity_by_product = _report(pricing.price_elasticity_by_product)
+price_elasticity_by_region = _report(pricing.price_elasticity_by_region)
+best_discount_by_product = _report(pricing.best_discount_by_product)
+refund_impact = _report(returns.refund_impact)
 top_customers = _report(customers.top_customers)
 top_customers_modal_preferences = _report(customers.top_customers_modal_preferences)
 churned_customers = _report(customers.churned_customers)
@@ -213,14 +256,11 @@ def basket_association_rules(spark, data_dir):
 def sales_report_run(spark, data_dir):
     """Write the cleaned table and all standard reports under the checkpoint folder; the manifest."""
     from tillpoint.plans.report_run import run_reports
-    from tillpoint.session import checkpoint_dir
 
-    base = checkpoint_dir(spark)
-    if not base:
+    output = _job_folder(spark, data_dir, "reports")
+    if not output:
         raise RuntimeError("spark.checkpoint.dir is not set")
-    folder = os.path.abspath(data_dir)
-    output = f"{base}/tillpoint/reports/{os.path.basename(folder)}-{hashlib.sha1(folder.encode()).hexdigest()[:10]}"
-    return run_reports(raw_sales(spark, data_dir), output, cleaned=cleaned(spark, data_dir))
+    return run_reports(raw_sales(spark, data_dir), output)
 
 
 def churn_propensity_model(spark, data_dir):

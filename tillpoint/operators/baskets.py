@@ -4,9 +4,10 @@ Rows are first collapsed to one row per (basket, product) with its row
 count, so repeated lines never multiply the work.  The self-join that
 forms product pairs is keyed by basket; a basket with many distinct
 products would put all of its pairs in one task, so such baskets are
-salted: one side is spread over ``salts`` buckets by product hash and the
-other side is copied to each bucket, which splits that basket's pairs
-over ``salts`` tasks while every pair is still formed exactly once.
+salted: one side is spread over buckets by product hash and the other side is
+copied to each bucket, which splits that basket's pairs over as many tasks
+while every pair is still formed exactly once.  The number of buckets is the
+number of products over ``SALT_PRODUCTS``, rounded up, for every basket.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+SALT_PRODUCTS = 64
+
+
 def basket_items(df: DataFrame, basket: str, product: str = "ProductName") -> DataFrame:
     """One row per (basket, product) with ``lines`` = rows of that product in the basket.
 
@@ -28,30 +32,27 @@ def basket_items(df: DataFrame, basket: str, product: str = "ProductName") -> Da
     )
 
 
-def ordered_pairs(items: DataFrame, hot_products: int = 64, salts: int = 16) -> DataFrame:
+def ordered_pairs(items: DataFrame, salt_products: int = SALT_PRODUCTS) -> DataFrame:
     """Every ordered pair of different products sharing a basket.
 
-    Output: ``basket, product_a, product_b, lines_a, lines_b``.  Baskets
-    holding more than ``hot_products`` distinct products are salted.
+    Output: ``basket, product_a, product_b, lines_a, lines_b``.  Baskets of a
+    single product have no pairs and are left out of the join.
     """
     # A basket's window holds one row per distinct product it contains, however
     # many lines it has, and both sides of the self-join share this one plan.
-    sized = items.withColumn("_hot", F.count(F.lit(1)).over(Window.partitionBy("basket")) > hot_products)
+    products = F.count(F.lit(1)).over(Window.partitionBy("basket"))
+    sized = items.withColumn("_products", products).where("_products > 1").withColumn("_salts", F.ceil(F.col("_products") / salt_products).cast("long"))
     left = sized.select(
         "basket",
         F.col("product").alias("product_a"),
         F.col("lines").alias("lines_a"),
-        F.when(F.col("_hot"), F.pmod(F.xxhash64("product"), F.lit(salts))).otherwise(F.lit(0)).alias("_salt"),
+        F.pmod(F.xxhash64("product"), F.col("_salts")).alias("_salt"),
     )
     right = sized.select(
         "basket",
         F.col("product").alias("product_b"),
         F.col("lines").alias("lines_b"),
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
-                F.array(F.lit(0).cast("long"))
-            )
-        ).alias("_salt"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1)).alias("_salt"),
     )
     return (
         left.join(right, ["basket", "_salt"])

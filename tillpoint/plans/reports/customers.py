@@ -250,15 +250,6 @@ def customer_profile(df: DataFrame) -> DataFrame:
 
 
 
-# RFM segment labels, tested in this order on the 1-5 scores.
-RFM_SEGMENTS = [
-    ("Champions", "R >= 4 and F >= 4 and M >= 4"),
-    ("Loyal Customers", "F >= 4"),
-    ("At Risk", "R <= 2 and F >= 3"),
-    ("Hibernating", "R <= 2"),
-    ("Recent Customers", "R >= 4"),
-    ("Needs Attention", "otherwise"),
-]
 RFM_CUTS = [0.2, 0.4, 0.6, 0.8]
 
 

@@ -57,6 +57,27 @@ def customer_cohort_retention(df: DataFrame) -> DataFrame:
     )
 
 
+def revenue_restatement(reported: DataFrame, current: DataFrame) -> DataFrame:
+    """Per month, revenue and transactions of two cleaned tables and the change between them.
+
+    Rows without a date share one row with a NULL month.
+    """
+    both = reported.select("TransactionDate", "TransactionAmount", F.lit(False).alias("now")).unionByName(
+        current.select("TransactionDate", "TransactionAmount", F.lit(True).alias("now"))
+    )
+
+    def total(now: bool):
+        return F.coalesce(F.sum(F.when(F.col("now") == now, F.col("TransactionAmount"))), F.lit(0)).cast("decimal(20,2)")
+
+    return both.groupBy(F.trunc("TransactionDate", "month").alias("Month")).agg(
+        total(False).alias("Reported_Revenue"),
+        total(True).alias("Current_Revenue"),
+        (total(True) - total(False)).cast("decimal(20,2)").alias("Revenue_Change"),
+        F.count_if(~F.col("now")).alias("Reported_Transactions"),
+        F.count_if("now").alias("Current_Transactions"),
+    )
+
+
 # ---- Reference SQL (DuckDB) over the clean_sales CTE.
 
 MONTHLY_SALES_SQL = f"""

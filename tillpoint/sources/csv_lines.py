@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from tillpoint.schema import RAW_COLUMNS
 from tillpoint.sources.text_fields import problem_reason, split_on_problems, type_text_fields
 
-# One CSV field after its comma: a quoted run (with "" for a quote inside) or any text
-# up to the next comma.  Lines get a leading comma, so every field has one and no
-# match is empty.  Matching is linear in the line.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: text up to the next comma outside double quotes.  Lines
+# get a leading comma, so every field has one and no match is empty.  Nothing is tried
+# twice, so fields may have any length.
+CSV_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+# A field that is one quoted run, with "" for a quote inside.
+QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"\z'
 
 
 @dataclass
@@ -30,8 +32,8 @@ class LoadResult:
 
 def unquote(field):
     """A field wrapped in double quotes loses them, and ``""`` inside becomes ``"``."""
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
-    return F.when(quoted, F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')).otherwise(field)
+    inside = F.regexp_replace(F.regexp_extract(field, QUOTED_FIELD, 1), '""', '"')
+    return F.when(field.rlike(QUOTED_FIELD), inside).otherwise(field)
 
 
 def load_sales_csv(lines: DataFrame) -> LoadResult:

@@ -57,11 +57,11 @@ def export_reports(reports: dict[str, DataFrame], path: str, format: str = "parq
         target = f"{base}/{name}"
         writer = report.write.mode("overwrite").format(format)
         if format == "csv":
-            writer = writer.option("header", True)
+            writer = writer.option("header", True).option("escape", '"')
         writer.save(target)
         reader = spark.read.format(format)
         if format == "csv":
-            reader = reader.option("header", True)
+            reader = reader.option("header", True).option("escape", '"')
         return name, reader.load(target).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

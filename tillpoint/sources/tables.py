@@ -28,6 +28,7 @@ def read_sales(spark: SparkSession, path: str, format: str = "parquet") -> DataF
             spark.read.schema(RAW_SCHEMA)
             .option("header", True)
             .option("mode", "PERMISSIVE")
+            .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)

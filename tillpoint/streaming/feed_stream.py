@@ -68,7 +68,8 @@ VERSION_SCHEMA = T.StructType(
 
 # Lines as the stateful steps see them: an arrival key that sorts as text,
 # and the line's values (or whole version) as JSON.
-_JSON = {"ignoreNullFields": "false"}
+# Versions travel as JSON; arrival times keep their microseconds.
+_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def _arrival():
@@ -162,7 +163,7 @@ class ChangeWriter:
         self.tables = tables
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        versions = changes.select("sign", F.from_json("version", VERSION_SCHEMA).alias("v")).select("sign", "v.*")
+        versions = changes.select("sign", F.from_json("version", VERSION_SCHEMA, _JSON).alias("v")).select("sign", "v.*")
         versions = versions.persist()
         try:
             versions.filter(F.col("sign") == 1).select(*FEED_KEY_COLUMNS, *RAW_COLUMNS).write.mode("overwrite").parquet(
