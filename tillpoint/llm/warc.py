@@ -31,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAGIC = b"\x1f\x8b\x08"
 RANGE = 32_000_000  # bytes of an archive per task
 STEP = 1_000_000  # bytes read at a time
+LEVEL = 4  # of compression: much faster than the default for a few per cent more bytes
 LEAST_REVISIT = 1000  # bytes from which an equal payload is stored once
 
 RECORD = "record_id string, record_type string, target_uri string, refers_to string, payload_length long, payload_digest string, payload binary"
@@ -95,7 +96,7 @@ def _member(row: dict) -> bytes:
         fields["WARC-Refers-To"] = f"<urn:record:{row['refers_to']}>"
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     header = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
-    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    packer = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
     return packer.compress(header.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
@@ -112,7 +113,8 @@ def read_warc(files: DataFrame, range_bytes: int = RANGE) -> DataFrame:
     Other record types come with their whole block as payload.
     """
     starts = F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("bigint"))
-    ranges = files.select("file", F.explode(starts).alias("start")).repartition(F.col("file"), F.col("start"))
+    ranges = files.select("file", F.explode(starts).alias("start"))
+    ranges = ranges.repartition(max(1, ranges.count()), "file", "start")  # a number, or small ranges would share a task
 
     def read(batches):
         for batch in batches:
