@@ -92,7 +92,7 @@ def test_materialize_and_export_round_trip(spark):
 def test_read_sales_csv_round_trip(spark):
     df = raw_rows(spark, [{"ProductName": 'Bundle, "Deluxe"', "DiscountPercent": "12.5"}, {"CustomerAge": 29.6, "IsPromotional": True}])
     folder = tempfile.mkdtemp(prefix="tillpoint-csv-") + "/sales"
-    df.write.option("header", True).csv(folder)
+    df.write.option("header", True).option("escape", "\"").csv(folder)  # quotes doubled, as exports have them
     back = read_sales(spark, folder, format="csv")
     assert back.columns == RAW_COLUMNS
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
