@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillpoint.llm.common import WORD, bind, read_documents
 from tillpoint.sources.sinks import materialize
 
-MIN_WORDS = 20  # in a document, and in what is left of it
+MIN_WORDS = 20  # in a document
 REPEAT_WINDOW = 8  # words
 MAX_REPEATED = 30  # percent of the words in repeated windows
 MAX_DOCUMENTS = 20  # of one host that may share a line
@@ -110,7 +110,7 @@ def judge_lines(docs: DataFrame, **columns) -> DataFrame:
         .join(shared, "id", "left")
         .withColumn("shared_words", F.coalesce("shared_words", F.lit(0)))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (left >= MIN_WORDS) & (100 * left >= MIN_LEFT * F.col("n_words")))
+        .withColumn("kept", ~failed & (100 * left >= MIN_LEFT * F.col("n_words")))
     )
 
 
