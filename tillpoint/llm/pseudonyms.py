@@ -50,8 +50,8 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
         return F.array_join(F.zip_with(F.split(text, ANY, -1), names, lambda gap, name: F.concat(gap, name)), "")
 
     found = bind(F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)), lambda found: F.when(F.size(found) > 0, rebuilt(found)).otherwise(text))
-    # Every kind of value has a digit or an = sign or an @; most texts are done here.
-    return docs.withColumn(text_column, F.when(text.rlike("[0-9@=]"), found).otherwise(text))
+    # Values have a digit, an = sign or an @, but for keys, which may be all letters; most texts are done here.
+    return docs.withColumn(text_column, F.when(text.rlike("[0-9@=]|AKIA|[a-f]{40}"), found).otherwise(text))
 
 
 def pseudonym(value: Column, key: str) -> Column:
