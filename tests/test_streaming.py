@@ -81,4 +81,4 @@ def test_stream_restart_matches_batch(spark):
 
     quarantined = {(r.file_name, r.line_no): r.reason for r in read_quarantine(spark, tables).collect()}
     assert set(quarantined) == {("d1", 4), ("d3", 30)}
-    assert "TransactionAmount" in quarantined[("d3", 30)]
+    assert quarantined[("d3", 30)] == "TransactionAmount"

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.operators.cleaning import amount_fences, remove_outliers
+from tillpoint.operators.history import transaction_history as _history
 from tillpoint.operators.merge import upsert_feed
 from tillpoint.operators.profiling import duplicate_transaction_ids as _duplicate_ids
 from tillpoint.operators.profiling import raw_quality_profile as _raw_profile
 from tillpoint.operators.spellings import category_spellings, standardize_categories
 from tillpoint.plans import pipeline
-from tillpoint.plans.reports import breakdowns, customers, logistics, overview, pricing, products, returns, trends
+from tillpoint.plans.reports import breakdowns, cube, customers, logistics, overview, pricing, products, returns, trends
 from tillpoint.session import checkpoint_dir
 from tillpoint.sources.csv_lines import load_sales_csv as _load_csv
 from tillpoint.sources.feed import parse_feed as _parse_feed
@@ -156,6 +157,12 @@ def upsert_feed_into_snapshot(spark, data_dir):
     return _stored(spark, data_dir, "current-sales", upsert_feed(raw_sales(spark, data_dir), feed))
 
 
+def transaction_history(spark, data_dir):
+    """Store every version of every transaction, from the snapshot to the latest correction."""
+    feed = _parse_feed(read_table(spark, data_dir, "sales_feed")).rows
+    return _stored(spark, data_dir, "transaction-history", _history(raw_sales(spark, data_dir), feed))
+
+
 def clean_current_sales(spark, data_dir):
     return cleaned_run(spark, data_dir, current=True).table
 
@@ -253,6 +260,11 @@ def basket_association_rules(spark, data_dir):
     return products.basket_association_rules(type_sales(spark, data_dir))
 
 
+def sales_cube(spark, data_dir):
+    """Store sales at every level of detail as one table for dashboards."""
+    return _stored(spark, data_dir, "sales-cube", cube.sales_cube(cleaned(spark, data_dir)))
+
+
 def sales_report_run(spark, data_dir):
     """Write the cleaned table and all standard reports under the checkpoint folder; the manifest."""
     from tillpoint.plans.report_run import run_reports

@@ -8,12 +8,12 @@ run both sides on the same tables and compare the results.
 
 from __future__ import annotations
 
-from tillpoint.operators import profiling
+from tillpoint.operators import history, profiling
 from tillpoint.plans import pipeline
 from tillpoint.sources import feed
-from tillpoint.plans.reports import breakdowns, customers, logistics, overview, pricing, products, trends
+from tillpoint.plans.reports import breakdowns, cube, customers, logistics, overview, pricing, products, trends
 
-REPORT_MODULES = [overview, breakdowns, logistics, pricing, customers, products, trends]
+REPORT_MODULES = [overview, breakdowns, logistics, pricing, customers, products, trends, cube]
 
 
 def _constants(module) -> dict[str, str]:
@@ -37,6 +37,7 @@ def reference_sql() -> dict[str, str]:
         "upsert_feed_into_snapshot": pipeline.UPSERT_FEED_INTO_SNAPSHOT_SQL,
         "clean_current_sales": pipeline.CLEAN_CURRENT_SALES_SQL,
         "parse_feed": feed.PARSE_FEED_SQL,
+        "transaction_history": history.TRANSACTION_HISTORY_SQL,
         "raw_quality_profile": profiling.RAW_QUALITY_PROFILE_SQL,
         "duplicate_transaction_ids": profiling.DUPLICATE_TRANSACTION_IDS_SQL,
     }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.schema import FEED_KEY_COLUMNS, RAW_COLUMNS
-from tillpoint.sources.text_fields import problem_reason, split_on_problems, type_text_fields
+from tillpoint.sources.text_fields import split_on_problems, type_text_fields
 
 
 @dataclass
@@ -18,7 +18,7 @@ class FeedParse:
 
 
 def parse_feed(feed: DataFrame) -> FeedParse:
-    """Valid feed lines typed into the raw schema, and the rest with a reason.
+    """Valid feed lines typed into the raw schema, and the rest with the names of the failing columns.
 
     A line is valid when its TransactionID parses to a value and every
     other non-empty number or boolean parses.  Re-sent and repeated lines
@@ -26,9 +26,7 @@ def parse_feed(feed: DataFrame) -> FeedParse:
     """
     good, bad = split_on_problems(type_text_fields(feed, require_id=True))
     good = good.select(*FEED_KEY_COLUMNS, *RAW_COLUMNS)
-    bad = bad.select(
-        *FEED_KEY_COLUMNS, problem_reason(F.col("_problems")).alias("reason")
-    )
+    bad = bad.select(*FEED_KEY_COLUMNS, F.array_join("_problems", ", ").alias("reason"))
     return FeedParse(good, bad)
 
 
