@@ -34,6 +34,8 @@ QUERIES = 256  # searched for at a time
 # Two neighbours differ in a direction that is as good as random, so along one line they
 # are seldom further apart than this many times their distance over the root of the dimensions.
 SPREAD = 4.0
+# What a vector is to the list it is sent to: stored there, searching its own list, or searching another one.
+MEMBER, NEIGHBOUR, VISITOR = 0, 1, 2
 
 
 @dataclass
@@ -52,18 +54,25 @@ class Index:
         return lists, codes, np.sqrt(((parts - coded) ** 2).sum(axis=(0, 2)))
 
     def probes(self, vectors: np.ndarray, lists: np.ndarray, cosine: float) -> np.ndarray:
-        """Which lists may hold a neighbour of each vector, as a matrix of flags."""
+        """Which lists each vector searches for neighbours, as a matrix of flags.
+
+        Of two vectors in different lists one searches the other's, so each pair
+        is compared once; who does so alternates, to spread the work.
+        """
         slack = SPREAD * math.sqrt((2 - 2 * cosine) / vectors.shape[1])
         squares = (self.centres**2).sum(axis=1)
         products = self.centres @ self.centres.T
         apart = np.sqrt(np.maximum(squares[:, None] + squares - 2 * products, 0))
         nearness = vectors @ self.centres.T - squares / 2
         behind = nearness[np.arange(len(vectors)), lists][:, None] - nearness
-        return behind <= slack * apart[lists] + 1e-9
+        number = np.arange(len(self.centres))
+        turn = (number[:, None] < number) == ((number[:, None] + number) % 2 == 0)
+        np.fill_diagonal(turn, True)
+        return (behind <= slack * apart[lists] + 1e-9) & turn[lists]
 
     def tables(self, vectors: np.ndarray) -> np.ndarray:
-        """Products of each vector's parts with every code: subspaces x vectors x codes."""
-        return np.einsum("sqd,scd->sqc", self._parts(vectors), self.codes)
+        """Products of each vector's parts with every code: subspaces x codes x vectors."""
+        return self.codes.astype(np.float32) @ self._parts(vectors.astype(np.float32)).transpose(0, 2, 1)
 
     def _parts(self, vectors: np.ndarray) -> np.ndarray:
         width = self.codes.shape[2]
@@ -125,7 +134,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_
     coded = materialize(classes.mapInArrow(_encoder(held), "class_id long, copies long, vector array<double>, list int, codes binary, error double"), "vector-codes")
     sizes = {r["list"]: r["count"] for r in coded.groupBy("list").count().collect()}  # at most MOST_LISTS rows
     blocks = np.array([-(-sizes.get(i, 0) // BLOCK) for i in range(len(index.centres))])
-    placed = coded.mapInArrow(_sender(held, blocks, cosine), "list int, block int, member boolean, class_id long, copies long, vector array<double>, codes binary, error double")
+    placed = coded.mapInArrow(_sender(held, blocks, cosine), "list int, block int, role int, class_id long, copies long, vector array<double>, codes binary, error double")
     found = placed.groupBy("list", "block").applyInArrow(_searcher(held, cosine), "class_id long, links long, other long")
     found = materialize(found, "vector-links")
     counts = found.groupBy("class_id").agg(F.sum("links").alias("links"))
@@ -165,7 +174,7 @@ def _encoder(held):
 
 
 def _sender(held, blocks: np.ndarray, cosine: float):
-    """Each vector once as a member of its list, and as a query to every block of the lists it probes."""
+    """Each vector once as a member of its list, and as a query to every block of the lists it searches."""
 
     def send(batches):
         for batch in batches:
@@ -177,13 +186,14 @@ def _sender(held, blocks: np.ndarray, cosine: float):
             rows, probed = np.repeat(rows, times), np.repeat(probed, times)
             block = np.arange(len(rows)) - np.repeat(np.cumsum(times) - times, times)
             own = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % blocks[lists]
-            for take, where, part, member in ((np.arange(len(lists)), lists, own, True), (rows, probed, block, False)):
+            asks = np.where(probed == lists[rows], NEIGHBOUR, VISITOR)
+            for take, where, part, role in ((np.arange(len(lists)), lists, own, np.full(len(lists), MEMBER)), (rows, probed, block, asks)):
                 for i in range(0, len(take), 20_000):
                     some = batch.take(pa.array(take[i : i + 20_000]))
-                    placed = [pa.array(x[i : i + 20_000].astype(np.int32)) for x in (where, part)]
+                    placed = [pa.array(x[i : i + 20_000].astype(np.int32)) for x in (where, part, role)]
                     yield pa.RecordBatch.from_arrays(
-                        [*placed, pa.array(np.full(some.num_rows, member)), *(some.column(n) for n in ("class_id", "copies", "vector", "codes", "error"))],
-                        ["list", "block", "member", "class_id", "copies", "vector", "codes", "error"],
+                        [*placed, *(some.column(n) for n in ("class_id", "copies", "vector", "codes", "error"))],
+                        ["list", "block", "role", "class_id", "copies", "vector", "codes", "error"],
                     )
 
     return send
@@ -192,25 +202,27 @@ def _sender(held, blocks: np.ndarray, cosine: float):
 def _searcher(held, cosine: float):
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        member = np.asarray(table.column("member"))
+        role = np.asarray(table.column("role"))
         ids, copies, errors = (np.asarray(table.column(n)) for n in ("class_id", "copies", "error"))
         vectors = _unit(_matrix(table.column("vector").combine_chunks()))
-        targets, queries = np.flatnonzero(member), np.flatnonzero(~member)
+        targets, queries = np.flatnonzero(role == MEMBER), np.flatnonzero(role != MEMBER)
         out: list[tuple[int, int, int | None]] = []
         if len(targets) and len(queries):
             index = held.value
             codes = np.frombuffer(b"".join(table.column("codes").take(pa.array(targets)).to_pylist()), np.uint8).reshape(len(targets), -1)
             centre = index.centres[table.column("list")[0].as_py()]
             heads = np.arange(len(targets))  # of the groups known to hang together
+            visits = np.zeros(len(targets), np.int64)  # links with vectors of other lists
             for i in range(0, len(queries), QUERIES):
                 rows = queries[i : i + QUERIES]
-                near = (vectors[rows] @ centre)[:, None] + errors[targets]
-                for table_of_part, code in zip(index.tables(vectors[rows]), codes.T):
-                    near += table_of_part[:, code]
-                near = near >= cosine - 1e-9
+                near = (errors[targets][:, None] + vectors[rows] @ centre).astype(np.float32)
+                for products, code in zip(index.tables(vectors[rows]), codes.T):
+                    near += products[code]
+                near = (near >= cosine - 1e-5).T
                 some, few = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
                 exact = (vectors[rows[some]] @ vectors[targets[few]].T >= cosine) & near[np.ix_(some, few)]
                 exact &= ids[rows[some]][:, None] != ids[targets[few]]
+                visits[few] += (copies[rows[some]] * (role[rows[some]] == VISITOR)) @ exact
                 for row, linked in zip(rows[some], exact):
                     if linked.any():
                         own = few[linked]
@@ -218,6 +230,7 @@ def _searcher(held, cosine: float):
                         heads[np.isin(heads, groups)] = groups[0]
                         out.append((ids[row], int(copies[targets[own]].sum()), ids[targets[groups[0]]]))
                         out += [(ids[row], 0, ids[targets[g]]) for g in groups[1:]]
+            out += [(ids[targets[i]], int(visits[i]), ids[targets[i]]) for i in np.flatnonzero(visits)]
         return pa.table({n: pa.array([x[i] for x in out], pa.int64()) for i, n in enumerate(("class_id", "links", "other"))})
 
     return search
