@@ -24,10 +24,10 @@ for _module in (sys.modules[__name__], common):
     cloudpickle.register_pickle_by_value(_module)
 
 BACKOFF = 0.4
-# Words rarer than one in this many share one symbol, so at most this many words
-# have a symbol of their own, however large the corpus is.
-RAREST = 2**17
-RARE, START = 0, 1  # symbols of rare words and of a document's start
+# Every task holds the counts of words at least as frequent as one in this many; those
+# of rarer words are joined by shuffles, where none of them has many rows.
+FREQUENT = 2**17
+START = 0  # stands for a document's start as the word before the first
 
 
 def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -38,59 +38,61 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Rows that share an id are scored as one document.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    words = source.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = materialize(words, "word-counts")
+    words = source.mapInArrow(_count_words, "word long, n long, n_first long")
+    words = materialize(words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_first").alias("n_first")), "word-counts")
     total = words.agg(F.sum("n")).first()[0] or 0
-    common_words = np.sort(np.asarray(words.where(F.col("n") * RAREST >= total).select("word").toArrow().column("word")))  # at most RAREST
-    held = docs.sparkSession.sparkContext.broadcast(common_words)
-    pairs = materialize(source.mapInArrow(_pairs(held), "id long, first int, second int, n int"), "word-pairs")
-    counts = materialize(pairs.groupBy("first", "second").agg(F.sum("n").alias("seen")), "pair-counts")
-    before = counts.groupBy("first").agg(F.sum("seen").alias("seen_first"))
-    after = counts.groupBy("second").agg(F.sum("seen").alias("seen_second"))
-    # One row per symbol: their number is bounded by RAREST.
-    model = counts.join(F.broadcast(before), "first").join(F.broadcast(after), "second")
+    # Pairs are made twice from the texts, which takes less disk than storing them.
+    pairs = source.mapInArrow(_pairs, "id long, first long, second long, n int")
+    pair = F.xxhash64("first", "second").alias("pair")
+    counts = pairs.groupBy("first", "second").agg(F.sum("n").alias("seen"), (F.count("*") > 1).alias("shared"))
+    # A pair of several documents needs the count of its first word, any other pair that of its second.
+    counts = counts.select(pair, "seen", "shared", F.when(F.col("shared"), F.col("first")).otherwise(F.col("second")).alias("word"))
+    counts = materialize(counts, "pair-counts")
+    frequent = F.greatest("n", "n_first") * FREQUENT >= total
+    held = F.broadcast(words.where(frequent))  # at most 2 * FREQUENT
+    rare = counts.join(held, "word", "left_anti").join(words.where(~frequent), "word")
+    model = counts.join(held, "word").unionByName(rare)
+    model = model.select("pair", "seen", F.when(F.col("shared"), F.col("n_first")).otherwise(F.col("n")).alias("often"))
     elsewhere = F.col("seen") - F.col("n")
-    value = F.when(elsewhere > 0, elsewhere / F.col("seen_first")).otherwise(F.lit(BACKOFF / max(total, 1)) * F.col("seen_second"))
-    scored = pairs.join(model, ["first", "second"]).groupBy("id").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.log(value)).alias("sum"))
+    value = F.when(elsewhere > 0, elsewhere / F.col("often")).otherwise(F.lit(BACKOFF / max(total, 1)) * F.col("often"))
+    scored = pairs.select("id", pair, "n").join(model, "pair").groupBy("id").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.log(value)).alias("sum"))
     return source.select("id").join(scored, "id", "left").select(
         F.col("id").alias(id_column), F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("sum") / F.col("n_words")).alias("score")
     )
 
 
 def _count_words(batches):
+    """How often each word occurs, and how often another word follows it."""
     for batch in batches:
-        _, codes, vocabulary = split_words(batch.column("text"), lower=True)
-        yield pa.RecordBatch.from_arrays([pa.array(hash_strings(vocabulary).astype(np.int64)), pa.array(np.bincount(codes, minlength=len(vocabulary)), pa.int64())], ["word", "n"])
-
-
-def _pairs(held):
-    """Each document's distinct pairs of neighbouring symbols with their number."""
-
-    def pair_up(batches):
-        for batch in batches:
-            offsets, codes, vocabulary = split_words(batch.column("text"), lower=True)
-            known = held.value
-            hashes = hash_strings(vocabulary).astype(np.int64)
-            places = np.searchsorted(known, hashes)
-            found = np.append(known, 0)[places] == hashes if len(known) else np.zeros(len(hashes), bool)
-            symbols = np.where(found & (places < len(known)), places + 2, RARE)[codes]
-            previous = np.empty_like(symbols)
-            previous[1:] = symbols[:-1]
-            previous[offsets[:-1][np.diff(offsets) > 0]] = START
-            pairs = previous << 32 | symbols
-            rows, keys, numbers = [], [], []
-            for row, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
-                own, times = np.unique(pairs[start:end], return_counts=True)
-                rows.append(np.full(len(own), row))
-                keys.append(own)
-                numbers.append(times)
-            if rows:
-                keys = np.concatenate(keys)
-                columns = [batch.column("id").take(pa.array(np.concatenate(rows))).cast(pa.int64())]
-                columns += [pa.array(x.astype(np.int32)) for x in (keys >> 32, keys & 0xFFFFFFFF, np.concatenate(numbers))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "first", "second", "n"])
-
-    return pair_up
+        offsets, codes, vocabulary = split_words(batch.column("text"), lower=True)
+        filled = np.diff(offsets) > 0
+        n = np.bincount(codes, minlength=len(vocabulary))
+        n_first = n - np.bincount(codes[offsets[1:][filled] - 1], minlength=len(vocabulary))
+        columns = np.append(hash_strings(vocabulary).astype(np.int64), START), np.append(n, 0), np.append(n_first, filled.sum())
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["word", "n", "n_first"])
+
+
+def _pairs(batches):
+    """Each document's distinct pairs of neighbouring words with their number."""
+    for batch in batches:
+        offsets, codes, vocabulary = split_words(batch.column("text"), lower=True)
+        hashes = np.append(hash_strings(vocabulary).astype(np.int64), START)
+        codes = codes.astype(np.int64)
+        previous = np.empty_like(codes)
+        previous[1:] = codes[:-1]
+        previous[offsets[:-1][np.diff(offsets) > 0]] = len(vocabulary)
+        pairs = previous << 32 | codes
+        rows, keys, numbers = [], [], []
+        for row, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
+            own, times = np.unique(pairs[start:end], return_counts=True)
+            rows.append(np.full(len(own), row))
+            keys.append(own)
+            numbers.append(times)
+        if rows:
+            keys = np.concatenate(keys)
+            columns = [batch.column("id").take(pa.array(np.concatenate(rows))).cast(pa.int64())]
+            columns += [pa.array(hashes[keys >> 32]), pa.array(hashes[keys & 0xFFFFFFFF]), pa.array(np.concatenate(numbers).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "first", "second", "n"])
 
 
 def language_scores(spark, data_dir):
