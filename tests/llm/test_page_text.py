@@ -16,6 +16,10 @@ PAGES = [
     ("&copy; &amp;lt; &am 1 < 2 > 0 &#8364;", "© &lt; &am 1 < 2 > 0 €"),
     ("<p>a</div></b></p>b<nosuch>c</nosuch>", "a\n\nbc"),
     ("<dl><dt>t<dd>d<dt>u</dl>", "t\nd\nu"),
+    ("<html><head><title>T</title><body><p>Hello", "Hello"),
+    ("<head><meta charset=utf-8><title>T</title>\n<link rel=a><h1>Head</h1>text", "Head\n\ntext"),
+    ("<head><style>p{}</style><template><p>no</p></template> plain <b>text</b>", "plain text"),
+    ("<html><head> <title>T</title> </head> <body>x", "x"),
     ("", ""),
     ("   \n ", ""),
     ("<a title='x > y' href=\"/q\">link</a", "link</a"),

@@ -31,6 +31,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 # Their content is text, up to their own end tag.
 RAW = set("script style textarea title xmp iframe noembed noframes noscript".split())
 HIDDEN = set("head script style template noscript iframe noembed noframes title audio video canvas object datalist".split())
+# What can stand in a head; anything else ends it.
+IN_HEAD = set("html head base basefont bgsound link meta title noscript noframes style script template".split())
 # Blocks with an empty line around them, and other blocks.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure fieldset".split())
 BLOCKS = SPACED | set(
@@ -112,6 +114,8 @@ class _Layout:
         self.lists: list[int | None] = []  # next number, None for bullets
 
     def start(self, name: str, attributes: str) -> None:
+        if name not in IN_HEAD:
+            self._end_head()
         if name in BLOCKS and self.open["p"]:
             self._close({"p"}, {"table", "button"})
         if name in IMPLIED:
@@ -155,6 +159,8 @@ class _Layout:
             self._close({name}, {"table"} - {name} if name not in ("body", "html") else set())
 
     def text(self, text: str) -> None:
+        if self.hidden and SPACE.sub("", text):
+            self._end_head()
         if not self.hidden:
             self.flow.text(html.unescape(text), self.kept > 0)
 
@@ -164,6 +170,10 @@ class _Layout:
         self.flow.end_line()
         return "\n".join(self.flow.lines)
 
+    def _end_head(self) -> None:
+        if self.stack and self.stack[-1][0] == "head":
+            self._pop()
+
     def _close(self, names: set[str], barriers: set[str]) -> None:
         """Close elements up to the outermost one of ``names`` inside the nearest barrier."""
         if not any(self.open[n] for n in names):
