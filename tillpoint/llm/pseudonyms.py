@@ -27,11 +27,24 @@ SECRET_KEY = r"[0-9a-f]{40}"
 ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
-PHONE = r"(?:\+1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}"
+PHONE = r"(?:\+1[ .-]?|1[ .-])?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
-KINDS = (EMAIL, ACCESS_KEY, PASSWORD, SECRET_KEY, ADDRESS, DATE, SOCIAL, PHONE, CARD)
-# Values stand on their own: no letter, digit or joining sign goes on at either end.
-ANY = r"(?<![\w/-])(?<!\d\.)(?:" + "|".join(KINDS) + r")(?![\w/-]|\.\d)"
+# What may not stand before and after each kind.  No value starts or ends inside a word or number, but signs
+# may join it to other text, as in URLs, ranges and file names, unless they would make it part of a longer number.
+LETTERS = "[A-Za-z0-9]"
+JOINED = r"(?<!\d[.-])", rf"(?!{LETTERS}|[.-]\d)"
+KINDS = (
+    ("", EMAIL, "(?![A-Za-z0-9-])"),
+    ("", ACCESS_KEY, f"(?!{LETTERS})"),
+    ("", PASSWORD, "(?![A-Za-z0-9!@#$%^&*_+-])"),
+    ("", SECRET_KEY, f"(?!{LETTERS})"),
+    (r"(?<!\d\.)", ADDRESS, rf"(?!{LETTERS}|\.\d)"),
+    ("", DATE, rf"(?!(?![Tt]\d|Z\b){LETTERS})"),  # a time or zone may follow
+    (JOINED[0], SOCIAL, JOINED[1]),
+    (JOINED[0], PHONE, rf"(?!(?!x\d){LETTERS}|[.-]\d)"),  # an extension may follow
+    (JOINED[0], CARD, JOINED[1]),
+)
+ANY = f"(?<!{LETTERS})(?:" + "|".join(f"{before}(?:{kind}){after}" for before, kind, after in KINDS) + ")"
 
 # Dates are permuted among 200 spans of 365 days from this day on.
 FIRST_DAY, SPANS, SPAN_DAYS = "1900-01-01", 200, 365
