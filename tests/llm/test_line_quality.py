@@ -34,6 +34,16 @@ def test_statistics_and_verdicts(spark):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected, r.id
         assert r.base_failed == (expected[0] < 20 or 100 * expected[4] > 30 * expected[0])
         assert r.kept == (not r.base_failed and not 100 <= r.id < 200), r.id
+        if r.id < 200:
+            assert r.text == texts[r.id].split("\n", 1)[1] and r.shared_words == 30
+        else:
+            assert r.text == texts[r.id] and r.shared_words == 0
+
+
+def test_few_words_left(spark):
+    shared = prose(30, 99)
+    rows = [(i, f"{shared}\n{prose(15 + i % 2 * 5, i)}") for i in range(MAX_DOCUMENTS + 5)]
+    assert all(r.kept == (r.id % 2 == 1) for r in judge_lines(documents(spark, rows)).collect())
 
 
 def test_empty_table(spark):
