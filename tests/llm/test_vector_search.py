@@ -7,9 +7,9 @@ def table(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
 
 
-def expected(rows, cosine=0.9):
+def expected(rows, cosine=0.9, size=24):
     """Links by comparing all pairs."""
-    good = [(i, np.array(v, np.float32).astype(float)) for i, v, _ in rows if v is not None and len(v) == 24 and None not in v and np.isfinite(v).all() and any(v)]
+    good = [(i, np.array(v, np.float32).astype(float)) for i, v, _ in rows if v is not None and len(v) == size and None not in v and np.isfinite(v).all() and any(v)]
     ids = [i for i, _ in good]
     unit = np.stack([v / np.linalg.norm(v) for _, v in good])
     near = unit @ unit.T >= cosine
@@ -44,6 +44,14 @@ def test_matches_all_pairs(spark, monkeypatch):
     assert all(found[5000 + i] == (0, 5000 + i, True) for i in range(len(odd)))
 
 
+def test_finds_every_pair_of_vectors_that_vary_in_few_directions(spark):
+    draw = np.random.default_rng(2)
+    vectors = draw.standard_normal((700, 4)) @ draw.standard_normal((4, 64)) + 0.01 * draw.standard_normal((700, 64))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_search.near_vectors(table(spark, rows)).collect()}
+    assert found == expected(rows, size=64)
+
+
 def test_no_usable_vectors(spark):
     assert vector_search.near_vectors(table(spark, [])).count() == 0
     assert [tuple(r) for r in vector_search.near_vectors(table(spark, [(1, None, 1)])).collect()] == [(1, 0, 1, True)]

@@ -31,9 +31,6 @@ MOST_LISTS = 1_000
 SUBSPACES, CODES = 8, 256
 BLOCK = 4_096  # vectors of one list that a task holds
 QUERIES = 256  # searched for at a time
-# Two neighbours differ in a direction that is as good as random, so along one line they
-# are seldom further apart than this many times their distance over the root of the dimensions.
-SPREAD = 4.0
 # What a vector is to the list it is sent to: stored there, searching its own list, or searching another one.
 MEMBER, NEIGHBOUR, VISITOR = 0, 1, 2
 
@@ -56,19 +53,16 @@ class Index:
     def probes(self, vectors: np.ndarray, lists: np.ndarray, cosine: float) -> np.ndarray:
         """Which lists each vector searches for neighbours, as a matrix of flags.
 
-        Of two vectors in different lists one searches the other's, so each pair
-        is compared once; who does so alternates, to spread the work.
+        Where two neighbours lie in different lists, the border is between them, so one
+        of the two is at most half their distance away from it and searches the other's list.
         """
-        slack = SPREAD * math.sqrt((2 - 2 * cosine) / vectors.shape[1])
+        slack = math.sqrt(2 - 2 * cosine) / 2
         squares = (self.centres**2).sum(axis=1)
         products = self.centres @ self.centres.T
         apart = np.sqrt(np.maximum(squares[:, None] + squares - 2 * products, 0))
         nearness = vectors @ self.centres.T - squares / 2
         behind = nearness[np.arange(len(vectors)), lists][:, None] - nearness
-        number = np.arange(len(self.centres))
-        turn = (number[:, None] < number) == ((number[:, None] + number) % 2 == 0)
-        np.fill_diagonal(turn, True)
-        return (behind <= slack * apart[lists] + 1e-9) & turn[lists]
+        return behind <= slack * apart[lists] + 1e-9
 
     def tables(self, vectors: np.ndarray) -> np.ndarray:
         """Products of each vector's parts with every code: subspaces x codes x vectors."""
@@ -131,10 +125,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_
     sample = classes.orderBy(F.xxhash64("class_id"), "class_id").limit(SAMPLE).select("vector").toArrow().column("vector").combine_chunks()
     index = fit_index(_unit(_matrix(sample)), min(MOST_LISTS, math.isqrt(most["count"]), len(sample)))
     held = spark.sparkContext.broadcast(index)
-    coded = materialize(classes.mapInArrow(_encoder(held), "class_id long, copies long, vector array<double>, list int, codes binary, error double"), "vector-codes")
+    coded = materialize(classes.mapInArrow(_encoder(held, cosine), "class_id long, copies long, vector array<double>, list int, codes binary, error double, probes binary"), "vector-codes")
     sizes = {r["list"]: r["count"] for r in coded.groupBy("list").count().collect()}  # at most MOST_LISTS rows
     blocks = np.array([-(-sizes.get(i, 0) // BLOCK) for i in range(len(index.centres))])
-    placed = coded.mapInArrow(_sender(held, blocks, cosine), "list int, block int, role int, class_id long, copies long, vector array<double>, codes binary, error double")
+    placed = coded.mapInArrow(_sender(blocks), "list int, block int, role int, class_id long, copies long, vector array<double>, codes binary, error double, probes binary, home int")
     found = placed.groupBy("list", "block").applyInArrow(_searcher(held, cosine), "class_id long, links long, other long")
     found = materialize(found, "vector-links")
     counts = found.groupBy("class_id").agg(F.sum("links").alias("links"))
@@ -162,18 +156,25 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _encoder(held):
+def _flags(packed: pa.Array, lists: int) -> np.ndarray:
+    """The lists that vectors search, from their packed form."""
+    return np.unpackbits(np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(len(packed), -1), axis=1, count=lists).astype(bool)
+
+
+def _encoder(held, cosine: float):
     def encode(batches):
         for batch in batches:
             if batch.num_rows:
-                lists, codes, errors = held.value.encode(_unit(_matrix(batch.column("vector"))))
-                added = [pa.array(lists.astype(np.int32)), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(errors)]
-                yield pa.RecordBatch.from_arrays([batch.column(n) for n in ("class_id", "copies", "vector")] + added, ["class_id", "copies", "vector", "list", "codes", "error"])
+                vectors = _unit(_matrix(batch.column("vector")))
+                lists, codes, errors = held.value.encode(vectors)
+                probes = np.packbits(held.value.probes(vectors, lists, cosine), axis=1)
+                added = [pa.array(lists.astype(np.int32)), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(errors), pa.array([p.tobytes() for p in probes], pa.binary())]
+                yield pa.RecordBatch.from_arrays([batch.column(n) for n in ("class_id", "copies", "vector")] + added, ["class_id", "copies", "vector", "list", "codes", "error", "probes"])
 
     return encode
 
 
-def _sender(held, blocks: np.ndarray, cosine: float):
+def _sender(blocks: np.ndarray):
     """Each vector once as a member of its list, and as a query to every block of the lists it searches."""
 
     def send(batches):
@@ -181,7 +182,7 @@ def _sender(held, blocks: np.ndarray, cosine: float):
             if not batch.num_rows:
                 continue
             lists, ids = np.asarray(batch.column("list")), np.asarray(batch.column("class_id"))
-            rows, probed = np.nonzero(held.value.probes(_unit(_matrix(batch.column("vector"))), lists, cosine))
+            rows, probed = np.nonzero(_flags(batch.column("probes"), len(blocks)))
             times = blocks[probed]
             rows, probed = np.repeat(rows, times), np.repeat(probed, times)
             block = np.arange(len(rows)) - np.repeat(np.cumsum(times) - times, times)
@@ -192,8 +193,8 @@ def _sender(held, blocks: np.ndarray, cosine: float):
                     some = batch.take(pa.array(take[i : i + 20_000]))
                     placed = [pa.array(x[i : i + 20_000].astype(np.int32)) for x in (where, part, role)]
                     yield pa.RecordBatch.from_arrays(
-                        [*placed, *(some.column(n) for n in ("class_id", "copies", "vector", "codes", "error"))],
-                        ["list", "block", "role", "class_id", "copies", "vector", "codes", "error"],
+                        [*placed, *(some.column(n) for n in ("class_id", "copies", "vector", "codes", "error", "probes", "list"))],
+                        ["list", "block", "role", "class_id", "copies", "vector", "codes", "error", "probes", "home"],
                     )
 
     return send
@@ -210,7 +211,11 @@ def _searcher(held, cosine: float):
         if len(targets) and len(queries):
             index = held.value
             codes = np.frombuffer(b"".join(table.column("codes").take(pa.array(targets)).to_pylist()), np.uint8).reshape(len(targets), -1)
-            centre = index.centres[table.column("list")[0].as_py()]
+            here, home = table.column("list")[0].as_py(), np.asarray(table.column("home"))
+            centre = index.centres[here]
+            # Where both vectors of a pair search the other's list, one of the searches counts; which one alternates.
+            turn = (home == here) | ((home < here) == ((home + here) % 2 == 0))
+            back = _flags(table.column("probes").take(pa.array(targets)).combine_chunks(), len(index.centres))
             heads = np.arange(len(targets))  # of the groups known to hang together
             visits = np.zeros(len(targets), np.int64)  # links with vectors of other lists
             for i in range(0, len(queries), QUERIES):
@@ -222,6 +227,7 @@ def _searcher(held, cosine: float):
                 some, few = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
                 exact = (vectors[rows[some]] @ vectors[targets[few]].T >= cosine) & near[np.ix_(some, few)]
                 exact &= ids[rows[some]][:, None] != ids[targets[few]]
+                exact &= turn[rows[some]][:, None] | ~back[np.ix_(few, home[rows[some]])].T
                 visits[few] += (copies[rows[some]] * (role[rows[some]] == VISITOR)) @ exact
                 for row, linked in zip(rows[some], exact):
                     if linked.any():
