@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from tillpoint.llm import vector_search
 
@@ -44,7 +45,9 @@ def test_matches_all_pairs(spark, monkeypatch):
     assert all(found[5000 + i] == (0, 5000 + i, True) for i in range(len(odd)))
 
 
-def test_finds_every_pair_of_vectors_that_vary_in_few_directions(spark):
+def test_finds_every_pair_of_vectors_that_vary_in_few_directions(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 16)
+    monkeypatch.setattr(vector_search, "SEARCHING", 50)
     draw = np.random.default_rng(2)
     vectors = draw.standard_normal((700, 4)) @ draw.standard_normal((4, 64)) + 0.01 * draw.standard_normal((700, 64))
     rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
@@ -52,6 +55,17 @@ def test_finds_every_pair_of_vectors_that_vary_in_few_directions(spark):
     assert found == expected(rows, size=64)
 
 
+def test_tasks_hold_a_bounded_number_of_vectors():
+    draw = np.random.default_rng(3)
+    ids, flags = np.arange(3000), np.ones((3000, 2), bool)
+    columns = {"class_id": ids, "copies": ids, "vector": ids, "codes": ids, "error": ids, "list": draw.integers(0, 2, 3000)}
+    probes = pa.array([x.tobytes() for x in np.packbits(flags, axis=1)], pa.binary())
+    batch = pa.RecordBatch.from_pydict({**columns, "probes": probes})
+    sent = pa.Table.from_batches(vector_search._sender(np.array([15, 15]), np.array([30, 30]))([batch]))
+    sizes = sent.group_by(["list", "block", "part"]).aggregate([("class_id", "count")]).column("class_id_count").to_pylist()
+    assert len(sizes) == 2 * 15 * 30 and max(sizes) < 2 * (100 + 100)
+
+
 def test_no_usable_vectors(spark):
     assert vector_search.near_vectors(table(spark, [])).count() == 0
     assert [tuple(r) for r in vector_search.near_vectors(table(spark, [(1, None, 1)])).collect()] == [(1, 0, 1, True)]

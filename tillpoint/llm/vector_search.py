@@ -20,16 +20,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.common import read_documents
+from tillpoint.llm import common
+from tillpoint.llm.common import mix, read_documents
 from tillpoint.llm.components import connected_components
 from tillpoint.sources.sinks import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+for _module in (sys.modules[__name__], common):
+    cloudpickle.register_pickle_by_value(_module)
 
 SAMPLE = 20_000  # vectors that the index is fitted on, at most
 MOST_LISTS = 1_000
 SUBSPACES, CODES = 8, 256
 BLOCK = 4_096  # vectors of one list that a task holds
+SEARCHING = 16_384  # vectors that search this block in the same task, about
 QUERIES = 256  # searched for at a time
 # What a vector is to the list it is sent to: stored there, searching its own list, or searching another one.
 MEMBER, NEIGHBOUR, VISITOR = 0, 1, 2
@@ -128,8 +131,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_
     coded = materialize(classes.mapInArrow(_encoder(held, cosine), "class_id long, copies long, vector array<double>, list int, codes binary, error double, probes binary"), "vector-codes")
     sizes = {r["list"]: r["count"] for r in coded.groupBy("list").count().collect()}  # at most MOST_LISTS rows
     blocks = np.array([-(-sizes.get(i, 0) // BLOCK) for i in range(len(index.centres))])
-    placed = coded.mapInArrow(_sender(blocks), "list int, block int, role int, class_id long, copies long, vector array<double>, codes binary, error double, probes binary, home int")
-    found = placed.groupBy("list", "block").applyInArrow(_searcher(held, cosine), "class_id long, links long, other long")
+    searches = coded.select("probes").mapInArrow(_counter(len(blocks)), "list int, n long").groupBy("list").agg(F.sum("n").alias("n"))
+    asking = {r["list"]: r["n"] for r in searches.collect()}  # at most MOST_LISTS rows
+    parts = np.array([-(-asking.get(i, 0) // SEARCHING) for i in range(len(blocks))])
+    placed = coded.mapInArrow(_sender(blocks, parts), "list int, block int, part int, role int, class_id long, copies long, vector array<double>, codes binary, error double, probes binary, home int")
+    found = placed.groupBy("list", "block", "part").applyInArrow(_searcher(held, cosine), "class_id long, links long, other long")
     found = materialize(found, "vector-links")
     counts = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("class_id").alias("a"), F.col("other").alias("b")))
@@ -174,32 +180,54 @@ def _encoder(held, cosine: float):
     return encode
 
 
-def _sender(blocks: np.ndarray):
-    """Each vector once as a member of its list, and as a query to every block of the lists it searches."""
+def _counter(lists: int):
+    """How many vectors search each list."""
+
+    def count(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(lists, dtype=np.int32)), pa.array(_flags(batch.column("probes"), lists).sum(axis=0), pa.int64())], ["list", "n"])
+
+    return count
+
+
+def _sender(blocks: np.ndarray, parts: np.ndarray):
+    """Each vector as a member of a block of its list, and as a query to every block of the lists it searches.
+
+    The queries of a list are dealt into parts, and each part gets the members,
+    so that the vectors of a task stay bounded on both sides.
+    """
 
     def send(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
             lists, ids = np.asarray(batch.column("list")), np.asarray(batch.column("class_id"))
+            drawn = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            own = (drawn >> np.uint64(33)).astype(np.int64) % blocks[lists]
+            members, copy = _repeat(np.arange(len(lists)), parts[lists])
             rows, probed = np.nonzero(_flags(batch.column("probes"), len(blocks)))
-            times = blocks[probed]
-            rows, probed = np.repeat(rows, times), np.repeat(probed, times)
-            block = np.arange(len(rows)) - np.repeat(np.cumsum(times) - times, times)
-            own = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % blocks[lists]
+            which, block = _repeat(np.arange(len(rows)), blocks[probed])
+            rows, probed = rows[which], probed[which]
+            part = (mix(drawn) >> np.uint64(33)).astype(np.int64)[rows] % parts[probed]
             asks = np.where(probed == lists[rows], NEIGHBOUR, VISITOR)
-            for take, where, part, role in ((np.arange(len(lists)), lists, own, np.full(len(lists), MEMBER)), (rows, probed, block, asks)):
+            for take, *where in ((members, lists[members], own[members], copy, np.full(len(members), MEMBER)), (rows, probed, block, part, asks)):
                 for i in range(0, len(take), 20_000):
                     some = batch.take(pa.array(take[i : i + 20_000]))
-                    placed = [pa.array(x[i : i + 20_000].astype(np.int32)) for x in (where, part, role)]
+                    placed = [pa.array(x[i : i + 20_000].astype(np.int32)) for x in where]
                     yield pa.RecordBatch.from_arrays(
                         [*placed, *(some.column(n) for n in ("class_id", "copies", "vector", "codes", "error", "probes", "list"))],
-                        ["list", "block", "role", "class_id", "copies", "vector", "codes", "error", "probes", "home"],
+                        ["list", "block", "part", "role", "class_id", "copies", "vector", "codes", "error", "probes", "home"],
                     )
 
     return send
 
 
+def _repeat(values: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value so many times, and the number of each copy."""
+    return np.repeat(values, times), np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+
+
 def _searcher(held, cosine: float):
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
