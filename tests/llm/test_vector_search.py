@@ -55,6 +55,18 @@ def test_finds_every_pair_of_vectors_that_vary_in_few_directions(spark, monkeypa
     assert found == expected(rows, size=64)
 
 
+def test_every_length_is_searched(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 64)
+    draw = np.random.default_rng(4)
+    rows, wanted = [], {}
+    for size, count in ((24, 100), (16, 80), (8, 20)):
+        base = draw.standard_normal((count, size))
+        own = [(1000 * size + i, v.tolist(), 1) for i, v in enumerate(np.concatenate([base, base[:9], base[:9] + 0.01]))]
+        rows, wanted = rows + own, wanted | expected(own, size=size)
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_search.near_vectors(table(spark, rows)).collect()}
+    assert found == wanted
+
+
 def test_tasks_hold_a_bounded_number_of_vectors():
     draw = np.random.default_rng(3)
     ids, flags = np.arange(3000), np.ones((3000, 2), bool)

@@ -38,6 +38,9 @@ QUERIES = 256  # searched for at a time
 MEMBER, NEIGHBOUR, VISITOR = 0, 1, 2
 
 
+LINKS = "class_id long, links long, other long"
+
+
 @dataclass
 class Index:
     """Centres and codes; their size is bounded by MOST_LISTS and CODES."""
@@ -109,33 +112,26 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_
     Two vectors are linked if their cosine, in double precision, is at least
     ``cosine``.  ``n_links`` counts the others a vector is linked with,
     ``component_id`` is the smallest id reachable over links, and ``kept`` marks
-    the vector that bears it.  NULL, zero and non-finite vectors and vectors of
-    another length than most are linked with nothing.  Rows that share an id
-    count as one vector for links, as two for counts.
+    the vector that bears it.  NULL, zero and non-finite vectors are linked with
+    nothing, the others with vectors of their own length only.  Rows that share an
+    id count as one vector for links, as two for counts.
     """
-    spark = vectors.sparkSession
     given = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
     largest = F.array_max(F.transform("vector", F.abs))
     sound = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x)) & (largest > 0) & (largest < float("inf"))
     given = materialize(given.withColumn("vector", F.when(F.coalesce(sound, F.lit(False)), F.col("vector"))), "vectors")
-    lengths = given.where("vector is not null and id is not null").groupBy(F.size("vector").alias("length")).count()
-    most = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-    if most is None:
+    usable = given.where("vector is not null and id is not null")
+    if usable.isEmpty():
         return given.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = given.where((F.size("vector") == most["length"]) & F.col("id").isNotNull())
     # Equal vectors are searched for once.
     classes = materialize(usable.groupBy("vector").agg(F.min("id").alias("class_id"), F.count("*").alias("copies")), "vector-classes")
-    sample = classes.orderBy(F.xxhash64("class_id"), "class_id").limit(SAMPLE).select("vector").toArrow().column("vector").combine_chunks()
-    index = fit_index(_unit(_matrix(sample)), min(MOST_LISTS, math.isqrt(most["count"]), len(sample)))
-    held = spark.sparkContext.broadcast(index)
-    coded = materialize(classes.mapInArrow(_encoder(held, cosine), "class_id long, copies long, vector array<double>, list int, codes binary, error double, probes binary"), "vector-codes")
-    sizes = {r["list"]: r["count"] for r in coded.groupBy("list").count().collect()}  # at most MOST_LISTS rows
-    blocks = np.array([-(-sizes.get(i, 0) // BLOCK) for i in range(len(index.centres))])
-    searches = coded.select("probes").mapInArrow(_counter(len(blocks)), "list int, n long").groupBy("list").agg(F.sum("n").alias("n"))
-    asking = {r["list"]: r["n"] for r in searches.collect()}  # at most MOST_LISTS rows
-    parts = np.array([-(-asking.get(i, 0) // SEARCHING) for i in range(len(blocks))])
-    placed = coded.mapInArrow(_sender(blocks, parts), "list int, block int, part int, role int, class_id long, copies long, vector array<double>, codes binary, error double, probes binary, home int")
-    found = placed.groupBy("list", "block", "part").applyInArrow(_searcher(held, cosine), "class_id long, links long, other long")
+    length = F.size("vector")
+    # Vectors of a rare length fit one task, which compares them all; each other length has an index of its own.
+    large = {r["length"]: r["count"] for r in classes.groupBy(length.alias("length")).count().where(F.col("count") > BLOCK).collect()}
+    rare = classes.where(~length.isin(list(large))).withColumn("length", length)
+    found = rare.groupBy("length").applyInArrow(_comparer(cosine), LINKS)
+    for size, count in large.items():
+        found = found.unionByName(_search(classes.where(length == size), count, cosine))
     found = materialize(found, "vector-links")
     counts = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("class_id").alias("a"), F.col("other").alias("b")))
@@ -152,6 +148,21 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_
     )
 
 
+def _search(classes: DataFrame, count: int, cosine: float) -> DataFrame:
+    """The links among ``count`` different vectors of one length."""
+    sample = classes.orderBy(F.xxhash64("class_id"), "class_id").limit(SAMPLE).select("vector").toArrow().column("vector").combine_chunks()
+    index = fit_index(_unit(_matrix(sample)), min(MOST_LISTS, math.isqrt(count), len(sample)))
+    held = classes.sparkSession.sparkContext.broadcast(index)
+    coded = materialize(classes.mapInArrow(_encoder(held, cosine), "class_id long, copies long, vector array<double>, list int, codes binary, error double, probes binary"), "vector-codes")
+    sizes = {r["list"]: r["count"] for r in coded.groupBy("list").count().collect()}  # at most MOST_LISTS rows
+    blocks = np.array([-(-sizes.get(i, 0) // BLOCK) for i in range(len(index.centres))])
+    searches = coded.select("probes").mapInArrow(_counter(len(blocks)), "list int, n long").groupBy("list").agg(F.sum("n").alias("n"))
+    asking = {r["list"]: r["n"] for r in searches.collect()}  # at most MOST_LISTS rows
+    parts = np.array([-(-asking.get(i, 0) // SEARCHING) for i in range(len(blocks))])
+    placed = coded.mapInArrow(_sender(blocks, parts), "list int, block int, part int, role int, class_id long, copies long, vector array<double>, codes binary, error double, probes binary, home int")
+    return placed.groupBy("list", "block", "part").applyInArrow(_searcher(held, cosine), LINKS)
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     values = np.asarray(lists.flatten(), dtype=np.float64)
     return values.reshape(len(lists), -1) if len(lists) else np.zeros((0, 1))
@@ -228,6 +239,35 @@ def _repeat(values: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.repeat(values, times), np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
 
 
+def _comparer(cosine: float):
+    """Compares all vectors of a group."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, copies = np.asarray(table.column("class_id")), np.asarray(table.column("copies"))
+        vectors = _unit(_matrix(table.column("vector").combine_chunks()))
+        heads, out = np.arange(len(ids)), []
+        for start in range(0, len(ids), QUERIES):
+            for row, linked in enumerate(vectors[start : start + QUERIES] @ vectors.T >= cosine, start):
+                linked[row] = False
+                if linked.any():
+                    out += _linked(ids[row], np.flatnonzero(linked), heads, ids, copies)
+        return _links(out)
+
+    return compare
+
+
+def _linked(row: int, own: np.ndarray, heads: np.ndarray, ids: np.ndarray, copies: np.ndarray) -> list[tuple]:
+    """A vector's links with the vectors at ``own``: their number, and one link to each group not yet joined."""
+    groups = np.unique(heads[own])
+    heads[np.isin(heads, groups)] = groups[0]
+    return [(row, int(copies[own].sum()), ids[groups[0]]), *((row, 0, ids[g]) for g in groups[1:])]
+
+
+def _links(rows: list[tuple]) -> pa.Table:
+    return pa.table({n: pa.array([x[i] for x in rows], pa.int64()) for i, n in enumerate(("class_id", "links", "other"))})
+
+
 def _searcher(held, cosine: float):
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -259,13 +299,9 @@ def _searcher(held, cosine: float):
                 visits[few] += (copies[rows[some]] * (role[rows[some]] == VISITOR)) @ exact
                 for row, linked in zip(rows[some], exact):
                     if linked.any():
-                        own = few[linked]
-                        groups = np.unique(heads[own])
-                        heads[np.isin(heads, groups)] = groups[0]
-                        out.append((ids[row], int(copies[targets[own]].sum()), ids[targets[groups[0]]]))
-                        out += [(ids[row], 0, ids[targets[g]]) for g in groups[1:]]
+                        out += _linked(ids[row], few[linked], heads, ids[targets], copies[targets])
             out += [(ids[targets[i]], int(visits[i]), ids[targets[i]]) for i in np.flatnonzero(visits)]
-        return pa.table({n: pa.array([x[i] for x in out], pa.int64()) for i, n in enumerate(("class_id", "links", "other"))})
+        return _links(out)
 
     return search
 
