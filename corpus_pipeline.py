@@ -22,10 +22,18 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; rows without an id stay."""
+    """One document of each group of near copies, the one with the smallest id; rows without an id stay.
+
+    Of rows that share their id and text, one stays.
+    """
     tune(spark)
     copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Only documents whose id is repeated are compared by their texts.
+    repeated = materialize(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    copies = materialize(copies, "near-copies")
+    once = docs.join(copies.union(repeated), "doc_id", "left_anti").select(docs.columns)
+    again = docs.join(repeated.join(copies, "doc_id", "left_anti"), "doc_id", "left_semi").select(docs.columns)
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -32,6 +32,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(packed)
 
 
+def test_repeated_deliveries_leave_one_row(spark):
+    first, second, third = (prose(60, i) for i in range(3))
+    rows = [(1, first), (1, first), (1, second), (2, third), (2, third), (3, third), (None, "one"), (None, "one")]
+    found = corpus_pipeline.drop_near_copies(spark, documents(spark, rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == sorted([(0, "one"), (0, "one"), (1, first), (1, second), (2, third)])
+
+
 def test_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
