@@ -43,6 +43,24 @@ def test_sources_meet_their_targets(spark, monkeypatch, shard):
         assert abs(taken[name] - target) <= mixing.BLOCK * (1 + -(-sizes[name] // shard) * 2)
 
 
+def test_many_sources_of_similar_size(spark):
+    sizes = {f"s{i:02}": 1000 + 7 * i for i in range(20)}
+    given = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    found = {r.source: r.target for r in mixing.source_targets(given).collect()}
+    assert found == pytest.approx(fair_targets(sizes)) and min(found.values()) > 0
+    rows = [(i, prose(40, i), f"s{i % 20:02}") for i in range(400)]
+    assert sum(r.taken for r in mixing.mix_plan(documents(spark, rows)).collect()) == pytest.approx(1.5 * 400 * 40, rel=0.05)
+
+
+def test_other_columns_may_bear_any_name(spark):
+    docs = documents(spark, [(i, prose(30, i)) for i in range(20)])
+    extra = {name: docs.doc_id for name in ("id", "size", "taken", "row", "words", "before", "_id")}
+    found = mixing.mixed(docs.withColumns(extra))
+    assert found.columns == docs.columns + list(extra)
+    rows = found.collect()
+    assert len(rows) >= 20 and all(r.taken == r.doc_id == r["_id"] for r in rows)
+
+
 def test_blocks_go_to_the_highest_quotients(spark):
     for blocks in (0, 1, 7, 100, 1001):
         weights = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.0, "e": 23.0}

@@ -42,7 +42,8 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, repe
     weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (place % len(weights) + 1).cast("int"))
     ranked = sizes.withColumn("weight", weight).withColumn("limit", F.col("source_size") * float(repeats))
     # With sources in order of limit per weight, the first ones are cut off.  Whatever
-    # is left over, shared by the rest, gives the level; the lowest one that holds is right.
+    # is left over, shared by the rest, gives the level; the highest one that holds is right,
+    # since each further source cut off at a limit above it only lowers it.
     filling = Window.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     cut = F.coalesce(F.sum("limit").over(filling), F.lit(0.0))
     open_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(filling), F.lit(0.0))
@@ -50,7 +51,7 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, repe
     holds = F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.col("level"))
     return (
         ranked.withColumn("level", level)
-        .withColumn("level", F.min(holds).over(everything))
+        .withColumn("level", F.max(holds).over(everything))
         .withColumn("target", F.coalesce(F.least("limit", F.col("level") * F.col("weight")), "limit"))
         .select("source", "source_size", "target")
     )
@@ -122,19 +123,21 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     """The mix itself: ``docs`` with a row for each use of a document.
 
     The last use of a document may hold only its first words.  Rows that share
-    an id are told apart by size only; ids should be unique.
+    an id are told apart by size only; ids should be unique.  Further columns of
+    ``docs`` are kept, whatever their names.
     """
-    plan = mix_plan(docs, id_column, text_column, source_column, seed).where("taken > 0").select(id_column, "size", "taken").dropDuplicates([id_column, "size"])
-    used = docs.withColumn("_size", word_count(F.col(text_column))).join(
-        plan.select(F.col(id_column).alias("_id"), F.col("size").alias("_planned"), F.col("taken").alias("_taken")),
-        F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_size") == F.col("_planned")),
-    )
-    used = used.withColumn("_before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_taken") - 1, F.col("_size"))))
+    plan = mix_plan(docs, id_column, text_column, source_column, seed).where("taken > 0")
+    plan = plan.select(F.col(id_column).alias("id"), "size", "taken").dropDuplicates(["id", "size"])
+    # The row travels as one value, so that its columns can't clash with those of the plan.
+    row = docs.select(F.struct(*docs.columns).alias("row"), word_count(F.col(text_column)).alias("words"))
+    used = row.join(plan, F.col("row")[id_column].eqNullSafe(F.col("id")) & (F.col("words") == F.col("size")))
+    used = used.withColumn("before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken") - 1, F.col("size"))))
+    whole = F.col("row")[text_column]
     # Each part is a word with the space before it.
-    parts = F.split(F.col(text_column), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])", -1)
-    left = (F.col("_taken") - F.col("_before")).cast("int")
-    text = F.when(left < F.col("_size"), F.array_join(F.slice(parts, F.lit(1), left), "")).otherwise(F.col(text_column))
-    return used.withColumn(text_column, text).select(docs.columns)
+    parts = F.split(whole, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])", -1)
+    left = (F.col("taken") - F.col("before")).cast("int")
+    text = F.when(left < F.col("size"), F.array_join(F.slice(parts, F.lit(1), left), "")).otherwise(whole)
+    return used.select(*((text if name == text_column else F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def source_mix(spark, data_dir):
