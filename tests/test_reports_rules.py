@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import raw_rows
 from tillpoint.functions.bands import age_band, discount_range_upper_closed, discount_tier_lower_closed, shipping_band
 from tillpoint.plans import pipeline
-from tillpoint.plans.reports import customers, logistics, overview, products
+from tillpoint.plans.reports import customers, logistics, overview, pricing, products
 
 
 def clean(spark, rows):
@@ -27,6 +27,12 @@ def test_bands(spark):
     assert [r[0] for r in disc.select(discount_tier_lower_closed(disc.d)).collect()] == ["10-20%", "40%+", "0-10%", "40%+"]
 
 
+def test_sales_by_discount_range(spark):
+    sales = [(0, 10), (10, 18), ("10.01", 12), (20, 14), (None, 11), (-5, 13), (75, 15)]
+    found = pricing.sales_by_discount_range(clean(spark, [{"DiscountPercent": d, "TransactionAmount": a} for d, a in sales])).collect()
+    assert [tuple(r) for r in found] == [("0-10%", 14.0, 2, Decimal("28.00")), ("10-20%", 13.0, 2, Decimal("26.00")), ("40%+", 13.0, 3, Decimal("39.00"))]
+
+
 def test_missing_shipping_cost_is_low_band(spark):
     out = overview.order_value_by_shipping_band(clean(spark, [{"ShippingCost": None}])).collect()
     assert out[0].Shipping_Cost_Category == "Low Shipping Cost"

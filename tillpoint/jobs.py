@@ -23,7 +23,7 @@ from tillpoint.operators.profiling import duplicate_transaction_ids as _duplicat
 from tillpoint.operators.profiling import raw_quality_profile as _raw_profile
 from tillpoint.operators.spellings import category_spellings, standardize_categories
 from tillpoint.plans import pipeline
-from tillpoint.plans.reports import breakdowns, cube, customers, logistics, overview, pricing, products, returns, trends
+from tillpoint.plans.reports import breakdowns, cube, customers, fraud, logistics, overview, pricing, products, returns, survival, trends
 from tillpoint.session import checkpoint_dir
 from tillpoint.sources.csv_lines import load_sales_csv as _load_csv
 from tillpoint.sources.feed import parse_feed as _parse_feed
@@ -229,6 +229,7 @@ net_revenue_by_discount_tier = _report(pricing.net_revenue_by_discount_tier)
 price_elasticity_by_product = _report(pricing.price_elasticity_by_product)
 price_elasticity_by_region = _report(pricing.price_elasticity_by_region)
 best_discount_by_product = _report(pricing.best_discount_by_product)
+discount_budget_plan = _report(pricing.discount_budget_plan)
 refund_impact = _report(returns.refund_impact)
 top_customers = _report(customers.top_customers)
 top_customers_modal_preferences = _report(customers.top_customers_modal_preferences)
@@ -240,6 +241,8 @@ suspicious_customers = _report(customers.suspicious_customers)
 customer_value_segments = _report(customers.customer_value_segments)
 customer_value_segments_group_baseline = _report(customers.customer_value_segments_group_baseline)
 customer_value_score = _report(customers.customer_value_score)
+return_bursts = _report(fraud.return_bursts)
+churn_survival = _report(survival.churn_survival)
 customer_profile = _report(customers.customer_profile)
 customer_rfm_scores = _report(customers.customer_rfm_scores)
 product_pairs = _report(products.product_pairs)

@@ -11,9 +11,9 @@ from __future__ import annotations
 from tillpoint.operators import history, profiling
 from tillpoint.plans import pipeline
 from tillpoint.sources import feed
-from tillpoint.plans.reports import breakdowns, cube, customers, logistics, overview, pricing, products, trends
+from tillpoint.plans.reports import breakdowns, cube, customers, fraud, logistics, overview, pricing, products, survival, trends
 
-REPORT_MODULES = [overview, breakdowns, logistics, pricing, customers, products, trends, cube]
+REPORT_MODULES = [overview, breakdowns, logistics, pricing, customers, products, trends, cube, fraud, survival]
 
 
 def _constants(module) -> dict[str, str]:
