@@ -16,19 +16,25 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint.operators import customer_sketches
+from tillpoint.operators.bundles import bundles
 from tillpoint.operators.cleaning import amount_fences, remove_outliers
 from tillpoint.operators.history import transaction_history as _history
 from tillpoint.operators.merge import upsert_feed
 from tillpoint.operators.profiling import duplicate_transaction_ids as _duplicate_ids
 from tillpoint.operators.profiling import raw_quality_profile as _raw_profile
+from tillpoint.operators.recommendations import recommend
 from tillpoint.operators.spellings import category_spellings, standardize_categories
 from tillpoint.plans import pipeline
-from tillpoint.plans.reports import breakdowns, cube, customers, fraud, logistics, overview, pricing, products, returns, survival, trends
+from tillpoint.plans.incremental import apply_deliveries
+from tillpoint.plans.reports import breakdowns, cannibalization, cube, customers, fraud, logistics, overview, pricing, products, returns, survival, trends
+from tillpoint.schema import UNKNOWN
 from tillpoint.session import checkpoint_dir
 from tillpoint.sources.csv_lines import load_sales_csv as _load_csv
 from tillpoint.sources.feed import parse_feed as _parse_feed
 from tillpoint.sources.sinks import materialize
 from tillpoint.sources.tables import read_table
+from tillpoint.sources.versions import Versions
 
 _RUNS: dict[tuple, pipeline.CleaningRun] = {}
 _LOCK = threading.Lock()
@@ -38,10 +44,10 @@ def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_data")
 
 
-def _delivery(table: DataFrame) -> tuple:
-    """What tells one delivery of a table from the next: its files' names, sizes and times."""
-    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    return tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+def _delivery(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """What tells one delivery of a table from the next: its files' names, sizes and times, which are listed, not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
 
 
 def cleaned_run(spark: SparkSession, data_dir: str, current: bool = False, **options) -> pipeline.CleaningRun:
@@ -49,7 +55,7 @@ def cleaned_run(spark: SparkSession, data_dir: str, current: bool = False, **opt
     with its drop files; computed once per session, options and delivery."""
     key = (spark.sparkContext.applicationId, data_dir, current, tuple(sorted(options.items())))
     tables = ["sales_data"] + ["sales_feed"] * current
-    delivery = [_delivery(read_table(spark, data_dir, name)) for name in tables]
+    delivery = [_delivery(spark, data_dir, name) for name in tables]
     with _LOCK:
         if key not in _RUNS or _RUNS[key][0] != delivery:
             source = upsert_feed_into_snapshot(spark, data_dir) if current else raw_sales(spark, data_dir)
@@ -58,14 +64,23 @@ def cleaned_run(spark: SparkSession, data_dir: str, current: bool = False, **opt
 
 
 def _job_folder(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """Where a job keeps its tables for a data folder; a rerun replaces them."""
+    """Where a job keeps its tables for a data folder."""
     base = checkpoint_dir(spark)
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
     return base and f"{base}/tillpoint/{name}/{os.path.basename(data_dir.rstrip('/'))}-{digest}"
 
 
+def _needed_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    folder = _job_folder(spark, data_dir, name)
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir is not set")
+    return folder
+
+
 def _stored(spark: SparkSession, data_dir: str, name: str, table: DataFrame) -> DataFrame:
-    return materialize(table, name, _job_folder(spark, data_dir, name))
+    """Store a job's table as a new version; results of earlier runs stay readable."""
+    folder = _job_folder(spark, data_dir, name)
+    return Versions(spark, folder).commit({"rows": table})["rows"] if folder else materialize(table, name)
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +182,13 @@ def clean_current_sales(spark, data_dir):
     return cleaned_run(spark, data_dir, current=True).table
 
 
+def incremental_clean_sales(spark, data_dir):
+    """Bring the cleaned table up to date with each day's drop files; what it was like after each of them."""
+    snapshot = "-".join(map(str, _delivery(spark, data_dir, "sales_data")))
+    store = Versions(spark, _needed_folder(spark, data_dir, f"current-clean-sales/{snapshot}"))
+    return apply_deliveries(store, raw_sales(spark, data_dir), read_table(spark, data_dir, "sales_feed"))["deliveries"]
+
+
 def clean_standardized_sales(spark, data_dir):
     """The cleaning job over categories in one spelling each; the spellings are stored, too."""
     raw = raw_sales(spark, data_dir)
@@ -230,6 +252,7 @@ price_elasticity_by_product = _report(pricing.price_elasticity_by_product)
 price_elasticity_by_region = _report(pricing.price_elasticity_by_region)
 best_discount_by_product = _report(pricing.best_discount_by_product)
 discount_budget_plan = _report(pricing.discount_budget_plan)
+cannibalization_effect = _report(cannibalization.cannibalization_effect)
 refund_impact = _report(returns.refund_impact)
 top_customers = _report(customers.top_customers)
 top_customers_modal_preferences = _report(customers.top_customers_modal_preferences)
@@ -263,6 +286,22 @@ def basket_association_rules(spark, data_dir):
     return products.basket_association_rules(type_sales(spark, data_dir))
 
 
+def product_bundles(spark, data_dir):
+    """Sets of three or more products that several of the typed table's transactions hold."""
+    return bundles(type_sales(spark, data_dir))
+
+
+def product_recommendations(spark, data_dir):
+    """Five products for each known customer, from what customers with shared purchases bought."""
+    return recommend(cleaned(spark, data_dir).where(F.col("ProductName") != UNKNOWN))
+
+
+def customers_by_period(spark, data_dir):
+    """Store a summary of each day's customers, and answer every period of calendar months from them."""
+    summaries = _stored(spark, data_dir, "daily-customers", customer_sketches.daily_summaries(cleaned(spark, data_dir)))
+    return customer_sketches.customers_by_period(summaries)
+
+
 def sales_cube(spark, data_dir):
     """Store sales at every level of detail as one table for dashboards."""
     return _stored(spark, data_dir, "sales-cube", cube.sales_cube(cleaned(spark, data_dir)))
@@ -272,10 +311,7 @@ def sales_report_run(spark, data_dir):
     """Write the cleaned table and all standard reports under the checkpoint folder; the manifest."""
     from tillpoint.plans.report_run import run_reports
 
-    output = _job_folder(spark, data_dir, "reports")
-    if not output:
-        raise RuntimeError("spark.checkpoint.dir is not set")
-    return run_reports(raw_sales(spark, data_dir), output)
+    return run_reports(raw_sales(spark, data_dir), _needed_folder(spark, data_dir, "reports"))
 
 
 def churn_propensity_model(spark, data_dir):
