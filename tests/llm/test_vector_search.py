@@ -38,10 +38,7 @@ def test_matches_all_pairs(spark, monkeypatch):
     rows += [(5000 + i, v, None) for i, v in enumerate(odd)]
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_search.near_vectors(table(spark, rows)).collect()}
     wanted = expected(rows)
-    links = [sum(x[i][0] for i in wanted) for x in (found, wanted)]
-    assert len(found) == len(rows) and all(found[i][0] <= wanted[i][0] for i in wanted)
-    assert links[0] >= 0.99 * links[1]
-    assert sum(found[i][1:] == wanted[i][1:] for i in wanted) >= 0.99 * len(wanted)
+    assert len(found) == len(rows) and found == wanted
     assert all(found[5000 + i] == (0, 5000 + i, True) for i in range(len(odd)))
 
 

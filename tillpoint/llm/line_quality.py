@@ -112,7 +112,8 @@ def judge_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     shared = materialize(found.agg(F.collect_set("line").alias("shared")), "shared-lines")
     own = F.col("id").eqNullSafe(F.col("of_id")) & F.col("host").eqNullSafe(F.col("of_host"))
     own &= F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("of_text")
-    left = source.join(shared, own, "left").withColumn("left", without_lines(F.col("text"), F.col("shared")))
+    # Shared lines grow with the corpus, so they are never broadcast.
+    left = source.join(shared.hint("merge"), own, "left").withColumn("left", without_lines(F.col("text"), F.col("shared")))
     left = left.withColumn("n_left", F.when(F.col("shared").isNotNull(), F.size(F.regexp_extract_all("left", F.lit(WORD), F.lit(0)))))
     judged = word_statistics(left, **names, others=("left", "n_left")).withColumn("n_left", F.coalesce("n_left", "n_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))

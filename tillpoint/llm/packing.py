@@ -32,7 +32,7 @@ for _module in (sys.modules[__name__], common):
 LENGTH = 2048  # tokens in a sequence
 SWEEPS = 3  # passes of the least-squares fit over all patterns
 GROUP = 1_000_000  # pieces that are numbered together, about
-CACHED_WORDS = 1_500_000  # words whose tokens a worker remembers
+GATHERED = 24_000_000  # bytes of text that are tokenized together, about; each of their words is looked at once
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = 0, ids: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -46,10 +46,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_i
     """
 
     def cut(batches):
-        for batch in batches:
+        for batch in _gathered(batches):
             offsets, tokens = _encode(batch.column("text"), tokenizer, end_id)
-            if not batch.num_rows:
-                continue
             sizes = np.diff(offsets)
             pieces = -(-sizes // length)
             rows = np.repeat(np.arange(len(sizes)), pieces)
@@ -69,7 +67,21 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_i
     return rows.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
 
-_CACHES: dict = {}
+def _gathered(batches):
+    """Batches put together until their texts take GATHERED bytes."""
+    held, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            size += batch.column("text").nbytes
+        if size > GATHERED:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+_TOKENIZERS: dict = {}
 
 
 def _encode(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,59 +90,65 @@ def _encode(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray, n
     Each distinct word is encoded once, apart from the marks that end it:
     a tokenizer of words never joins a letter and a mark.
     """
-    if tokenizer not in _CACHES:
+    if tokenizer not in _TOKENIZERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
-        _CACHES[tokenizer] = Tokenizer.from_file(tokenizer), {}
-    encoder, known = _CACHES[tokenizer]
+        _TOKENIZERS[tokenizer] = Tokenizer.from_file(tokenizer)
     offsets, codes, vocabulary = split_words(texts)
-    words = vocabulary.to_pylist()
-    by_word = list(map(known.get, words))
-    missing = [i for i, ids in enumerate(by_word) if ids is None]
-    if len(known) + 2 * len(missing) > CACHED_WORDS:
-        known.clear()
-    stems = pc.replace_substring_regex(vocabulary.take(pa.array(missing, pa.int64())), r"^(.*\p{L})[.,!?;:*#$%&|]+$", r"\1").to_pylist()
-    marks = [words[i][len(stem) :] for i, stem in zip(missing, stems)]
-    known.update(_encode_words(encoder, [part for part in {*stems, *marks} if part not in known]))
-    for i, stem, mark in zip(missing, stems, marks):
-        by_word[i] = known[stem] + known[mark] if mark else known[stem]
-        known[words[i]] = by_word[i]
-    by_word.append(np.array([end_id], np.uint32).tobytes())
+    stems = pc.replace_substring_regex(vocabulary, r"^(.*\p{L})[.,!?;:*#$%&|]+$", r"\1")
+    marked = pc.not_equal(stems, vocabulary)
+    marks = pc.replace_substring_regex(vocabulary.filter(marked), r"^.*\p{L}", "")
+    parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+    ids, starts, sizes = _encode_words(_TOKENIZERS[tokenizer], parts.dictionary)
+    # Two more parts: nothing, for words without marks, and the end token.
+    nothing, end = len(starts), len(starts) + 1
+    ids, starts, sizes = np.append(ids, np.uint32(end_id)), np.append(starts, [0, len(ids)]), np.append(sizes, [0, 1])
+    by_word = np.full((len(vocabulary), 2), nothing)
+    by_word[:, 0] = np.asarray(parts.indices)[: len(vocabulary)]
+    by_word[np.asarray(marked), 1] = np.asarray(parts.indices)[len(vocabulary) :]
     # The end token follows the last word of each text.
-    codes = np.insert(codes.astype(np.int64), offsets[1:], len(words))
-    offsets = offsets + np.arange(len(offsets))
-    sizes = np.fromiter(map(len, by_word), np.int64) // 4
-    places = np.cumsum(sizes) - sizes
-    ends = np.concatenate(([0], np.cumsum(sizes[codes])))
-    reading = np.repeat(places[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])
-    return ends[offsets], np.frombuffer(b"".join(by_word), np.uint32)[reading]
-
-
-def _encode_words(encoder, words: list[str]):
-    """Each word with its ids as bytes.  Words of letters only are encoded in long lines,
-    in which the tokenizer numbers the words."""
-    single, lines = [], []
-    for word in words:
-        (lines if word.isalpha() else single).append(word)
-    lines = [lines[i : i + 1000] for i in range(0, len(lines), 1000)]
-    for line in lines:
-        encoded = encoder.encode(" ".join(line), add_special_tokens=False)
-        starts = np.flatnonzero(np.diff(np.array(encoded.word_ids), prepend=-1)) * 4
-        if len(starts) == len(line):
-            ids = np.array(encoded.ids, np.uint32).tobytes()
-            yield from zip(line, map(ids.__getitem__, map(slice, starts.tolist(), [*starts[1:].tolist(), None])))
+    read = np.insert(by_word[codes].ravel(), 2 * offsets[1:], end)
+    ends = np.concatenate(([0], np.cumsum(sizes[read])))
+    reading = np.repeat(starts[read] - ends[:-1], sizes[read]) + np.arange(ends[-1])
+    return ends[2 * offsets + np.arange(len(offsets))], ids[reading]
+
+
+def _encode_words(encoder, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all words in a row, and where each word's ids start and how many they are.
+
+    Words of letters only are encoded in long lines, in which the tokenizer numbers the words.
+    """
+    letters = np.asarray(pc.utf8_is_alpha(words))
+    single, plain = [np.flatnonzero(~letters)], np.flatnonzero(letters)
+    found, order, sizes = [], [], []
+    for start in range(0, len(plain), 1000):
+        line = plain[start : start + 1000]
+        encoded = encoder.encode(" ".join(words.take(pa.array(line)).to_pylist()), add_special_tokens=False)
+        own = np.flatnonzero(np.diff(np.array(encoded.word_ids), prepend=-1, append=-1))
+        if len(own) == len(line) + 1:
+            found.append(np.array(encoded.ids, np.uint32))
+            order.append(line)
+            sizes.append(np.diff(own))
         else:  # some word falls into parts, as those with a letter that has no one-letter lower case
-            single += line
-    yield from zip(single, (np.array(e.ids, np.uint32).tobytes() for e in encoder.encode_batch_fast(single, add_special_tokens=False)))
+            single.append(line)
+    order.append(np.concatenate(single))
+    ids = [np.array(e.ids, np.uint32) for e in encoder.encode_batch_fast(words.take(pa.array(order[-1])).to_pylist(), add_special_tokens=False)]
+    sizes.append(np.array([len(own) for own in ids], np.int64))
+    place = np.argsort(np.concatenate(order))
+    sizes = np.concatenate(sizes)
+    return np.concatenate([np.zeros(0, np.uint32), *found, *ids]), (np.cumsum(sizes) - sizes)[place], sizes[place]
 
 
 def pack(pieces: DataFrame, key: list[str], length: int = LENGTH) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and ``offset`` at which each is placed.
 
     ``pieces`` has a ``length`` column from 1 to ``length``; ``key`` orders the
-    pieces of one length.  Sequences are filled from offset 0 without gaps.
+    pieces of one length.  Sequences are filled from offset 0 without gaps.  Further
+    columns are kept, but none may be named like the two that are added.
     """
+    if {"sequence_id", "offset"} & {name.lower() for name in pieces.columns}:
+        raise ValueError("pieces have a column sequence_id or offset already")
     spark = pieces.sparkSession
     counted = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``length`` rows
     histogram = np.zeros(length + 1, np.int64)
@@ -138,21 +156,20 @@ def pack(pieces: DataFrame, key: list[str], length: int = LENGTH) -> DataFrame:
     slots = spark.createDataFrame(plan_sequences(histogram), "length long, first long, last long, sequence long, offset long")
     # Number the pieces of each length from 0.  Common lengths are numbered in groups.
     groups = int(histogram.sum() // GROUP) + 1
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*key), F.lit(groups)))
-    sizes = grouped.groupBy("length", "_group").count()
-    earlier = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_before", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count")
-    number = F.row_number().over(Window.partitionBy("length", "_group").orderBy(*key)) - 1
-    numbered = grouped.withColumn("_number", number).join(sizes, ["length", "_group"]).withColumn("_number", F.col("_number") + F.col("_before"))
+    # The row travels as one value, so that its columns can't clash with those below.
+    grouped = pieces.select(F.struct(*pieces.columns).alias("row"), "length", F.struct(*key).alias("key"), F.pmod(F.xxhash64(*key), F.lit(groups)).alias("group"))
+    sizes = grouped.groupBy("length", "group").count()
+    earlier = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count")
+    number = F.row_number().over(Window.partitionBy("length", "group").orderBy("key")) - 1
+    numbered = grouped.withColumn("number", number).join(sizes, ["length", "group"]).withColumn("number", F.col("number") + F.col("before"))
     # A length's places by number; as many rows as the histogram has bins, whatever the data.
-    by_length = slots.groupBy("length").agg(F.sort_array(F.collect_list(F.struct("first", "last", "sequence", "offset"))).alias("_slots"))
-    found = F.filter("_slots", lambda s: F.col("_number").between(s["first"], s["last"]))[0]
+    by_length = slots.groupBy("length").agg(F.sort_array(F.collect_list(F.struct("first", "last", "sequence", "offset"))).alias("slots"))
+    found = F.filter("slots", lambda s: F.col("number").between(s["first"], s["last"]))[0]
     return (
         numbered.join(F.broadcast(by_length), "length")
-        .withColumn("_slot", found)
-        .withColumn("sequence_id", F.col("_slot.sequence") + F.col("_number") - F.col("_slot.first"))
-        .withColumn("offset", F.col("_slot.offset"))
-        .select(*pieces.columns, "sequence_id", "offset")
+        .withColumn("slot", found)
+        .select("row.*", (F.col("slot.sequence") + F.col("number") - F.col("slot.first")).alias("sequence_id"), F.col("slot.offset").alias("offset"))
     )
 
 

@@ -62,7 +62,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     """
     chosen = labels.where(F.col("quality").isNotNull() & F.col(id_column).isNotNull()).select(id_column, "quality")
     chosen = chosen.orderBy(F.xxhash64(id_column), id_column, "quality").limit(SAMPLE)
-    texts = docs.select(id_column, F.col(text_column).alias("text")).join(F.broadcast(chosen), id_column).select("text", "quality")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen.withColumnRenamed(id_column, "id")), "id")
+    texts = texts.groupBy("id", "quality").agg(F.min("text").alias("text")).select("text", "quality")  # one text per label, however often its id occurs
     rows = texts.mapInArrow(_count_rows, "counts binary, quality int").toArrow()
     if not rows.num_rows:
         return QualityModel(np.ones(TERMS), np.zeros((TERMS, DIMENSIONS)), np.zeros((0, DIMENSIONS)), np.zeros(0))
@@ -83,11 +84,13 @@ def quality_score(docs: DataFrame, model: QualityModel, text_column: str = "text
 
     NULL and blank texts share the score of a document without terms.
     """
-    held = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, since executors need not have this package.
+    held = docs.sparkSession.sparkContext.broadcast((model.weights, model.axes, model.vectors, model.labels))
 
     @F.arrow_udf("double")
     def vote(texts: pa.Array) -> pa.Array:
-        parts = [held.value.scores(term_counts(texts.slice(i, BLOCK))) for i in range(0, len(texts), BLOCK)]
+        model = QualityModel(*held.value)
+        parts = [model.scores(term_counts(texts.slice(i, BLOCK))) for i in range(0, len(texts), BLOCK)]
         return pa.array(np.concatenate(parts or [np.zeros(0)]).astype(np.float64))
 
     return vote(F.col(text_column))

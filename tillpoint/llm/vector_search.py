@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import sys
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -125,13 +126,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_column: str = "vec_
         return given.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     # Equal vectors are searched for once.
     classes = materialize(usable.groupBy("vector").agg(F.min("id").alias("class_id"), F.count("*").alias("copies")), "vector-classes")
+    # Each length has an index of its own; tables hold vectors of one model, or of a few.
     length = F.size("vector")
-    # Vectors of a rare length fit one task, which compares them all; each other length has an index of its own.
-    large = {r["length"]: r["count"] for r in classes.groupBy(length.alias("length")).count().where(F.col("count") > BLOCK).collect()}
-    rare = classes.where(~length.isin(list(large))).withColumn("length", length)
-    found = rare.groupBy("length").applyInArrow(_comparer(cosine), LINKS)
-    for size, count in large.items():
-        found = found.unionByName(_search(classes.where(length == size), count, cosine))
+    sizes = {r["length"]: r["count"] for r in classes.groupBy(length.alias("length")).count().orderBy("length").collect()}
+    found = reduce(DataFrame.unionByName, [_search(classes.where(length == size), count, cosine) for size, count in sizes.items()])
     found = materialize(found, "vector-links")
     counts = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("class_id").alias("a"), F.col("other").alias("b")))
@@ -152,7 +150,7 @@ def _search(classes: DataFrame, count: int, cosine: float) -> DataFrame:
     """The links among ``count`` different vectors of one length."""
     sample = classes.orderBy(F.xxhash64("class_id"), "class_id").limit(SAMPLE).select("vector").toArrow().column("vector").combine_chunks()
     index = fit_index(_unit(_matrix(sample)), min(MOST_LISTS, math.isqrt(count), len(sample)))
-    held = classes.sparkSession.sparkContext.broadcast(index)
+    held = classes.sparkSession.sparkContext.broadcast((index.centres, index.codes))  # plain arrays, since executors need not have this package
     coded = materialize(classes.mapInArrow(_encoder(held, cosine), "class_id long, copies long, vector array<double>, list int, codes binary, error double, probes binary"), "vector-codes")
     sizes = {r["list"]: r["count"] for r in coded.groupBy("list").count().collect()}  # at most MOST_LISTS rows
     blocks = np.array([-(-sizes.get(i, 0) // BLOCK) for i in range(len(index.centres))])
@@ -180,11 +178,12 @@ def _flags(packed: pa.Array, lists: int) -> np.ndarray:
 
 def _encoder(held, cosine: float):
     def encode(batches):
+        index = Index(*held.value)
         for batch in batches:
             if batch.num_rows:
                 vectors = _unit(_matrix(batch.column("vector")))
-                lists, codes, errors = held.value.encode(vectors)
-                probes = np.packbits(held.value.probes(vectors, lists, cosine), axis=1)
+                lists, codes, errors = index.encode(vectors)
+                probes = np.packbits(index.probes(vectors, lists, cosine), axis=1)
                 added = [pa.array(lists.astype(np.int32)), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(errors), pa.array([p.tobytes() for p in probes], pa.binary())]
                 yield pa.RecordBatch.from_arrays([batch.column(n) for n in ("class_id", "copies", "vector")] + added, ["class_id", "copies", "vector", "list", "codes", "error", "probes"])
 
@@ -239,24 +238,6 @@ def _repeat(values: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.repeat(values, times), np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
 
 
-def _comparer(cosine: float):
-    """Compares all vectors of a group."""
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids, copies = np.asarray(table.column("class_id")), np.asarray(table.column("copies"))
-        vectors = _unit(_matrix(table.column("vector").combine_chunks()))
-        heads, out = np.arange(len(ids)), []
-        for start in range(0, len(ids), QUERIES):
-            for row, linked in enumerate(vectors[start : start + QUERIES] @ vectors.T >= cosine, start):
-                linked[row] = False
-                if linked.any():
-                    out += _linked(ids[row], np.flatnonzero(linked), heads, ids, copies)
-        return _links(out)
-
-    return compare
-
-
 def _linked(row: int, own: np.ndarray, heads: np.ndarray, ids: np.ndarray, copies: np.ndarray) -> list[tuple]:
     """A vector's links with the vectors at ``own``: their number, and one link to each group not yet joined."""
     groups = np.unique(heads[own])
@@ -277,7 +258,7 @@ def _searcher(held, cosine: float):
         targets, queries = np.flatnonzero(role == MEMBER), np.flatnonzero(role != MEMBER)
         out: list[tuple[int, int, int | None]] = []
         if len(targets) and len(queries):
-            index = held.value
+            index = Index(*held.value)
             codes = np.frombuffer(b"".join(table.column("codes").take(pa.array(targets)).to_pylist()), np.uint8).reshape(len(targets), -1)
             here, home = table.column("list")[0].as_py(), np.asarray(table.column("home"))
             centre = index.centres[here]
