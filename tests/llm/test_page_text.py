@@ -20,6 +20,12 @@ PAGES = [
     ("<head><meta charset=utf-8><title>T</title>\n<link rel=a><h1>Head</h1>text", "Head\n\ntext"),
     ("<head><style>p{}</style><template><p>no</p></template> plain <b>text</b>", "plain text"),
     ("<html><head> <title>T</title> </head> <body>x", "x"),
+    ("<table><tr><td>a<td>b<td>c<tr><td colspan=2>Total<td>9</table>", "a  b  c\nTotal  9"),
+    ("<table><tr><td>aaaa<td>bbbb<td>c<tr><td colspan='2'>Total<td>9<tr><td>x<td>y<td>z</table>", "aaaa  bbbb  c\nTotal       9\nx     y     z"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("a<dialog>no</dialog>b<dialog open>yes</dialog>", "a\nb\nyes"),
+    ("<details><summary>More</summary>no<p>no</details>x<details open><summary>S</summary>yes</details>", "More\nx\nS\nyes"),
+    ("<details hidden><summary>no</summary>no</details>x", "x"),
     ("", ""),
     ("   \n ", ""),
     ("<a title='x > y' href=\"/q\">link</a", "link</a"),

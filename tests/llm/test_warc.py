@@ -1,8 +1,10 @@
 import gzip
 import hashlib
+import random
 
 import pytest
 
+from tillpoint.llm import warc
 from tillpoint.llm.warc import archive_files, read_warc, with_revisits, write_warc
 
 
@@ -43,5 +45,24 @@ def test_archives_are_plain_gzip_and_can_be_listed(spark, tmp_path):
     assert read_warc(listed).count() == 5
 
 
+def test_archives_are_read_once(tmp_path, monkeypatch):
+    pages = [warc._member({"id": i, "uri": "u", "payload": random.Random(i).randbytes(900), "refers_to": None}) for i in range(4000)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(pages))
+    size, read, more = sum(map(len, pages)), [], warc._Held.more
+
+    def counted(held):
+        before = held.source.tell()
+        found = more(held)
+        read.append(held.source.tell() - before)
+        return found
+
+    monkeypatch.setattr(warc._Held, "more", counted)
+    for step in (1_500_000, 10**9):
+        read.clear()
+        found = [r for start in range(0, size, step) for r in warc.records_in_range(str(tmp_path / "a.warc.gz"), start, start + step)]
+        assert [r["record_id"] for r in found] == [f"urn:record:{i}" for i in range(4000)]
+        assert size <= sum(read) < 1.5 * size
+
+
 def test_empty_table(spark, tmp_path):
     assert read_warc(write_warc(with_revisits(records(spark, [])), f"file://{tmp_path}/archive")).count() == 0

@@ -50,7 +50,8 @@ IMPLIED = {
     "tr": ({"td", "th", "tr"}, {"table"}),
     **{name: ({"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}, {"table"}) for name in ("thead", "tbody", "tfoot")},
 }
-WIDEST = 60  # characters to which table columns are aligned
+WIDEST = 60  # characters to which table columns are aligned; longer lines stand out of their column
+MOST_COLUMNS, MOST_ROWS = 1000, 65534  # that a cell may span by the HTML standard
 
 
 class _Flow:
@@ -88,19 +89,38 @@ class _Flow:
 
 
 class _Table:
+    """Cells of a table: each with its lines and the columns and rows that it spans."""
+
     def __init__(self, outer: _Flow):
         self.outer, self.rows = outer, []
 
     def close(self) -> None:
         """Put the rows into the outer flow, cells aligned in columns."""
-        cells = [[flow.lines for flow in row] for row in self.rows]
-        widths = Counter()
-        for row in cells:
-            for i, lines in enumerate(row):
-                widths[i] = max([widths[i], *(len(line) for line in lines if len(line) <= WIDEST)])
-        for row in cells:
-            for n in range(max(map(len, row), default=0)):
-                self.outer.run = ["  ".join((lines[n] if n < len(lines) else "").ljust(widths[i]) for i, lines in enumerate(row))]
+        taken: dict[int, int] = {}  # columns that cells from above reach into, and for how many more rows
+        widths, placed = Counter(), []
+        for row in self.rows:
+            free, cells = 0, []
+            for flow, columns, rows in row:
+                while taken.get(free):
+                    free += 1
+                cells.append((free, columns, flow.lines))
+                for column in range(free, free + columns):
+                    taken[column] = rows
+                free += columns
+            taken = {column: rows - 1 for column, rows in taken.items() if rows > 1}
+            placed.append(cells)
+        for at, columns, lines in (cell for row in placed for cell in row):
+            if columns == 1:
+                widths[at] = max([widths[at], *(len(line) for line in lines if len(line) <= WIDEST)])
+        for row in placed:
+            for n in range(max((len(lines) for *_, lines in row), default=0)):
+                line, end = "", 0
+                for at, columns, lines in row:
+                    line += "".join(" " * widths[column] + "  " for column in range(end, at))
+                    end = at + columns
+                    width = sum(widths[column] + 2 for column in range(at, end)) - 2
+                    line += (lines[n] if n < len(lines) else "").ljust(width) + "  "
+                self.outer.run = [line]
                 self.outer.end_line(kept=True)
 
 
@@ -129,7 +149,11 @@ class _Layout:
         if name in VOID:
             return
         given = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if attributes.strip(" /") else {}
-        hidden = name in HIDDEN or "hidden" in given or bool(INVISIBLE_STYLE.search(given.get("style", "")))
+        hidden = int(name in HIDDEN or "hidden" in given or bool(INVISIBLE_STYLE.search(given.get("style", ""))))
+        if name in ("dialog", "details") and "open" not in given:
+            hidden += 1
+        elif name == "summary" and self.stack and self.stack[-1][0] == "details" and self.stack[-1][1]:
+            hidden -= 1  # all that a closed details element shows
         self.hidden += hidden
         self.kept += name in ("pre", "textarea")
         self.open[name] += 1
@@ -151,7 +175,7 @@ class _Layout:
             self.flow = _Flow()
             if not self.tables[-1].rows:
                 self.tables[-1].rows.append([])
-            self.tables[-1].rows[-1].append(self.flow)
+            self.tables[-1].rows[-1].append((self.flow, _span(given.get("colspan"), MOST_COLUMNS), _span(given.get("rowspan"), MOST_ROWS)))
         self.stack.append((name, hidden, undo))
 
     def end(self, name: str) -> None:
@@ -211,6 +235,11 @@ class _Layout:
             self.flow.gap |= name in SPACED and not (nested and name in ("ul", "ol"))
 
 
+def _span(given: str | None, most: int) -> int:
+    found = re.match(r"\s*(\d{1,9})", given or "")
+    return min(max(int(found[1]), 1), most) if found else 1
+
+
 def render(page: str | None) -> str | None:
     """The visible text of a page; None for None."""
     if page is None:

@@ -22,7 +22,7 @@ KEY = "change-me"  # only fits trials; real runs pass a secret of their own
 # What each kind of value looks like.  Where several fit, the first counts.
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}"
-PASSWORD = r"(?:password|passwd|secret|api_key)=[A-Za-z0-9!@#$%^&*_+-]{1,128}"
+PASSWORD = r"(?:password|passwd|secret|api_key)=[A-Za-z0-9!@#$%^&*_+-]+"
 SECRET_KEY = r"[0-9a-f]{40}"
 ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}"
@@ -46,8 +46,10 @@ KINDS = (
 )
 ANY = f"(?<!{LETTERS})(?:" + "|".join(f"{before}(?:{kind}){after}" for before, kind, after in KINDS) + ")"
 
-# Dates are permuted among 200 spans of 365 days from this day on.
+# Dates are permuted among 200 spans of 365 days from this day on, those with slashes among as many years.
 FIRST_DAY, SPANS, SPAN_DAYS = "1900-01-01", 200, 365
+FIRST_YEAR, YEARS = 1900, 200
+PART = 64  # characters of a secret that are permuted together
 
 
 def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
@@ -76,7 +78,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(fits(EMAIL), F.concat(_spelled(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(fits(ACCESS_KEY), F.concat(F.lit("AKIA"), _spelled(F.substring(value, 5, 16), key)))
-        .when(fits(PASSWORD), F.concat(F.substring_index(value, "=", 1), F.lit("="), _spelled(F.regexp_replace(value, "^[a-z_]+=", ""), key)))
+        .when(fits(PASSWORD), F.concat(F.substring_index(value, "=", 1), F.lit("="), _secret(F.regexp_replace(value, "^[a-z_]+=", ""), key)))
         .when(fits(SECRET_KEY), _hexadecimal(value, key))
         .when(fits(ADDRESS), _address(value, key))
         .when(fits(DATE), _date(value, key))
@@ -86,7 +88,7 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
-def permute(symbols: Column, sizes: Column, key: str) -> Column:
+def permute(symbols: Column, sizes: Column, key: str | Column) -> Column:
     """A keyed one-to-one mapping of the arrays whose symbol ``i`` is below ``sizes[i]``.
 
     Each round shifts every other symbol by a draw that depends on the ones in
@@ -112,7 +114,14 @@ def _numbers(texts: Column) -> Column:
     return texts.cast("array<bigint>")
 
 
-def _spelled(value: Column, key: str) -> Column:
+def _secret(value: Column, key: str) -> Column:
+    """Secrets of any length, in parts that each have a key of their own."""
+    parts = F.regexp_extract_all(value, F.lit(f"(.{{1,{PART}}})"), F.lit(1))
+    own = lambda i: F.when(i == 0, F.lit(key)).otherwise(F.concat(F.lit(key), F.lit("/"), i.cast("string")))
+    return F.array_join(F.transform(parts, lambda part, i: _spelled(part, own(i))), "")
+
+
+def _spelled(value: Column, key: str | Column) -> Column:
     """Letters and digits permuted among their kind; other characters stay in place."""
     first = {"[0-9]": (48, 10), "[a-z]": (97, 26), "[A-Z]": (65, 26)}
 
@@ -144,18 +153,45 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Real dates from 1900 to 2099, year first or last (then day/month or, if only that is real, month/day)."""
+    """Real dates from 1900 to 2099, year first or last."""
+    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("bigint")
 
-    def moved(form: str, otherwise: Column) -> Column:
-        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("bigint")
+    def renamed(day: Column) -> Column:
+        parts = permute(F.array(F.floor(day / SPAN_DAYS), day % SPAN_DAYS), F.array(F.lit(SPANS).cast("bigint"), F.lit(SPAN_DAYS).cast("bigint")), key)
+        return bind(parts, lambda p: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (p[0] * SPAN_DAYS + p[1]).cast("int")), "yyyy-MM-dd"))
 
-        def renamed(day: Column) -> Column:
-            parts = permute(F.array(F.floor(day / SPAN_DAYS), day % SPAN_DAYS), F.array(F.lit(SPANS).cast("bigint"), F.lit(SPAN_DAYS).cast("bigint")), key)
-            return bind(parts, lambda p: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (p[0] * SPAN_DAYS + p[1]).cast("int")), form))
+    ordered = bind(day, lambda day: F.when(day.between(0, SPANS * SPAN_DAYS - 1), renamed(day)))
+    return F.when(value.contains("-"), F.coalesce(ordered, value)).otherwise(bind(_numbers(F.split(value, "/")), lambda parts: _slashed(value, parts, key)))
 
-        return F.coalesce(bind(day, lambda day: F.when(day.between(0, SPANS * SPAN_DAYS - 1), renamed(day))), otherwise)
 
-    return F.when(value.contains("-"), moved("yyyy-MM-dd", value)).otherwise(moved("dd/MM/yyyy", moved("MM/dd/yyyy", value)))
+def _slashed(value: Column, parts: Column, key: str) -> Column:
+    """Dates with slashes, day first or month first.
+
+    Which one it is shows if a number is above 12, so such dates are permuted among
+    themselves, and those that could be either among themselves.
+    """
+    year = parts[2] - FIRST_YEAR
+    low, high = F.least(parts[0], parts[1]), F.greatest(parts[0], parts[1])
+    sizes = lambda *n: F.array(*(F.lit(x).cast("bigint") for x in n))
+    two = lambda number: F.lpad(number.cast("string"), 2, "0")
+
+    def spelled(first: Column, second: Column, years: Column) -> Column:
+        return F.concat_ws("/", two(first), two(second), (years + FIRST_YEAR).cast("string"))
+
+    def real(p: Column) -> Column:
+        return p[1] + 13 <= F.dayofmonth(F.last_day(F.make_date((p[0] + FIRST_YEAR).cast("int"), (p[2] + 1).cast("int"), F.lit(1))))
+
+    def certain(p: Column) -> Column:
+        day, month = p[1] + 13, p[2] + 1
+        return F.when(parts[0] > 12, spelled(day, month, p[0])).otherwise(spelled(month, day, p[0]))
+
+    either = bind(permute(F.array(year, parts[0] - 1, parts[1] - 1), sizes(YEARS, 12, 12), key), lambda p: spelled(p[1] + 1, p[2] + 1, p[0]))
+    # Going on until the result is a real date keeps the mapping one-to-one; more than a few turns don't happen.
+    start = F.array(year, high - 13, low - 1)
+    turned = lambda p: permute(p, sizes(YEARS, 19, 12), key)
+    walked = F.aggregate(F.sequence(F.lit(1), F.lit(12)), turned(start), lambda p, _: F.when(real(p), p).otherwise(turned(p)))
+    valid = year.between(0, YEARS - 1) & (low >= 1) & (low <= 12) & (high <= 31)
+    return F.when(valid & (high <= 12), either).when(valid & real(start), bind(walked, certain)).otherwise(value)
 
 
 def _social(value: Column, key: str) -> Column:

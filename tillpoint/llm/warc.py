@@ -30,7 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAGIC = b"\x1f\x8b\x08"
 RANGE = 32_000_000  # bytes of an archive per task
-STEP = 1_000_000  # bytes read at a time
+STEP = 262_144  # bytes read at a time
+SENT = 1_000_000  # bytes of payload that leave a task together, about
 LEVEL = 4  # of compression: much faster than the default for a few per cent more bytes
 LEAST_REVISIT = 1000  # bytes from which an equal payload is stored once
 
@@ -119,12 +120,13 @@ def read_warc(files: DataFrame, range_bytes: int = RANGE) -> DataFrame:
     def read(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                records = []
+                records, size = [], 0
                 for record in records_in_range(row["file"], row["start"], row["start"] + range_bytes):
                     records.append(record)
-                    if sum(len(r["payload"] or b"") for r in records) > STEP:
+                    size += len(record["payload"] or b"")
+                    if size > SENT or len(records) > SENT // 100:
                         yield pa.RecordBatch.from_pylist(records, _SCHEMA)
-                        records = []
+                        records, size = [], 0
                 yield pa.RecordBatch.from_pylist(records, _SCHEMA)
 
     return ranges.mapInArrow(read, RECORD)
@@ -136,34 +138,57 @@ _SCHEMA = pa.schema(
 
 
 def records_in_range(file: str, start: int, end: int):
-    """Records whose first byte lies in ``[start, end)`` of an archive."""
+    """Records whose first byte lies in ``[start, end)`` of an archive.
+
+    The range is read once, and on to the end of its last record.
+    """
     store, name = fs.FileSystem.from_uri(file) if ":" in file else (fs.LocalFileSystem(), file)
     with store.open_input_file(name) as source:
-        size, at = source.size(), start
-        while at < min(end, size):
-            source.seek(at)
-            window = source.read(STEP + len(MAGIC) - 1)
-            found = window.find(MAGIC)
-            if found < 0:
-                at += STEP
-                continue
-            at += found
-            if at >= end:
+        source.seek(start)
+        held, at = _Held(source), 0
+        while start + at < end:
+            at = held.find(MAGIC, at)
+            if at is None or start + at >= end:
                 return
-            content, length = _inflate(source, at)
+            content, length = _inflate(held, at)
             if content is None:
                 at += 1
                 continue
             yield _parse(content)
-            at += length
+            held.offset += at + length
+            start, at = start + at + length, 0
+
+
+class _Held:
+    """What has been read of a file and is still needed; ``offset`` is where that starts in ``data``."""
+
+    def __init__(self, source):
+        self.source, self.data, self.offset = source, b"", 0
+
+    def more(self) -> bool:
+        piece = self.source.read(STEP)
+        self.data, self.offset = self.data[self.offset :] + piece, 0
+        return bool(piece)
+
+    def get(self, at: int, size: int) -> bytes:
+        """Up to ``size`` bytes from ``at`` on; none at the end of the file."""
+        while len(self.data) <= self.offset + at and self.more():
+            pass
+        return self.data[self.offset + at : self.offset + at + size]
+
+    def find(self, wanted: bytes, at: int) -> int | None:
+        while (found := self.data.find(wanted, self.offset + at)) < 0:
+            at = max(at, len(self.data) - self.offset - len(wanted) + 1)
+            if not self.more():
+                return None
+        return found - self.offset
 
 
-def _inflate(source, at: int) -> tuple[bytes | None, int]:
-    """The content and length of the record at a place; no content if none starts there."""
-    source.seek(at)
+def _inflate(held: _Held, at: int) -> tuple[bytes | None, int]:
+    """The content of the record at a place and the bytes up to its end; no content if none starts there."""
     unpacker, content, length = zlib.decompressobj(31), [], 0
     while not unpacker.eof:
-        piece = source.read(65_536 if not length else STEP)
+        piece = held.get(at + length, 65_536)
         if not piece:
             return None, 0  # cut short
         try:
