@@ -37,8 +37,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, personal data replaced by pseudonyms."""
-    return pseudonyms.pseudonymize(docs, pseudonyms.KEY).withColumn("n_chars", F.length("text").cast("long"))
+    """All documents, personal data replaced by pseudonyms.
+
+    The session setting ``spark.tillpoint.pseudonym.key`` holds the secret key; the default only fits trials.
+    """
+    return pseudonyms.pseudonymize(docs, spark.conf.get("spark.tillpoint.pseudonym.key", pseudonyms.KEY)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
