@@ -4,8 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from helpers import raw_rows
 from tillpoint import jobs
 from tillpoint.operators.churn_model import FEATURES, churn_propensity, customer_features, train_churn_model
+from tillpoint.plans import pipeline
 
 AS_OF = dt.date(2025, 1, 1)
 
@@ -36,3 +38,12 @@ def test_features_by_hand(spark):
     got = {r.CustomerID: r for r in customer_features(df, AS_OF).collect()}
     assert got[1].Recency_Days == (AS_OF - dt.date(2024, 3, 1)).days and got[1].Frequency == 2 and got[1].Monetary == 40.0
     assert got[2].Tenure_Days == (AS_OF - dt.date(2024, 6, 1)).days and got[2].Online_Share == 1.0
+
+
+def test_histories_without_two_outcomes(spark):
+    def scored(*days):
+        return churn_propensity(pipeline.clean_sales(raw_rows(spark, [{"CustomerID": i % 20, "TransactionDate": d} for d in days for i in range(40)])).table, AS_OF)
+
+    assert scored().count() == 0 and scored().columns[-2:] == ["Predicted_Churn", "Inactive_Rule"]
+    assert {(r.Churn_Probability, r.Predicted_Churn) for r in scored("2023-01-01").collect()} == {(1.0, 1)}
+    assert {(r.Churn_Probability, r.Predicted_Churn) for r in scored("2024-12-01").collect()} == {(None, None)}

@@ -4,10 +4,12 @@ import csv
 import glob
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from helpers import raw_rows
 from tillpoint import jobs
 from tillpoint.schema import RAW_COLUMNS
-from tillpoint.sources.csv_lines import load_sales_csv
+from tillpoint.sources.csv_lines import load_sales_csv, read_csv_lines
 from tillpoint.sources.sinks import export_reports
 from tillpoint.sources.tables import read_sales
 
@@ -35,6 +37,28 @@ def test_csv_fields_of_any_length_and_form(spark):
     assert [r.ProductName for r in result.rows.orderBy("line_no").collect()] == list(cases.values())
 
 
+def test_many_tasks_read_one_file(spark, tmp_path):
+    rows = [f"row {i}" + "," * (i % 50) for i in range(20_000)]
+    (tmp_path / "large.csv").write_bytes("\r\n".join(rows).encode())
+    (tmp_path / "small.csv").write_text("a\n\nb\n")
+    (tmp_path / "empty.csv").write_text("")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    try:
+        lines = read_csv_lines(spark, str(tmp_path))
+        assert lines.where("file_name = 'large.csv'").select(F.spark_partition_id()).distinct().count() > 5
+        found = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == {("large.csv", i): row for i, row in enumerate(rows, 1)} | {("small.csv", 1): "a", ("small.csv", 2): "", ("small.csv", 3): "b"}
+
+
+def test_results_stay_readable_after_a_rerun(spark, tmp_path):
+    raw_rows(spark, [{}] * 3).write.parquet(f"{tmp_path}/sales_data.parquet")
+    first = jobs.sales_cube(spark, str(tmp_path))
+    rows = first.count()
+    assert jobs.sales_cube(spark, str(tmp_path)).count() == rows == first.count()
+
+
 def test_headed_csv_keeps_quotes_and_commas(spark, tmp_path):
     row = ["7", "1", "2023-01-01", "10", "Cash", "1", "0", "A", "Online", "30", "Male", "1", '27" screen, black', "West", "No", "3", "5", "2", "true"]
     with open(f"{tmp_path}/in.csv", "w", newline="") as f:

@@ -82,3 +82,10 @@ def test_stream_restart_matches_batch(spark):
     quarantined = {(r.file_name, r.line_no): r.reason for r in read_quarantine(spark, tables).collect()}
     assert set(quarantined) == {("d1", 4), ("d3", 30)}
     assert quarantined[("d3", 30)] == "TransactionAmount"
+
+
+def test_nothing_has_landed(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    tables = run_feed_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), state_partitions=2)
+    readers = (read_ingested, read_quarantine, read_latest, read_daily_sales, read_suspicious_customers)
+    assert [read(spark, tables).count() for read in readers] == [0] * 5

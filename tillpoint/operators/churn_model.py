@@ -89,9 +89,13 @@ def _pipeline() -> Pipeline:
 
 @dataclass
 class ChurnModel:
-    model: PipelineModel
+    """``model`` is None where the histories show only one outcome, whose probability is then ``constant``,
+    or none at all, which leaves ``constant`` None, too."""
+
+    model: PipelineModel | None
     training_cutoff: dt.date
     holdout_auc: float | None
+    constant: float | None = None
 
 
 def train_churn_model(df: DataFrame, as_of: dt.date, horizon_months: int = 6, holdout_share: float = 0.2) -> ChurnModel:
@@ -102,6 +106,9 @@ def train_churn_model(df: DataFrame, as_of: dt.date, horizon_months: int = 6, ho
     bucket = F.pmod(F.xxhash64("CustomerID"), F.lit(100))
     train = labelled.filter(bucket >= int(holdout_share * 100))
     holdout = labelled.filter(bucket < int(holdout_share * 100))
+    outcomes = [r["label"] for r in train.select("label").distinct().collect()]
+    if len(outcomes) < 2:
+        return ChurnModel(None, cutoff, None, *outcomes)
     model = _pipeline().fit(train)
     scored = model.transform(holdout)
     auc = None
@@ -113,15 +120,19 @@ def train_churn_model(df: DataFrame, as_of: dt.date, horizon_months: int = 6, ho
 def churn_propensity(df: DataFrame, as_of: dt.date, horizon_months: int = 6) -> DataFrame:
     """Every known customer with history before ``as_of``, with the features, the
     probability of buying nothing in the next ``horizon_months`` months, the
-    predicted class, and whether the inactivity rule already calls them churned."""
+    predicted class, and whether the inactivity rule already calls them churned.
+    Probability and class are NULL if no history is old enough to learn from."""
     fitted = train_churn_model(df, as_of, horizon_months)
     current = customer_features(df, as_of)
-    scored = fitted.model.transform(current)
+    if fitted.model:
+        scored = fitted.model.transform(current).withColumn("chance", vector_to_array("probability")[1])
+    else:
+        scored = current.withColumn("chance", F.lit(fitted.constant).cast("double")).withColumn("prediction", F.col("chance"))
     inactive_since = _months_before(as_of, horizon_months)
     return scored.select(
         "CustomerID",
         *FEATURES,
-        vector_to_array("probability")[1].alias("Churn_Probability"),
+        F.col("chance").alias("Churn_Probability"),
         F.col("prediction").cast("int").alias("Predicted_Churn"),
         # Last purchase strictly before as_of minus the horizon, as in the inactivity rule.
         (F.col("Recency_Days") > F.lit((as_of - inactive_since).days)).alias("Inactive_Rule"),

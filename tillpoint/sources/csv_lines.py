@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpoint.schema import RAW_COLUMNS
@@ -61,15 +61,18 @@ def load_sales_csv(lines: DataFrame) -> LoadResult:
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the CSV files under ``path`` as ``file_name, line_no, line``.
 
-    Each file is read whole so its lines can be numbered; drop files are
-    small, and different files are read by different tasks.
+    A large file is split, so that many tasks read it.  Each part's lines have
+    consecutive ids; how many lines the parts before it have is counted first, and
+    gives the line numbers.  Lines end with a line feed, with or without a carriage return.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-        F.col("value"),
+    text = spark.read.option("lineSep", "\n").text(path)
+    part = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
+    lines = text.select(*part, F.monotonically_increasing_id().alias("id"), "value")
+    parts = lines.groupBy("file", "start").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines")
+    return lines.join(parts, ["file", "start"]).select(
+        F.element_at(F.split("file", "/"), -1).alias("file_name"),
+        (F.col("before") + F.col("id") - F.col("first") + 1).alias("line_no"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
     )
-    lines = files.select(
-        "file_name", F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)).alias("pos", "line")
-    )
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint.sources.tables import read_or_empty
+
 MANIFEST = "version long, written_at timestamp, tables map<string,array<string>>"
 
 
@@ -44,7 +45,7 @@ class Versions:
 
     def history(self) -> DataFrame:
         """All versions with the folders of their tables, the oldest first."""
-        return self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest").orderBy("version")
+        return read_or_empty(self.spark, f"{self.path}/manifest", MANIFEST).orderBy("version")
 
     def superseded(self) -> list[str]:
         """Folders that only earlier versions use.  They can be deleted once nobody reads those."""
@@ -55,12 +56,7 @@ class Versions:
         return sorted(r["folder"] for r in folders.where(~F.col("folder").isin([f for own in tables.values() for f in own])).collect())
 
     def _latest(self) -> tuple[int, dict[str, list[str]]]:
-        try:
-            row = self.history().orderBy(F.desc("version"), F.desc("written_at")).first()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            row = None
+        row = self.history().orderBy(F.desc("version"), F.desc("written_at")).first()
         return (row["version"], dict(row["tables"])) if row else (0, {})
 
     def _write(self, name: str, table: DataFrame) -> str:

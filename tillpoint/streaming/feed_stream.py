@@ -43,6 +43,7 @@ from tillpoint.functions.dates import parse_transaction_date
 from tillpoint.operators.merge import latest_versions
 from tillpoint.schema import FEED_KEY_COLUMNS, MONEY, RAW_COLUMNS, RAW_SCHEMA, TOTAL
 from tillpoint.sources.feed import parse_feed
+from tillpoint.sources.tables import read_or_empty
 
 # The Python functions below run on executors; ship them by value so the
 # executors need not have this package installed.
@@ -282,23 +283,29 @@ def run_feed_stream(
     return FeedTables(output_path)
 
 
+# The tables as the stream writes them.  Before the first valid or invalid line some don't exist.
+_LINES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in VERSION_SCHEMA)
+_DAILY = "TransactionDate date, amount_delta decimal(20,2), amounts_delta long, rows_delta long"
+_CUSTOMERS = "CustomerID long, returns_delta long, deep_discounts_delta long"
+
+
 def read_ingested(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Kept lines: valid, not an exact re-send of an earlier line."""
-    return spark.read.parquet(tables.path("ingested")).select(*FEED_KEY_COLUMNS, *RAW_COLUMNS)
+    return read_or_empty(spark, tables.path("ingested"), _LINES).select(*FEED_KEY_COLUMNS, *RAW_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    return spark.read.parquet(tables.path("quarantine"))
+    return read_or_empty(spark, tables.path("quarantine"), "file_name string, line_no long, arrived_at timestamp_ntz, reason string")
 
 
 def read_latest(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The newest version of every transaction seen so far."""
-    return latest_versions(spark.read.parquet(tables.path("latest")).drop("batch_id"))
+    return latest_versions(read_or_empty(spark, tables.path("latest"), _LINES).drop("batch_id"))
 
 
 def read_daily_sales(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Revenue and transactions per day over the newest versions."""
-    totals = spark.read.parquet(tables.path("daily_delta")).groupBy("TransactionDate").agg(
+    totals = read_or_empty(spark, tables.path("daily_delta"), _DAILY).groupBy("TransactionDate").agg(
         F.sum("amount_delta").alias("_amount"),
         F.sum("amounts_delta").alias("_amounts"),
         F.sum("rows_delta").alias("Transactions"),
@@ -313,7 +320,7 @@ def read_daily_sales(spark: SparkSession, tables: FeedTables) -> DataFrame:
 def read_suspicious_customers(spark: SparkSession, tables: FeedTables, returns: int = 5, discount_orders: int = 3) -> DataFrame:
     """Known customers whose newest versions hold more than ``returns`` returns or more
     than ``discount_orders`` orders discounted above 50 percent."""
-    totals = spark.read.parquet(tables.path("customer_delta")).groupBy("CustomerID").agg(
+    totals = read_or_empty(spark, tables.path("customer_delta"), _CUSTOMERS).groupBy("CustomerID").agg(
         F.sum("returns_delta").cast("bigint").alias("Total_Returns"),
         F.sum("deep_discounts_delta").cast("bigint").alias("High_Discount_Orders"),
     )
