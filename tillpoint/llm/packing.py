@@ -32,7 +32,7 @@ for _module in (sys.modules[__name__], common):
 LENGTH = 2048  # tokens in a sequence
 SWEEPS = 3  # passes of the least-squares fit over all patterns
 GROUP = 1_000_000  # pieces that are numbered together, about
-GATHERED = 24_000_000  # bytes of text that are tokenized together, about; each of their words is looked at once
+GATHERED = 12_000_000  # bytes of text that are tokenized together, about; each of their words is looked at once
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = 0, ids: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -110,7 +110,8 @@ def _encode(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray, n
     # The end token follows the last word of each text.
     read = np.insert(by_word[codes].ravel(), 2 * offsets[1:], end)
     ends = np.concatenate(([0], np.cumsum(sizes[read])))
-    reading = np.repeat(starts[read] - ends[:-1], sizes[read]) + np.arange(ends[-1])
+    reading = np.repeat((starts[read] - ends[:-1]).astype(np.int32), sizes[read])
+    reading += np.arange(len(reading), dtype=np.int32)
     return ends[2 * offsets + np.arange(len(offsets))], ids[reading]
 
 
