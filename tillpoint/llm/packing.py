@@ -104,13 +104,14 @@ def _encode(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray, n
     # Two more parts: nothing, for words without marks, and the end token.
     nothing, end = len(starts), len(starts) + 1
     ids, starts, sizes = np.append(ids, np.uint32(end_id)), np.append(starts, [0, len(ids)]), np.append(sizes, [0, 1])
-    by_word = np.full((len(vocabulary), 2), nothing)
+    by_word = np.full((len(vocabulary), 2), nothing, np.int32)
+    starts, sizes = starts.astype(np.int32), sizes.astype(np.int32)
     by_word[:, 0] = np.asarray(parts.indices)[: len(vocabulary)]
     by_word[np.asarray(marked), 1] = np.asarray(parts.indices)[len(vocabulary) :]
     # The end token follows the last word of each text.
     read = np.insert(by_word[codes].ravel(), 2 * offsets[1:], end)
     ends = np.concatenate(([0], np.cumsum(sizes[read])))
-    reading = np.repeat((starts[read] - ends[:-1]).astype(np.int32), sizes[read])
+    reading = np.repeat(starts[read] - ends[:-1].astype(np.int32), sizes[read])
     reading += np.arange(len(reading), dtype=np.int32)
     return ends[2 * offsets + np.arange(len(offsets))], ids[reading]
 
@@ -134,7 +135,10 @@ def _encode_words(encoder, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.
         else:  # some word falls into parts, as those with a letter that has no one-letter lower case
             single.append(line)
     order.append(np.concatenate(single))
-    ids = [np.array(e.ids, np.uint32) for e in encoder.encode_batch_fast(words.take(pa.array(order[-1])).to_pylist(), add_special_tokens=False)]
+    ids = []
+    for start in range(0, len(order[-1]), 5000):  # the tokenizer's own results take far more memory than the ids
+        line = words.take(pa.array(order[-1][start : start + 5000])).to_pylist()
+        ids += [np.array(e.ids, np.uint32) for e in encoder.encode_batch_fast(line, add_special_tokens=False)]
     sizes.append(np.array([len(own) for own in ids], np.int64))
     place = np.argsort(np.concatenate(order))
     sizes = np.concatenate(sizes)
