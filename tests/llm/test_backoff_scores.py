@@ -23,7 +23,10 @@ def test_matches_direct_scoring(spark, monkeypatch, frequent):
     found = {r.doc_id: r for r in module.backoff_scores(documents(spark, rows)).collect()}
     assert len(found) == len(rows)
     for i, own in pairs.items():
-        logs = [n * math.log((seen[p] - n) / first[p[0]] if seen[p] > n else 0.4 * second[p[1]] / total) for p, n in own.items()]
+        own_first = Counter()
+        for (a, _), n in own.items():
+            own_first[a] += n
+        logs = [n * math.log((seen[p] - n) / (first[p[0]] - own_first[p[0]]) if seen[p] > n else 0.4 * second[p[1]] / total) for p, n in own.items()]
         assert found[i].n_words == len(docs[i])
         assert found[i].score == (pytest.approx(sum(logs) / len(docs[i])) if logs else None)
 

@@ -1,8 +1,8 @@
 """Language-model scores of documents by stupid backoff, as joins on count tables.
 
 The corpus is its own model: a pair of words that other documents use scores its
-relative frequency after the first word, any other pair falls back to a
-fraction of the second word's frequency.  Pairs are counted in a table that is
+relative frequency after the first word in those documents, any other pair falls
+back to a fraction of the second word's frequency.  Pairs are counted in a table that is
 partitioned by pair, joined to each document's pairs, and summed per document.
 """
 
@@ -42,7 +42,7 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     words = materialize(words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_first").alias("n_first")), "word-counts")
     total = words.agg(F.sum("n")).first()[0] or 0
     # Pairs are made twice from the texts, which takes less disk than storing them.
-    pairs = source.mapInArrow(_pairs, "id long, first long, second long, n int")
+    pairs = source.mapInArrow(_pairs, "id long, first long, second long, n int, n_first int")
     pair = F.xxhash64("first", "second").alias("pair")
     counts = pairs.groupBy("first", "second").agg(F.sum("n").alias("seen"), (F.count("*") > 1).alias("shared"))
     # A pair of several documents needs the count of its first word, any other pair that of its second.
@@ -54,8 +54,8 @@ def backoff_scores(docs: DataFrame, id_column: str = "doc_id", text_column: str
     model = counts.join(held, "word").unionByName(rare)
     model = model.select("pair", "seen", F.when(F.col("shared"), F.col("n_first")).otherwise(F.col("n")).alias("often"))
     elsewhere = F.col("seen") - F.col("n")
-    value = F.when(elsewhere > 0, elsewhere / F.col("often")).otherwise(F.lit(BACKOFF / max(total, 1)) * F.col("often"))
-    scored = pairs.select("id", pair, "n").join(model, "pair").groupBy("id").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.log(value)).alias("sum"))
+    value = F.when(elsewhere > 0, elsewhere / (F.col("often") - F.col("n_first"))).otherwise(F.lit(BACKOFF / max(total, 1)) * F.col("often"))
+    scored = pairs.select("id", pair, "n", "n_first").join(model, "pair").groupBy("id").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.log(value)).alias("sum"))
     return source.select("id").join(scored, "id", "left").select(
         F.col("id").alias(id_column), F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("sum") / F.col("n_words")).alias("score")
     )
@@ -73,7 +73,7 @@ def _count_words(batches):
 
 
 def _pairs(batches):
-    """Each document's distinct pairs of neighbouring words with their number."""
+    """Each document's distinct pairs of neighbouring words with their number, and that of all its pairs with the same first word."""
     for batch in batches:
         offsets, codes, vocabulary = split_words(batch.column("text"), lower=True)
         hashes = np.append(hash_strings(vocabulary).astype(np.int64), START)
@@ -82,17 +82,21 @@ def _pairs(batches):
         previous[1:] = codes[:-1]
         previous[offsets[:-1][np.diff(offsets) > 0]] = len(vocabulary)
         pairs = previous << 32 | codes
-        rows, keys, numbers = [], [], []
+        rows, keys, numbers, firsts = [], [], [], []
         for row, (start, end) in enumerate(zip(offsets[:-1], offsets[1:])):
             own, times = np.unique(pairs[start:end], return_counts=True)
             rows.append(np.full(len(own), row))
             keys.append(own)
             numbers.append(times)
-        if rows:
+            if len(own):  # sorted by first word
+                starts = np.flatnonzero(np.diff(own >> 32, prepend=-1))
+                firsts.append(np.repeat(np.add.reduceat(times, starts), np.diff(starts, append=len(own))))
+        if firsts:
             keys = np.concatenate(keys)
             columns = [batch.column("id").take(pa.array(np.concatenate(rows))).cast(pa.int64())]
-            columns += [pa.array(hashes[keys >> 32]), pa.array(hashes[keys & 0xFFFFFFFF]), pa.array(np.concatenate(numbers).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "first", "second", "n"])
+            columns += [pa.array(hashes[keys >> 32]), pa.array(hashes[keys & 0xFFFFFFFF])]
+            columns += [pa.array(np.concatenate(x).astype(np.int32)) for x in (numbers, firsts)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "first", "second", "n", "n_first"])
 
 
 def language_scores(spark, data_dir):
