@@ -50,14 +50,14 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.ascii_lower(texts)
     lists = pc.ascii_split_whitespace(texts)
     words, offsets = lists.flatten(), np.asarray(lists.offsets, dtype=np.int64) - lists.offsets[0].as_py()
     filled = np.asarray(pc.binary_length(words)) > 0
     if not filled.all():
         words = words.filter(pa.array(filled))
         offsets = np.concatenate(([0], np.cumsum(filled)))[offsets]
+    if lower:  # after the split, since pyarrow lower-cases a slice of a larger array wrongly
+        words = pc.ascii_lower(words)
     encoded = words.dictionary_encode()
     return offsets, np.asarray(encoded.indices), encoded.dictionary
 
