@@ -48,3 +48,12 @@ def test_empty_and_single(spark):
     assert exact_percentiles(empty, "a", [0.5]) == ({0.5: None}, 0)
     one = spark.createDataFrame([(Decimal("3.50"),)], "a decimal(10,2)")
     assert exact_percentiles(one, "a", [0.25, 0.9])[0] == {0.25: Decimal("3.50"), 0.9: Decimal("3.50")}
+
+
+def test_histogram_gives_the_percentiles_of_its_rows(spark):
+    rng = random.Random(11)
+    values = [Decimal(rng.randint(-300, 300)).scaleb(-2) for _ in range(4000)] + [Decimal("99999999.99")] * 700
+    rows = spark.createDataFrame([(v,) for v in values] + [(None,)] * 900, "a decimal(10,2)")
+    got, n = exact_percentiles(rows.groupBy("a").count(), "a", [0.25, 0.75, 0.9], weight="count")
+    assert n == len(values)
+    assert got == {p: brute(values, p) for p in [0.25, 0.75, 0.9]}

@@ -232,11 +232,12 @@ class Fences:
         return None if self.q3 is None else self.q3 + self.spread
 
 
-def amount_fences(df: DataFrame, column: str = "TransactionAmount", exact: bool = True, k: str = "1.5") -> Fences:
+def amount_fences(df: DataFrame, column: str = "TransactionAmount", exact: bool = True, k: str = "1.5", weight: str | None = None) -> Fences:
     """Quartiles of the non-NULL amounts, exact and interpolated or from Spark's sketch,
-    with fences ``k`` interquartile ranges beyond them (``k`` as decimal text)."""
+    with fences ``k`` interquartile ranges beyond them (``k`` as decimal text).
+    For exact quartiles ``df`` may be a histogram whose column ``weight`` counts the rows."""
     if exact:
-        q, _ = exact_percentiles(df, column, [0.25, 0.75])
+        q, _ = exact_percentiles(df, column, [0.25, 0.75], weight)
     else:
         q, _ = approx_percentiles(df, column, [0.25, 0.75])
     return Fences(q[0.25], q[0.75], k)

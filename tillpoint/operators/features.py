@@ -21,10 +21,11 @@ def add_net_revenue(df: DataFrame) -> DataFrame:
     return df.withColumn("NetRevenue", F.round(exact, 2).try_cast(MONEY))
 
 
-def high_value_threshold(df: DataFrame, q: float = 0.90, exact: bool = True):
-    """The amount at percentile ``q`` of the non-NULL amounts."""
+def high_value_threshold(df: DataFrame, q: float = 0.90, exact: bool = True, weight: str | None = None):
+    """The amount at percentile ``q`` of the non-NULL amounts; if exact, ``df`` may be a
+    histogram whose column ``weight`` counts the rows."""
     if exact:
-        found, _ = exact_percentiles(df, "TransactionAmount", [q])
+        found, _ = exact_percentiles(df, "TransactionAmount", [q], weight)
     else:
         found, _ = approx_percentiles(df, "TransactionAmount", [q])
     return found[q]

@@ -95,13 +95,14 @@ def _to_signed(value: int) -> int:
     return value - 2**64 if value >= 2**63 else value
 
 
-def kth_values(df: DataFrame, column: str, ranks_for, level_bits: int | None = None) -> tuple[dict[int, object], int]:
+def kth_values(df: DataFrame, column: str, ranks_for, level_bits: int | None = None, weight: str | None = None) -> tuple[dict[int, object], int]:
     """Values at 0-based ranks among the non-NULL values of ``column``, and their count.
 
     ``ranks_for(n)`` names the wanted ranks once the count ``n`` is known
     (it comes from the first pass); ranks outside ``[0, n)`` are dropped.
     Each pass brings at most ``2**level_bits`` counts per wanted rank to
-    the driver.
+    the driver.  ``weight`` names a column that says how many times a row
+    counts, so ``df`` may be a histogram.
     """
     dtype = df.schema[column].dataType
     value_range = None
@@ -116,7 +117,8 @@ def kth_values(df: DataFrame, column: str, ranks_for, level_bits: int | None = N
     if level_bits is None:
         # Wide keys (doubles, unbounded integers) take fewer, wider passes.
         level_bits = 16 if space.bits > 40 else 12
-    keyed = df.select(space.key.alias("_k")).filter(F.col("_k").isNotNull())
+    times = F.lit(1) if weight is None else F.col(weight)
+    keyed = df.select(space.key.alias("_k"), times.cast("long").alias("_n")).filter(F.col("_k").isNotNull())
     state: dict[int, tuple[int, int]] = {}  # rank -> (prefix, rank within prefix)
     n = None
     consumed = 0
@@ -127,10 +129,10 @@ def kth_values(df: DataFrame, column: str, ranks_for, level_bits: int | None = N
         if n is not None:
             parents = sorted({_to_signed(p) for p, _ in state.values()})
             frame = frame.filter(parent.isin(parents))
-        rows = frame.groupBy(parent.alias("p"), child.alias("c")).count().collect()
+        rows = frame.groupBy(parent.alias("p"), child.alias("c")).agg(F.sum("_n").alias("n")).collect()
         by_parent: dict[int, list[tuple[int, int]]] = {}
         for row in rows:
-            by_parent.setdefault(_to_unsigned(row["p"]), []).append((_to_unsigned(row["c"]), row["count"]))
+            by_parent.setdefault(_to_unsigned(row["p"]), []).append((_to_unsigned(row["c"]), row["n"]))
         if n is None:
             n = sum(count for _, count in by_parent.get(0, []))
             state = {r: (0, r) for r in ranks_for(n) if 0 <= r < n}
@@ -160,12 +162,13 @@ def narrow_decimal(df: DataFrame, column: str) -> tuple[DataFrame, str]:
     return df, column
 
 
-def exact_percentiles(df: DataFrame, column: str, probs: list[float]) -> tuple[dict[float, object], int]:
+def exact_percentiles(df: DataFrame, column: str, probs: list[float], weight: str | None = None) -> tuple[dict[float, object], int]:
     """Linearly interpolated percentiles of the non-NULL values of ``column``.
 
     The percentile at ``p`` sits at position ``p * (n - 1)`` of the sorted
     values, counted from 0; a fractional position interpolates between its
     two neighbours.  Decimal columns give exact ``Decimal`` results.
+    Each row counts once, or as often as its column ``weight`` says.
     Returns ``({p: value or None}, n)``.
     """
     fractions = {p: Fraction(str(p)) for p in probs}
@@ -177,7 +180,7 @@ def exact_percentiles(df: DataFrame, column: str, probs: list[float]) -> tuple[d
             wanted.update({math.floor(pos), math.ceil(pos)})
         return wanted
 
-    values, n = kth_values(df, column, ranks_for)
+    values, n = kth_values(df, column, ranks_for, weight=weight)
     if n == 0:
         return {p: None for p in probs}, 0
     out = {}

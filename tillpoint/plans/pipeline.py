@@ -12,8 +12,9 @@ Order matters and follows the business rules:
    high discounts; set the remaining missing numbers to 0.
 
 The table after step 2 and the final table are written once to the
-shared checkpoint folder, so the percentile passes and every report read
-stored columns rather than re-running the job.
+shared checkpoint folder, so every report reads stored columns rather than
+re-running the job.  Quartiles and the 90th percentile come from one stored
+histogram of the amounts, which is taken in a single scan.
 """
 
 from __future__ import annotations
@@ -84,17 +85,22 @@ class Trimmed:
     rows: DataFrame
     deduplicated: DataFrame
     fences: Fences
+    amounts: DataFrame | None  # how many deduplicated rows (n) have each TransactionAmount, if the fences are exact
 
 
 def trim_sales(typed: DataFrame, repeat_mode: str = "drop_all", exact: bool = True) -> Trimmed:
     """Remove repeated transaction IDs, then amount outliers outside 1.5 IQR fences.
 
-    The deduplicated rows are stored once, since the quartiles and the
-    filter both read them.
+    The deduplicated rows are stored once, since the histogram behind the
+    quartiles and the filter both read them.
     """
     deduplicated = materialize(remove_duplicates(typed, mode=repeat_mode), "deduplicated")
-    fences = amount_fences(deduplicated, exact=exact)
-    return Trimmed(remove_outliers(deduplicated, fences), deduplicated, fences)
+    if exact:
+        amounts = materialize(deduplicated.groupBy("TransactionAmount").agg(F.count("*").alias("n")), "amounts")
+        fences = amount_fences(amounts, weight="n")
+    else:
+        amounts, fences = None, amount_fences(deduplicated, exact=False)
+    return Trimmed(remove_outliers(deduplicated, fences), deduplicated, fences, amounts)
 
 
 @dataclass
@@ -136,7 +142,10 @@ def clean_sales(
     """
     typed = type_sales(raw, age_strategy, region_strategy)
     trimmed = trim_sales(typed, repeat_mode, exact_fences)
-    threshold = high_value_threshold(trimmed.rows, exact=exact_high_value)
+    if exact_high_value and trimmed.amounts is not None:
+        threshold = high_value_threshold(remove_outliers(trimmed.amounts, trimmed.fences), weight="n")
+    else:
+        threshold = high_value_threshold(trimmed.rows, exact=exact_high_value)
     table = materialize(add_features(trimmed.rows, threshold, zero_fill), "clean_sales", path)
     return CleaningRun(table, trimmed, threshold)
 
