@@ -15,12 +15,14 @@ from tillpoint.operators.merge import latest_versions
 from tillpoint.schema import RAW_COLUMNS
 from tillpoint.sources.feed import parse_feed
 from tillpoint.streaming.feed_stream import (
+    FeedTables,
     read_daily_sales,
     read_ingested,
     read_latest,
     read_quarantine,
     read_suspicious_customers,
     run_feed_stream,
+    start_feed_stream,
 )
 
 D1, D2, D3 = (dt.datetime(2025, 1, d, 3, 0) for d in (2, 3, 4))
@@ -89,3 +91,27 @@ def test_nothing_has_landed(spark, tmp_path):
     tables = run_feed_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), state_partitions=2)
     readers = (read_ingested, read_quarantine, read_latest, read_daily_sales, read_suspicious_customers)
     assert [read(spark, tables).count() for read in readers] == [0] * 5
+
+
+def test_versions_need_no_state_and_seen_lines_stay_off_the_heap(spark, tmp_path):
+    late = [
+        ("d1", 2, D2, {"TransactionID": "1", "TransactionAmount": "10", "TransactionDate": "2025-01-01"}),
+        ("d2", 2, D1, {"TransactionID": "1", "TransactionAmount": "99", "TransactionDate": "2025-01-01"}),  # older than the line before
+        ("d3", 2, D3, {"TransactionID": "1", "TransactionAmount": "30", "TransactionDate": "2025-01-02"}),
+    ]
+    stage(spark, feed_rows(spark, late), f"{tmp_path}/landing", ["d1", "d2", "d3"], 1_700_000_000)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.unset(provider)
+    try:
+        queries = start_feed_stream(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out", state_partitions=2)
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        spark.conf.set(provider, before)
+    _, ingest, latest = [query.recentProgress for query in queries]
+    assert all(not batch["stateOperators"] for batch in latest)
+    assert any("rocksdbPutCount" in state["customMetrics"] for batch in ingest for state in batch["stateOperators"])
+    tables = FeedTables(f"{tmp_path}/out")
+    assert [r.file_name for r in read_latest(spark, tables).collect()] == ["d3"]
+    assert [(r.TransactionDate, int(r.Daily_Sales)) for r in read_daily_sales(spark, tables).collect()] == [(dt.date(2025, 1, 2), 30)]

@@ -6,6 +6,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Streaming state (seen lines) grows with the feed; keep it in RocksDB on local disk
+# rather than on the executor heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings the jobs rely on; each is only applied when building a new session.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -14,9 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Streaming state (seen lines, current versions) grows with the feed; keep it in
-    # RocksDB on local disk rather than on the executor heap.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
 }
 
 

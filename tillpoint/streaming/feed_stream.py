@@ -10,45 +10,38 @@ Three streaming queries share that source, each with its own checkpoint:
                 the batch times it was seen in, so a batch only touches its
                 own keys; lines whose values are new in the batch are
                 written to its ``batch_id=N`` folder.
-``latest``      keyed by TransactionID; the state holds the current
-                version, and a line later by (arrived_at, file_name,
-                line_no) replaces it.  Each replacement is emitted as the
-                new version (+1) and the version it replaces (-1); a
-                ``foreachBatch`` writer turns those into the change log of
-                latest versions and into per-day and per-customer deltas.
+``latest``      each batch's newest line per TransactionID, unless a line later
+                by (arrived_at, file_name, line_no) came in an earlier batch.
+                The versions it replaces are looked up in the change log of
+                the earlier batches; new and replaced versions give per-day
+                and per-customer deltas.
 
 The ingest and latest queries write each batch's output into ``batch_id=N``
-folders, replaced whole when a batch is replayed, and the stateful steps
-replay from the state of the batch before, so a stream stopped at any
-point and restarted from its checkpoints ends with exactly the tables of
-an uninterrupted run.  The ``read_*`` functions give the current state as
+folders, replaced whole when a batch is replayed.  A replayed batch starts
+from the state, or the change log, of the batches before it, so a stream
+stopped at any point and restarted from its checkpoints ends with exactly
+the tables of an uninterrupted run.  The ``read_*`` functions give the current state as
 sums and maxima over those tables.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillpoint.functions.dates import parse_transaction_date
-from tillpoint.operators.merge import latest_versions
+from tillpoint.operators.merge import ARRIVAL_ORDER, latest_versions
 from tillpoint.schema import FEED_KEY_COLUMNS, MONEY, RAW_COLUMNS, RAW_SCHEMA, TOTAL
+from tillpoint.session import STATE_STORE
 from tillpoint.sources.feed import parse_feed
 from tillpoint.sources.tables import read_or_empty
 
-# The Python functions below run on executors; ship them by value so the
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FEED_TEXT_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -67,30 +60,8 @@ VERSION_SCHEMA = T.StructType(
     ]
 )
 
-# Lines as the stateful steps see them: an arrival key that sorts as text,
-# and the line's values (or whole version) as JSON.
-# Versions travel as JSON; arrival times keep their microseconds.
-_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-def _arrival():
-    return F.date_format(F.col("arrived_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-
-_CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("TransactionID", T.LongType()),
-        T.StructField("sign", T.IntegerType()),
-        T.StructField("version", T.StringType()),
-    ]
-)
-_VERSION_STATE = T.StructType(
-    [
-        T.StructField("arrival", T.StringType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("version", T.StringType()),
-    ]
-)
+# What the per-day and per-customer deltas need of a version.
+_DELTA_COLUMNS = ["TransactionDate", "TransactionAmount", "CustomerID", "Returned", "DiscountPercent"]
 
 
 @dataclass(frozen=True)
@@ -109,41 +80,6 @@ class FeedTables:
         return f"{self.base.rstrip('/')}/_checkpoints/{query}"
 
 
-def _lines(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    parts = list(batches)
-    return parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-
-
-def _arrival_order(lines: pd.DataFrame) -> list[int]:
-    """Row positions of ``lines`` by (arrival, file_name, line_no)."""
-    keys = zip(lines["arrival"].tolist(), lines["file_name"].tolist(), lines["line_no"].tolist())
-    return [i for _, i in sorted((key, i) for i, key in enumerate(keys))]
-
-
-def version_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one TransactionID: when this batch holds a later line than the current
-    version, emit the new version (+1) and the replaced one (-1)."""
-    lines = _lines(batches)
-    if lines.empty:
-        return
-    position = 0 if len(lines) == 1 else _arrival_order(lines)[-1]
-    arrival, file_name, line_no, version = (
-        lines["arrival"].iat[position],
-        lines["file_name"].iat[position],
-        int(lines["line_no"].iat[position]),
-        lines["version"].iat[position],
-    )
-    out_signs, out_versions = [1], [version]
-    if state.exists:
-        old_arrival, old_file, old_line, old_version = state.get
-        if (arrival, file_name, line_no) <= (old_arrival, old_file, int(old_line)):
-            return
-        out_signs.append(-1)
-        out_versions.append(old_version)
-    state.update((arrival, file_name, line_no, version))
-    yield pd.DataFrame({"TransactionID": [key[0]] * len(out_signs), "sign": out_signs, "version": out_versions})
-
-
 class IngestWriter:
     """``foreachBatch`` writer of the lines whose values first appeared in this micro-batch."""
 
@@ -157,39 +93,52 @@ class IngestWriter:
         new.write.mode("overwrite").parquet(self.tables.batch_path("ingested", batch_id))
 
 
-class ChangeWriter:
-    """``foreachBatch`` writer for the version changes of one micro-batch."""
+class VersionWriter:
+    """``foreachBatch`` writer of the versions that a micro-batch brings and of the deltas they make."""
 
     def __init__(self, tables: FeedTables):
         self.tables = tables
 
-    def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        versions = changes.select("sign", F.from_json("version", VERSION_SCHEMA, _JSON).alias("v")).select("sign", "v.*")
-        versions = versions.persist()
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        newest = latest_versions(lines).persist()
+        replaced = self._known(newest, batch_id).persist()
         try:
-            versions.filter(F.col("sign") == 1).select(*FEED_KEY_COLUMNS, *RAW_COLUMNS).write.mode("overwrite").parquet(
-                self.tables.batch_path("latest", batch_id)
+            later = newest.join(replaced, "TransactionID", "left").filter(
+                F.col("_old").isNull() | (F.struct(*ARRIVAL_ORDER) > F.struct(*[F.col(f"_old.{c}") for c in ARRIVAL_ORDER]))
             )
-            days = versions.select(
-                "sign",
-                parse_transaction_date(F.col("TransactionDate")).alias("TransactionDate"),
-                F.col("TransactionAmount").try_cast(MONEY).alias("amount"),
-            )
-            days.groupBy("TransactionDate").agg(
-                F.sum(F.col("amount") * F.col("sign")).cast(TOTAL).alias("amount_delta"),
-                F.sum(F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)).alias("amounts_delta"),
-                F.sum("sign").alias("rows_delta"),
-            ).write.mode("overwrite").parquet(self.tables.batch_path("daily_delta", batch_id))
-            flags = versions.filter(F.col("CustomerID").isNotNull()).select(
-                "CustomerID",
-                (F.when(F.col("Returned") == "Yes", 1).otherwise(0) * F.col("sign")).alias("returns"),
-                (F.when(F.col("DiscountPercent") > 50, 1).otherwise(0) * F.col("sign")).alias("deep_discounts"),
-            )
-            flags.groupBy("CustomerID").agg(
-                F.sum("returns").alias("returns_delta"), F.sum("deep_discounts").alias("deep_discounts_delta")
-            ).write.mode("overwrite").parquet(self.tables.batch_path("customer_delta", batch_id))
+            later.select(*FEED_KEY_COLUMNS, *RAW_COLUMNS).write.mode("overwrite").parquet(self.tables.batch_path("latest", batch_id))
+            new = later.select(F.lit(1).alias("sign"), *_DELTA_COLUMNS)
+            old = later.filter(F.col("_old").isNotNull()).select(F.lit(-1).alias("sign"), *[F.col(f"_old.{c}") for c in _DELTA_COLUMNS])
+            self._write_deltas(new.unionByName(old), batch_id)
         finally:
-            versions.unpersist()
+            replaced.unpersist()
+            newest.unpersist()
+
+    def _known(self, newest: DataFrame, batch_id: int) -> DataFrame:
+        """The version (``_old``) that earlier batches left of each transaction in ``newest``."""
+        log = read_or_empty(newest.sparkSession, self.tables.path("latest"), f"{_LINES}, batch_id long")
+        known = log.filter(F.col("batch_id") < batch_id).join(newest.select("TransactionID"), "TransactionID", "left_semi")
+        return known.groupBy("TransactionID").agg(F.max(F.struct(*ARRIVAL_ORDER, *_DELTA_COLUMNS)).alias("_old"))
+
+    def _write_deltas(self, versions: DataFrame, batch_id: int) -> None:
+        days = versions.select(
+            "sign",
+            parse_transaction_date(F.col("TransactionDate")).alias("TransactionDate"),
+            F.col("TransactionAmount").try_cast(MONEY).alias("amount"),
+        )
+        days.groupBy("TransactionDate").agg(
+            F.sum(F.col("amount") * F.col("sign")).cast(TOTAL).alias("amount_delta"),
+            F.sum(F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)).alias("amounts_delta"),
+            F.sum("sign").alias("rows_delta"),
+        ).write.mode("overwrite").parquet(self.tables.batch_path("daily_delta", batch_id))
+        flags = versions.filter(F.col("CustomerID").isNotNull()).select(
+            "CustomerID",
+            (F.when(F.col("Returned") == "Yes", 1).otherwise(0) * F.col("sign")).alias("returns"),
+            (F.when(F.col("DiscountPercent") > 50, 1).otherwise(0) * F.col("sign")).alias("deep_discounts"),
+        )
+        flags.groupBy("CustomerID").agg(
+            F.sum("returns").alias("returns_delta"), F.sum("deep_discounts").alias("deep_discounts_delta")
+        ).write.mode("overwrite").parquet(self.tables.batch_path("customer_delta", batch_id))
 
 
 def _source(spark: SparkSession, landing_path: str, files_per_batch: int) -> DataFrame:
@@ -216,15 +165,24 @@ def start_feed_stream(
     a query fixes this at its first start, so it only applies to new
     checkpoints (by default the session's shuffle partitions).
     """
-    if state_partitions is None:
+    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _settings(spark, settings):
         return _start(spark, landing_path, output_path, files_per_batch, available_now)
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings for the streaming queries started meanwhile, which keep them."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
-        return _start(spark, landing_path, output_path, files_per_batch, available_now)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _start(spark: SparkSession, landing_path: str, output_path: str, files_per_batch: int, available_now: bool) -> list[StreamingQuery]:
@@ -257,17 +215,7 @@ def _start(spark: SparkSession, landing_path: str, output_path: str, files_per_b
         .outputMode("update")
     )
 
-    version = F.to_json(F.struct(*[F.col(c) for c in FEED_KEY_COLUMNS + RAW_COLUMNS]), _JSON)
-    changes = (
-        parsed.rows.select("TransactionID", "file_name", "line_no", _arrival().alias("arrival"), version.alias("version"))
-        .groupBy("TransactionID")
-        .applyInPandasWithState(version_changes, _CHANGE_SCHEMA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    latest = (
-        changes.writeStream.foreachBatch(ChangeWriter(tables))
-        .option("checkpointLocation", tables.checkpoint("latest"))
-        .outputMode("append")
-    )
+    latest = parsed.rows.writeStream.foreachBatch(VersionWriter(tables)).option("checkpointLocation", tables.checkpoint("latest"))
     return [_trigger(w, available_now).start() for w in (quarantine, ingest, latest)]
 
 
