@@ -52,3 +52,23 @@ def test_cube_counts_customers_at_each_level(spark):
     assert cube["Month,ProductName", dt.date(2024, 5, 1), None, None, "A"] == (Decimal(30), Decimal(9), 1, 2, 1, 1)
     assert len({key[0] for key in cube}) == 16
     assert [tuple(r) for r in sales_cube(df.limit(0)).collect()] == [("",) + (None,) * 7 + (0, 0, 0)]
+
+
+def test_cube_repeats_groups_not_customers_for_each_level(spark, capsys):
+    df = spark.range(400).selectExpr(
+        "CASE WHEN id % 11 > 0 THEN id % 23 END AS CustomerID", "date_add(DATE'2024-01-01', CAST(id % 90 AS INT)) AS TransactionDate",
+        "CAST(id AS DECIMAL(10,2)) AS TransactionAmount", "CAST(id AS DECIMAL(10,2)) AS NetRevenue", "CAST(id % 2 AS INT) AS ReturnFlag",
+        "1 AS Quantity", "CHR(65 + id % 5) AS Region", "CHR(65 + id % 3) AS StoreType", "CHR(65 + id % 7) AS ProductName",
+    )
+    cube = sales_cube(df)
+    customers = {tuple(r)[:5]: r.Customers for r in cube.collect()}
+    expected = {}
+    for r in df.collect():
+        keys = {"Month": r.TransactionDate.replace(day=1), "Region": r.Region, "StoreType": r.StoreType, "ProductName": r.ProductName}
+        for n in range(16):
+            level = [key for i, key in enumerate(keys) if n >> i & 1]
+            group = (",".join(level), *[keys[key] if key in level else None for key in keys])
+            expected.setdefault(group, set()).update({r.CustomerID} - {None})
+    assert customers == {group: len(known) for group, known in expected.items()}
+    cube.explain()
+    assert "Expand" not in capsys.readouterr().out

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.schema import TOTAL
@@ -12,6 +10,25 @@ from tillpoint.schema import TOTAL
 CUBE_KEYS = ["Month", "Region", "StoreType", "ProductName"]
 
 
+# Every combination of the keys starts one of these orders, so that six sorts serve all sixteen.
+_ORDERS = [[CUBE_KEYS[i] for i in order] for order in ((0, 1, 2, 3), (1, 2, 3, 0), (2, 3, 0, 1), (3, 0, 1, 2), (0, 2, 1, 3), (1, 3, 0, 2))]
+
+
+def _mark_customers(finest: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """For each level a column that is 1 on one row of every known customer in every
+    group of that level, else 0; and the columns' names by level."""
+    marks: dict[str, str] = {}
+    for order in _ORDERS:
+        for n in range(len(order) + 1):
+            level = ",".join(key for key in CUBE_KEYS if key in order[:n])
+            if level not in marks:
+                marks[level] = f"_customers_{len(marks)}"
+                rows = Window.partitionBy("CustomerID", *order[:n]).orderBy(*(order[n:] or order))
+                first = F.col("CustomerID").isNotNull() & (F.row_number().over(rows) == 1)
+                finest = finest.withColumn(marks[level], first.cast("int"))
+    return finest, marks
+
+
 def sales_cube(df: DataFrame) -> DataFrame:
     """Sales grouped by every combination of month, region, channel and product.
 
@@ -19,8 +36,11 @@ def sales_cube(df: DataFrame) -> DataFrame:
     in two groups counts once in what holds both, so ``Customers`` is
     counted anew at each level while the other measures add up.  The grand total
     has an empty ``Level`` and is there even without sales.
+
+    Customers are marked once for each level and group while their rows are together.
+    The marks add up like the other measures, so only sums per finest group are
+    repeated for the levels, not the customers' rows.
     """
-    # One row per customer and finest group, so that fewer rows are repeated for each level.
     finest = (
         df.withColumn("Month", F.trunc("TransactionDate", "month"))
         .groupBy(*CUBE_KEYS, "CustomerID")
@@ -32,20 +52,26 @@ def sales_cube(df: DataFrame) -> DataFrame:
             F.count_if(F.col("ReturnFlag") == 1).alias("returns"),
         )
     )
+    sums = ["revenue", "net_revenue", "units", "transactions", "returns"]
+    marked, marks = _mark_customers(finest.repartition("CustomerID"))
+    groups = marked.groupBy(*CUBE_KEYS).agg(*[F.sum(c).alias(c) for c in [*sums, *marks.values()]])
     measures = [
         F.sum("revenue").cast(TOTAL).alias("Revenue"),
         F.sum("net_revenue").cast(TOTAL).alias("Net_Revenue"),
         F.sum("units").alias("Units"),
         F.coalesce(F.sum("transactions"), F.lit(0)).alias("Transactions"),
         F.coalesce(F.sum("returns"), F.lit(0)).alias("Returns"),
-        F.count_distinct("CustomerID").alias("Customers"),
+        F.coalesce(F.sum("customers"), F.lit(0)).alias("Customers"),
     ]
-    level = F.concat_ws(",", *[F.when(F.grouping(key) == 0, key) for key in CUBE_KEYS]).alias("Level")
-    levels = [[F.col(key) for key in keys] for n in range(1, len(CUBE_KEYS) + 1) for keys in combinations(CUBE_KEYS, n)]
-    groups = finest.groupingSets(levels, *CUBE_KEYS).agg(level, *measures)
+
+    def at_level(level: str):
+        keys = [F.when(F.lit(key in level.split(",")), F.col(key)).alias(key) for key in CUBE_KEYS]
+        return F.struct(F.lit(level).alias("Level"), *keys, F.col(marks[level]).alias("customers"))
+
+    levels = groups.select(*sums, F.inline(F.array(*[at_level(level) for level in marks if level])))
     missing = [F.lit(None).cast(finest.schema[key].dataType).alias(key) for key in CUBE_KEYS]
-    total = finest.agg(*measures).select(F.lit("").alias("Level"), *missing, "*")
-    return total.unionByName(groups)
+    total = groups.withColumnRenamed(marks[""], "customers").agg(*measures).select(F.lit("").alias("Level"), *missing, "*")
+    return total.unionByName(levels.groupBy("Level", *CUBE_KEYS).agg(*measures))
 
 
 # ---- Reference SQL (DuckDB) over the clean_sales CTE.
