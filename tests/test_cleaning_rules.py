@@ -1,6 +1,7 @@
 """Hand-worked cases for each cleaning and feature rule."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -138,6 +139,13 @@ def test_segments_and_lifetime_value(spark):
     }
 
 
+def test_customer_totals_are_taken_once(spark, capsys):
+    rows = typed(spark, [{"CustomerID": 1, "TransactionAmount": 10}, {"CustomerID": 2, "TransactionAmount": 5}])
+    pipeline.add_features(rows, Decimal(8)).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and not re.search(r"functions=\[[^\n]*TransactionAmount", plan)
+
+
 def test_zero_fills_keep_types(spark):
     clean = pipeline.clean_sales(raw_rows(spark, [{"ShippingCost": None, "DeliveryTimeDays": None, "FeedbackScore": None, "LoyaltyPoints": None}]))
     row = clean.table.collect()[0]

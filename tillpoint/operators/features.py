@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillpoint.operators.quantiles import approx_percentiles, exact_percentiles
 from tillpoint.operators.skew import join_key_stats
 from tillpoint.schema import MONEY, TOTAL
+from tillpoint.sources.sinks import materialize
 
 # Customer segments by number of transactions.
 LOYAL, REGULAR, ONE_TIME = "Loyal", "Regular", "One-Time"
@@ -66,9 +67,10 @@ def add_customer_features(df: DataFrame, loyal: int = 10, regular: int = 3) -> D
     the customer's gross sum; NULL customers are 'One-Time' with no lifetime value.
 
     One aggregate per customer feeds both columns, and the join back onto
-    the rows broadcasts the statistics of the few heaviest customers.
+    the rows broadcasts the statistics of the few heaviest customers.  It
+    reads the aggregate three times, so that is stored.
     """
-    totals = customer_totals(df)
+    totals = materialize(customer_totals(df), "customer_totals")
     joined = join_key_stats(df, totals, "CustomerID", "_rows")
     return joined.withColumn("CustomerSegment", segment_label(F.col("_orders"), loyal, regular)).drop(
         "_orders", "_rows"

@@ -116,9 +116,10 @@ def add_features(trimmed: DataFrame, threshold, zero_fill: bool = True) -> DataF
     """Net revenue, high-value flag, segment, lifetime value, discount flag and, unless
     ``zero_fill`` is off, zeros for missing loyalty, rating, shipping and delivery values
     (leaving them NULL keeps them out of means and correlations)."""
-    df = add_net_revenue(trimmed)
+    # Customer features move every row to its customer, so columns derived from a row alone come after them.
+    df = add_customer_features(trimmed)
+    df = add_net_revenue(df)
     df = flag_high_value(df, threshold)
-    df = add_customer_features(df)
     df = flag_high_discount(df)
     if zero_fill:
         df = fill_zero_columns(df)
