@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -36,6 +37,24 @@ def test_pieces_hold_all_tokens_and_fill_sequences(spark, monkeypatch, group):
     assert len(by_sequence) <= -(-sum(r.length for r in found) // 2048) + 1
 
 
+@pytest.mark.parametrize("remembered", [packing.REMEMBERED, 0])
+def test_words_are_encoded_once_and_texts_given_out_in_parts(monkeypatch, remembered):
+    monkeypatch.setattr(packing, "REMEMBERED", remembered)
+    encoder, words = Tokenizer.from_file(TOKENIZER), packing._Words(TOKENIZER)
+    texts = [prose(20, i) for i in range(1200)] + [None, "", "don't ÀÉ x9!?"]
+
+    def encoded():
+        parts = list(packing._encode(pa.array(texts), words, 0))
+        assert len(parts) == 3
+        return [tokens[a:b].tolist() for offsets, tokens in parts for a, b in zip(offsets, offsets[1:])]
+
+    expected = [encoder.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
+    assert encoded() == expected
+    if remembered:
+        words.encoder = None  # nothing is left to encode
+    assert encoded() == expected
+
+
 @pytest.mark.parametrize("copies", [1, 50])
 def test_plan_is_close_to_the_bound(copies):
     lengths = np.random.default_rng(copies).integers(1, 2049, 3000)

@@ -32,7 +32,8 @@ for _module in (sys.modules[__name__], common):
 LENGTH = 2048  # tokens in a sequence
 SWEEPS = 3  # passes of the least-squares fit over all patterns
 GROUP = 1_000_000  # pieces that are numbered together, about
-GATHERED = 12_000_000  # bytes of text that are tokenized together, about; each of their words is looked at once
+GATHERED = 6_000_000  # bytes of text that are tokenized together, about; each of their words is looked at once
+REMEMBERED = 1_000_000  # words whose token ids a task remembers, about
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = 0, ids: bool = True, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -46,21 +47,24 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_i
     """
 
     def cut(batches):
+        words = _Words(tokenizer)
         for batch in _gathered(batches):
-            offsets, tokens = _encode(batch.column("text"), tokenizer, end_id)
-            sizes = np.diff(offsets)
-            pieces = -(-sizes // length)
-            rows = np.repeat(np.arange(len(sizes)), pieces)
-            piece = np.arange(len(rows)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            starts = offsets[rows] + piece * length
-            ends = np.minimum(starts + length, offsets[rows + 1])
-            sums = [zlib.crc32(tokens[a:b].tobytes()) for a, b in zip(starts, ends)]
-            columns = [batch.column("id").take(pa.array(rows)).cast(pa.int64()), piece.astype(np.int32), piece * length, ends - starts, np.array(sums, np.int64)]
-            names = ["id", "piece", "start", "length", "ids_crc32"]
-            if ids:  # pieces follow each other without gaps
-                columns.append(pa.ListArray.from_arrays(np.append(starts, ends[-1:]).astype(np.int32), pa.array(tokens.astype(np.int32))))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+            first = 0
+            for offsets, tokens in _encode(batch.column("text"), words, end_id):
+                sizes = np.diff(offsets)
+                pieces = -(-sizes // length)
+                rows = np.repeat(np.arange(len(sizes)), pieces)
+                piece = np.arange(len(rows)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                starts = offsets[rows] + piece * length
+                ends = np.minimum(starts + length, offsets[rows + 1])
+                sums = [zlib.crc32(tokens[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+                columns = [batch.column("id").take(pa.array(first + rows)).cast(pa.int64()), piece.astype(np.int32), piece * length, ends - starts, np.array(sums, np.int64)]
+                names = ["id", "piece", "start", "length", "ids_crc32"]
+                if ids:  # pieces follow each other without gaps
+                    columns.append(pa.ListArray.from_arrays(np.append(starts, ends[-1:]).astype(np.int32), pa.array(tokens.astype(np.int32))))
+                    names.append("ids")
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+                first += len(sizes)
 
     schema = "id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * ids
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -81,68 +85,101 @@ def _gathered(batches):
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
-_TOKENIZERS: dict = {}
+class _Words:
+    """Token ids of words.  A word is encoded when it first comes up and then remembered."""
 
-
-def _encode(texts: pa.Array, tokenizer: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts in a row, with the offset of each text.
-
-    Each distinct word is encoded once, apart from the marks that end it:
-    a tokenizer of words never joins a letter and a mark.
-    """
-    if tokenizer not in _TOKENIZERS:
+    def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
-        _TOKENIZERS[tokenizer] = Tokenizer.from_file(tokenizer)
+        self.encoder = Tokenizer.from_file(tokenizer)
+        suffix = getattr(self.encoder.model, "end_of_word_suffix", None)
+        vocabulary = self.encoder.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where in it the ids of each of the distinct ``words`` start and how many they are."""
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        at = pc.index_in(words, value_set=self.known)
+        new = np.asarray(at.is_null())
+        at = np.asarray(at.fill_null(0)).astype(np.int64)
+        if new.any():
+            order, ids, sizes = self._encode_new(words.filter(pa.array(new)))
+            at[np.flatnonzero(new)[order]] = len(self.known) + np.arange(len(order))
+            self.known = pa.concat_arrays([self.known, words.filter(pa.array(new)).take(pa.array(order))])
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+            self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        return self.ids, self.starts[at], self.sizes[at]
+
+    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An order of the words, their ids in that order, and how many ids each has.
+
+        Words of letters only are encoded in long lines, in which some tokens tell that a word ends.
+        """
+        letters = np.asarray(pc.utf8_is_alpha(words)) & self.ends_word.any()
+        single, plain = [np.flatnonzero(~letters)], np.flatnonzero(letters)
+        found, order, sizes = [], [], []
+        for start in range(0, len(plain), 1000):
+            line = plain[start : start + 1000]
+            text = " ".join(words.take(pa.array(line)).to_pylist())
+            ids = np.array(self.encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(line):
+                found.append(ids)
+                order.append(line)
+                sizes.append(np.diff(ends, prepend=0))
+            else:  # some word falls into parts, as those with a letter that has no one-letter lower case
+                single.append(line)
+        order.append(np.concatenate(single))
+        for start in range(0, len(order[-1]), 5000):  # the tokenizer's own results take far more memory than the ids
+            line = words.take(pa.array(order[-1][start : start + 5000])).to_pylist()
+            encoded = [e.ids for e in self.encoder.encode_batch_fast(line, add_special_tokens=False)]
+            found.append(np.array([i for own in encoded for i in own], np.uint32))
+            sizes.append(np.array([len(own) for own in encoded], np.int64))
+        return np.concatenate(order), np.concatenate(found), np.concatenate(sizes)
+
+
+def _encode(texts: pa.Array, words: _Words, end_id: int):
+    """Token ids of all texts in a row, with the offset of each text; some texts at a time.
+
+    Each distinct word is looked at once, apart from the marks that end it:
+    a tokenizer of words never joins a letter and a mark.
+    """
     offsets, codes, vocabulary = split_words(texts)
     stems = pc.replace_substring_regex(vocabulary, r"^(.*\p{L})[.,!?;:*#$%&|]+$", r"\1")
     marked = pc.not_equal(stems, vocabulary)
     marks = pc.replace_substring_regex(vocabulary.filter(marked), r"^.*\p{L}", "")
     parts = pa.concat_arrays([stems, marks]).dictionary_encode()
-    ids, starts, sizes = _encode_words(_TOKENIZERS[tokenizer], parts.dictionary)
-    # Two more parts: nothing, for words without marks, and the end token.
-    nothing, end = len(starts), len(starts) + 1
-    ids, starts, sizes = np.append(ids, np.uint32(end_id)), np.append(starts, [0, len(ids)]), np.append(sizes, [0, 1])
-    by_word = np.full((len(vocabulary), 2), nothing, np.int32)
-    starts, sizes = starts.astype(np.int32), sizes.astype(np.int32)
+    ids, starts, sizes = words.encode(parts.dictionary)
+    # One more part for words without marks: nothing.
+    by_word = np.full((len(vocabulary), 2), len(starts), np.int64)
     by_word[:, 0] = np.asarray(parts.indices)[: len(vocabulary)]
     by_word[np.asarray(marked), 1] = np.asarray(parts.indices)[len(vocabulary) :]
-    # The end token follows the last word of each text.
-    read = np.insert(by_word[codes].ravel(), 2 * offsets[1:], end)
-    ends = np.concatenate(([0], np.cumsum(sizes[read])))
-    reading = np.repeat(starts[read] - ends[:-1].astype(np.int32), sizes[read])
-    reading += np.arange(len(reading), dtype=np.int32)
-    return ends[2 * offsets + np.arange(len(offsets))], ids[reading]
-
-
-def _encode_words(encoder, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of all words in a row, and where each word's ids start and how many they are.
-
-    Words of letters only are encoded in long lines, in which the tokenizer numbers the words.
-    """
-    letters = np.asarray(pc.utf8_is_alpha(words))
-    single, plain = [np.flatnonzero(~letters)], np.flatnonzero(letters)
-    found, order, sizes = [], [], []
-    for start in range(0, len(plain), 1000):
-        line = plain[start : start + 1000]
-        encoded = encoder.encode(" ".join(words.take(pa.array(line)).to_pylist()), add_special_tokens=False)
-        own = np.flatnonzero(np.diff(np.array(encoded.word_ids), prepend=-1, append=-1))
-        if len(own) == len(line) + 1:
-            found.append(np.array(encoded.ids, np.uint32))
-            order.append(line)
-            sizes.append(np.diff(own))
-        else:  # some word falls into parts, as those with a letter that has no one-letter lower case
-            single.append(line)
-    order.append(np.concatenate(single))
-    ids = []
-    for start in range(0, len(order[-1]), 5000):  # the tokenizer's own results take far more memory than the ids
-        line = words.take(pa.array(order[-1][start : start + 5000])).to_pylist()
-        ids += [np.array(e.ids, np.uint32) for e in encoder.encode_batch_fast(line, add_special_tokens=False)]
-    sizes.append(np.array([len(own) for own in ids], np.int64))
-    place = np.argsort(np.concatenate(order))
-    sizes = np.concatenate(sizes)
-    return np.concatenate([np.zeros(0, np.uint32), *found, *ids]), (np.cumsum(sizes) - sizes)[place], sizes[place]
+    ids, ends = _strung(by_word.ravel(), ids, np.append(starts, 0), np.append(sizes, 0))
+    # One more word: the end token, which follows the last word of each text.
+    ids, starts, sizes = np.append(ids, np.uint32(end_id)), ends[::2], np.append(np.diff(ends[::2]), 1)
+    for first in range(0, len(texts), 500):
+        own = offsets[first : first + 501]
+        read = np.insert(codes[own[0] : own[-1]], own[1:] - own[0], len(vocabulary))
+        tokens, ends = _strung(read, ids, starts, sizes)
+        yield ends[own - own[0] + np.arange(len(own))], tokens
+
+
+def _strung(read: np.ndarray, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the parts numbered in ``read``, one part after another, and the offset of each part."""
+    many = sizes[read]
+    ends = np.concatenate(([0], np.cumsum(many)))
+    at = np.repeat(starts[read] - ends[:-1], many)
+    at += np.arange(len(at))
+    return ids[at], ends
 
 
 def pack(pieces: DataFrame, key: list[str], length: int = LENGTH) -> DataFrame:
