@@ -1,5 +1,6 @@
 """Python on executors works where only Spark's driver has this package."""
 
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -39,5 +40,8 @@ print("all done")
 def test_executors_without_this_package(tmp_path):
     (tmp_path / "job.py").write_text(SCRIPT)
     package = str(Path(tillpoint.__file__).parent.parent)
-    run = subprocess.run([sys.executable, "job.py", package], cwd=tmp_path, capture_output=True, text=True, timeout=600)
+    # Executors inherit this path, so the package must not be on it.
+    path = os.pathsep.join(p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p and Path(p).resolve() != Path(package))
+    env = os.environ | {"PYTHONPATH": path}
+    run = subprocess.run([sys.executable, "job.py", package], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600)
     assert "all done" in run.stdout, run.stderr[-3000:]
