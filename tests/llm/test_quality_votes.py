@@ -1,9 +1,10 @@
 import random
+import tracemalloc
 
 from pyspark.sql import functions as F
 
 from texts import ODD, documents, prose
-from tillpoint.llm.quality_votes import fit, quality_score
+from tillpoint.llm.quality_votes import TERMS, fit, quality_score
 
 
 def sample(spark):
@@ -35,3 +36,14 @@ def test_odd_rows_and_missing_labels(spark):
     empty = fit(docs, labels.where(F.lit(False)))
     assert {r[0] for r in odd.select(quality_score(odd, empty)).collect()} == {0.5}
     assert odd.limit(0).select(quality_score(odd, empty)).count() == 0
+
+
+def test_fit_holds_few_copies_of_the_counts(spark):
+    docs = documents(spark, [(i, prose(10, i)) for i in range(3000)])
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as quality")
+    tracemalloc.start()
+    try:
+        fit(docs, labels)
+        assert tracemalloc.get_traced_memory()[1] < 2.5 * 3000 * TERMS * 4
+    finally:
+        tracemalloc.stop()

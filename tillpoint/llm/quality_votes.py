@@ -67,16 +67,21 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     rows = texts.mapInArrow(_count_rows, "counts binary, quality int").toArrow()
     if not rows.num_rows:
         return QualityModel(np.ones(TERMS), np.zeros((TERMS, DIMENSIONS)), np.zeros((0, DIMENSIONS)), np.zeros(0))
-    counts = np.stack([np.frombuffer(c, np.float32) for c in rows.column("counts").to_pylist()])
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = _weighted(counts, weights)
+    quality = np.asarray(rows.column("quality")).astype(np.float32)
+    weighted = np.empty((len(quality), TERMS), np.float32)  # counts first; the only full copy that stays
+    for i, counts in enumerate(rows.column("counts")):
+        weighted[i] = np.frombuffer(counts.as_buffer(), np.float32)
+    del rows, counts
+    weights = np.log((1 + len(weighted)) / (1 + np.count_nonzero(weighted, axis=0))).astype(np.float32) + 1
+    for start in range(0, len(weighted), BLOCK):
+        weighted[start : start + BLOCK] = _weighted(weighted[start : start + BLOCK], weights)
     # Randomised subspace iteration gives the leading singular vectors.
     axes = np.random.default_rng(0).standard_normal((TERMS, DIMENSIONS + 16)).astype(np.float32)
     for _ in range(4):
         axes = np.linalg.qr(weighted.T @ (weighted @ axes))[0]
     _, _, turned = np.linalg.svd(weighted @ axes, full_matrices=False)
     axes = (axes @ turned.T)[:, :DIMENSIONS]
-    return QualityModel(weights, axes, _unit(weighted @ axes), np.asarray(rows.column("quality")).astype(np.float32))
+    return QualityModel(weights, axes, _unit(weighted @ axes), quality)
 
 
 def quality_score(docs: DataFrame, model: QualityModel, text_column: str = "text"):
