@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions.dates import parse_transaction_date
+from tillpoint.operators.key_sets import drop_keys
 from tillpoint.operators.quantiles import approx_percentiles, exact_percentiles, kth_values
 from tillpoint.schema import CATEGORY_COLUMNS, MONEY, PERCENT, UNKNOWN, ZERO_FILL_COLUMNS
 
@@ -185,14 +186,13 @@ def remove_duplicates(df: DataFrame, key: str = "TransactionID", mode: str = "dr
     smallest in the other columns in table order, NULLs last.
 
     ``drop_all`` counts rows per key (a narrow, map-side combined
-    aggregate) and anti-joins the repeated keys away; Spark picks a
-    broadcast or a shuffle join from the measured size of that key set,
-    and splits a key that holds a large share of the rows.  ``keep_first``
+    aggregate) and anti-joins the repeated keys away; only rows that may
+    have one of these keys take part in the join.  ``keep_first``
     is one aggregation per key, reduced map-side before the shuffle.
     """
     columns = df.columns
     if mode == "drop_all":
-        return df.join(repeated_keys(df, key), key, "left_anti").select(columns)
+        return drop_keys(df, repeated_keys(df, key), key)
     keyed = df.filter(F.col(key).isNotNull())
     unkeyed = df.filter(F.col(key).isNull())
     if mode == "keep_first":
