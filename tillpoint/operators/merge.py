@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.operators.key_sets import drop_keys
 from tillpoint.schema import FEED_KEY_COLUMNS, RAW_COLUMNS
 
 ARRIVAL_ORDER = ["arrived_at", "file_name", "line_no"]
@@ -34,8 +35,7 @@ def upsert_feed(snapshot: DataFrame, feed_rows: DataFrame, key: str = "Transacti
     Re-running with the same feed gives the same table.
     """
     current = latest_versions(feed_rows, key).select(*RAW_COLUMNS)
-    untouched = snapshot.join(current.select(key), key, "left_anti").select(*RAW_COLUMNS)
-    # left_anti keeps NULL keys, since a NULL never matches.
+    untouched = drop_keys(snapshot.select(*RAW_COLUMNS), current.select(key), key)
     return untouched.unionByName(current)
 
 
