@@ -28,6 +28,7 @@ from tillpoint.operators.cleaning import (
     remove_outliers,
     repeated_keys,
 )
+from tillpoint.operators.key_sets import drop_keys, split_by_keys
 from tillpoint.operators.merge import ARRIVAL_ORDER
 from tillpoint.plans.pipeline import add_features
 from tillpoint.schema import RAW_COLUMNS, TYPED_COLUMNS
@@ -78,9 +79,10 @@ def _aged(raw: DataFrame) -> DataFrame:
 
 def _start(store: Versions, snapshot: DataFrame) -> dict[str, DataFrame]:
     """Store the typed snapshot, which marks repeated transactions, and its amounts as first entries of the ledger."""
-    again = repeated_keys(snapshot).withColumn("repeated", F.lit(True))
-    typed = cast_types(_aged(snapshot.select(RAW_COLUMNS))).join(again, KEY, "left").select(*STORED, F.coalesce("repeated", F.lit(False)).alias("repeated"))
-    typed = materialize(typed, "typed-snapshot")
+    again = repeated_keys(snapshot)
+    once, possible = split_by_keys(cast_types(_aged(snapshot.select(RAW_COLUMNS))), again, KEY)
+    possible = possible.join(again.withColumn("repeated", F.lit(True)), KEY, "left").select(*STORED, F.coalesce("repeated", F.lit(False)).alias("repeated"))
+    typed = materialize(once.select(*STORED, F.lit(False).alias("repeated")).unionByName(possible), "typed-snapshot")
     amounts = typed.where("not repeated").groupBy(F.col("TransactionAmount").alias("amount")).agg(F.count("*").alias("n"))
     nothing = typed.limit(0)
     return store.commit(
@@ -113,7 +115,7 @@ def _changes(tables: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
 def _cleaned(snapshot: DataFrame, delivered: DataFrame, state: ledger.State) -> DataFrame:
     """The 25-column table of typed rows, with fences and percentile from the ledger."""
     latest = delivered.groupBy(KEY).agg(F.max(F.struct(DAY, F.struct(*STORED).alias("row")))["row"].alias("row")).select("row.*")
-    kept = snapshot.join(latest.select(KEY), KEY, "left_anti").select(*STORED, "repeated")
+    kept = drop_keys(snapshot.select(*STORED, "repeated"), latest.select(KEY), KEY)
     current = kept.unionByName(latest.withColumn("repeated", F.lit(False)))
     fills = raw_fill_values(current.select(F.col("RawAge").alias("CustomerAge"), "City", "Region"))
     typed = impute_region(impute_age(current.where("not repeated"), fills.age, F.col("RawAge").isNull()), fills.region)
