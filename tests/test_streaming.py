@@ -115,3 +115,12 @@ def test_versions_need_no_state_and_seen_lines_stay_off_the_heap(spark, tmp_path
     tables = FeedTables(f"{tmp_path}/out")
     assert [r.file_name for r in read_latest(spark, tables).collect()] == ["d3"]
     assert [(r.TransactionDate, int(r.Daily_Sales)) for r in read_daily_sales(spark, tables).collect()] == [(dt.date(2025, 1, 2), 30)]
+
+
+def test_saving_a_seen_line_needs_no_lookup(spark, tmp_path):
+    stage(spark, feed_rows(spark, LINES), f"{tmp_path}/landing", ["d1", "d2", "d3"], 1_700_000_000)
+    queries = start_feed_stream(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out", state_partitions=2)
+    for query in queries:
+        query.awaitTermination()
+    found = [state["customMetrics"] for batch in queries[1].recentProgress for state in batch["stateOperators"]]
+    assert (sum(m["rocksdbPutCount"] for m in found), sum(m["rocksdbGetCount"] for m in found)) == (11, 0)

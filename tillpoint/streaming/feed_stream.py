@@ -64,6 +64,15 @@ VERSION_SCHEMA = T.StructType(
 _DELTA_COLUMNS = ["TransactionDate", "TransactionAmount", "CustomerID", "Returned", "DiscountPercent"]
 
 
+# Settings of the streaming queries, whatever the session says.
+_STREAM_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+    # A batch saves its changes to the state, not the state's files, and doesn't look up each key again to count keys.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
 @dataclass(frozen=True)
 class FeedTables:
     """Where the stream keeps its tables and checkpoints."""
@@ -165,7 +174,7 @@ def start_feed_stream(
     a query fixes this at its first start, so it only applies to new
     checkpoints (by default the session's shuffle partitions).
     """
-    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    settings = dict(_STREAM_CONF)
     if state_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     with _settings(spark, settings):
