@@ -16,6 +16,7 @@ from tillpoint.schema import RAW_COLUMNS
 from tillpoint.sources.feed import parse_feed
 from tillpoint.streaming.feed_stream import (
     FeedTables,
+    VersionWriter,
     read_daily_sales,
     read_ingested,
     read_latest,
@@ -124,3 +125,18 @@ def test_saving_a_seen_line_needs_no_lookup(spark, tmp_path):
         query.awaitTermination()
     found = [state["customMetrics"] for batch in queries[1].recentProgress for state in batch["stateOperators"]]
     assert (sum(m["rocksdbPutCount"] for m in found), sum(m["rocksdbGetCount"] for m in found)) == (11, 0)
+
+
+def test_versions_keep_only_what_the_deltas_need_in_memory(spark, tmp_path, monkeypatch):
+    kept = []
+    frame = type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(set(self.columns)) or persist(self, *level))
+    tables = FeedTables(str(tmp_path))
+    valid = parse_feed(feed_rows(spark, LINES)).rows
+    for batch_id, name in enumerate(["d1", "d2", "d2", "d3"]):  # the second batch comes again
+        VersionWriter(tables)(valid.filter(F.col("file_name") == name), batch_id - (batch_id > 1))
+    assert kept and not any({"City", "ProductName"} & columns for columns in kept)
+    assert sorted(r.file_name for r in read_latest(spark, tables).collect()) == ["d2"] * 3 + ["d3"] * 6
+    daily = {str(r.TransactionDate): r.Transactions for r in read_daily_sales(spark, tables).collect()}
+    assert daily == {"2025-01-01": 1, "2024-12-30": 1, "2024-08-01": 1, "2025-01-03": 6}

@@ -10,11 +10,11 @@ Three streaming queries share that source, each with its own checkpoint:
                 the batch times it was seen in, so a batch only touches its
                 own keys; lines whose values are new in the batch are
                 written to its ``batch_id=N`` folder.
-``latest``      each batch's newest line per TransactionID, unless a line later
-                by (arrived_at, file_name, line_no) came in an earlier batch.
-                The versions it replaces are looked up in the change log of
+``latest``      each batch's newest line per TransactionID, a change log.  The
+                versions that these lines replace are looked up in the log of
                 the earlier batches; new and replaced versions give per-day
-                and per-customer deltas.
+                and per-customer deltas.  A line older by (arrived_at,
+                file_name, line_no) than an earlier batch's replaces nothing.
 
 The ingest and latest queries write each batch's output into ``batch_id=N``
 folders, replaced whole when a batch is replayed.  A replayed batch starts
@@ -109,23 +109,25 @@ class VersionWriter:
         self.tables = tables
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        newest = latest_versions(lines).persist()
-        replaced = self._known(newest, batch_id).persist()
+        path = self.tables.batch_path("latest", batch_id)
+        latest_versions(lines).write.mode("overwrite").parquet(path)
+        # Read back, since the deltas need few of the columns.
+        newest = lines.sparkSession.read.schema(VERSION_SCHEMA).parquet(path).select("TransactionID", *ARRIVAL_ORDER, *_DELTA_COLUMNS)
+        later = (
+            newest.join(self._known(newest, batch_id), "TransactionID", "left")
+            .filter(F.col("_old").isNull() | (F.struct(*ARRIVAL_ORDER) > F.struct(*[F.col(f"_old.{c}") for c in ARRIVAL_ORDER])))
+            .persist()
+        )
         try:
-            later = newest.join(replaced, "TransactionID", "left").filter(
-                F.col("_old").isNull() | (F.struct(*ARRIVAL_ORDER) > F.struct(*[F.col(f"_old.{c}") for c in ARRIVAL_ORDER]))
-            )
-            later.select(*FEED_KEY_COLUMNS, *RAW_COLUMNS).write.mode("overwrite").parquet(self.tables.batch_path("latest", batch_id))
             new = later.select(F.lit(1).alias("sign"), *_DELTA_COLUMNS)
             old = later.filter(F.col("_old").isNotNull()).select(F.lit(-1).alias("sign"), *[F.col(f"_old.{c}") for c in _DELTA_COLUMNS])
             self._write_deltas(new.unionByName(old), batch_id)
         finally:
-            replaced.unpersist()
-            newest.unpersist()
+            later.unpersist()
 
     def _known(self, newest: DataFrame, batch_id: int) -> DataFrame:
         """The version (``_old``) that earlier batches left of each transaction in ``newest``."""
-        log = read_or_empty(newest.sparkSession, self.tables.path("latest"), f"{_LINES}, batch_id long")
+        log = newest.sparkSession.read.schema(f"{_LINES}, batch_id long").parquet(self.tables.path("latest"))
         known = log.filter(F.col("batch_id") < batch_id).join(newest.select("TransactionID"), "TransactionID", "left_semi")
         return known.groupBy("TransactionID").agg(F.max(F.struct(*ARRIVAL_ORDER, *_DELTA_COLUMNS)).alias("_old"))
 
