@@ -140,3 +140,15 @@ def test_versions_keep_only_what_the_deltas_need_in_memory(spark, tmp_path, monk
     assert sorted(r.file_name for r in read_latest(spark, tables).collect()) == ["d2"] * 3 + ["d3"] * 6
     daily = {str(r.TransactionDate): r.Transactions for r in read_daily_sales(spark, tables).collect()}
     assert daily == {"2025-01-01": 1, "2024-12-30": 1, "2024-08-01": 1, "2025-01-03": 6}
+
+
+def test_queries_split_methods_too_large_to_compile(spark, tmp_path, monkeypatch):
+    limits = []
+    monkeypatch.setattr(
+        VersionWriter, "__call__", lambda self, lines, _: limits.append(int(lines.sparkSession.conf.get("spark.sql.codegen.hugeMethodLimit")))
+    )
+    before = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    stage(spark, feed_rows(spark, LINES), f"{tmp_path}/landing", ["d1"], 1_700_000_000)
+    run_feed_stream(spark, f"{tmp_path}/landing/*", f"{tmp_path}/out", state_partitions=2)
+    assert limits and max(limits) <= 8000  # the JVM only interprets larger ones
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == before

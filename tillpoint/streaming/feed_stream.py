@@ -70,6 +70,8 @@ _STREAM_CONF = {
     # A batch saves its changes to the state, not the state's files, and doesn't look up each key again to count keys.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Typing 19 fields makes methods above 8000 bytes, which the JVM never compiles; Spark then splits them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
